@@ -41,7 +41,7 @@ def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:
     """
     col = as_col(c)
     pattern = {"yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"}.get(fmt)
-    parsed = F.try_to_date(col, F.lit(fmt))
+    parsed = F.try_to_date(col, fmt)
     return parsed if pattern is None else F.when(col.rlike(pattern), parsed)
 
 

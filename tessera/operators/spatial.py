@@ -225,7 +225,7 @@ def attach_zone(
 def points_without_zone(
     points: DataFrame,
     zones: DataFrame,
-    row_id: str,
+    row_id: str | list[str],
     x: str | Column = "x",
     y: str | Column = "y",
     geometry: str = "geometry",
@@ -233,16 +233,18 @@ def points_without_zone(
 ) -> DataFrame:
     """Points that fall in no zone, with ``reason`` 'bad_coordinates' or 'outside'.
 
-    ``row_id`` must identify a point row (copies of a row may share it); a left
-    anti join against the matched ids keeps repeated rows repeated.
+    ``row_id`` names the column(s) that identify a point row (copies of a row
+    may share it); a left anti join against the matched ids keeps repeated
+    rows repeated.
     """
+    ids = [row_id] if isinstance(row_id, str) else list(row_id)
     xc = x if isinstance(x, Column) else F.col(x)
     yc = y if isinstance(y, Column) else F.col(y)
     usable = make_point(xc, yc).isNotNull()
     bad = points.filter(~usable).withColumn("reason", F.lit("bad_coordinates"))
     good = points.filter(usable)
     z = zones.select(F.col(geometry))
-    matched = spatial_join(good.select(row_id, xc.alias("_px"), yc.alias("_py")), z, x="_px", y="_py",
+    matched = spatial_join(good.select(*ids, xc.alias("_px"), yc.alias("_py")), z, x="_px", y="_py",
                            geometry=geometry, zone_columns=[], cell_size=cell_size)
-    outside = good.join(matched.select(row_id).distinct(), row_id, "left_anti").withColumn("reason", F.lit("outside"))
+    outside = good.join(matched.select(*ids).distinct(), ids, "left_anti").withColumn("reason", F.lit("outside"))
     return bad.unionByName(outside)

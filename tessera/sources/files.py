@@ -33,9 +33,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", LINE_SEP).text(path).withColumnRenamed("value", "line")
 
 
-def read_tsv(spark: SparkSession, path: str, schema: StructType | str | None = None, infer: bool = False) -> DataFrame:
-    """Tab-separated file with a header. Quoting is off: a stray ``"`` never shifts fields."""
-    reader = spark.read.option("sep", "\t").option("header", True).option("quote", "")
+def read_tsv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    infer: bool = False,
+    quote: str = "",
+    null_value: str | None = None,
+) -> DataFrame:
+    """Tab-separated file with a header.
+
+    Quoting is off by default, so a stray ``"`` never shifts fields; pass
+    ``quote='"'`` for files written with quoting. ``null_value`` names the text
+    that stands for null, which keeps null apart from the empty string.
+    """
+    reader = spark.read.option("sep", "\t").option("header", True).option("quote", quote)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     else:
