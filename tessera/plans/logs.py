@@ -452,3 +452,155 @@ def run_matching_lines_per_split(spark: SparkSession, log_dir: str, needle: str
     return count_matching_lines_per_split(read_lines(spark, log_dir), needle)
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a table ``access_lines``, stating what each job returns.
+
+_LOG_RECORDS_SQL = r"""
+WITH src AS (
+  SELECT line_no, file_name, line, string_split(line, chr(9)) AS p
+  FROM access_lines WHERE NOT starts_with(line, 'host' || chr(9) || 'logname')
+), fld AS (
+  SELECT line_no, file_name, line, len(p) AS n_fields,
+    regexp_replace(p[1], '^\s+|\s+$', '', 'g') AS host,
+    regexp_replace(p[2], '^\s+|\s+$', '', 'g') AS logname,
+    regexp_replace(p[3], '^\s+|\s+$', '', 'g') AS time_s,
+    regexp_replace(p[4], '^\s+|\s+$', '', 'g') AS method,
+    regexp_replace(p[5], '^\s+|\s+$', '', 'g') AS url,
+    regexp_replace(p[6], '^\s+|\s+$', '', 'g') AS response_s,
+    regexp_replace(p[7], '^\s+|\s+$', '', 'g') AS bytes_s
+  FROM src
+), rec AS (
+  SELECT line_no, file_name, line, n_fields, host, logname, method, url,
+    CASE WHEN regexp_full_match(time_s, '[+-]?[0-9]+') THEN TRY_CAST(time_s AS BIGINT) END AS ts,
+    CASE WHEN regexp_full_match(response_s, '[+-]?[0-9]+') THEN TRY_CAST(response_s AS INTEGER) END AS response,
+    CASE WHEN regexp_full_match(bytes_s, '[+-]?[0-9]+') THEN TRY_CAST(bytes_s AS BIGINT) END AS bytes
+  FROM fld
+)
+"""
+_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER))"
+
+LOG_COUNT_ALL_SQL = """
+SELECT count(*) AS count FROM access_lines WHERE NOT starts_with(line, 'host' || chr(9) || 'logname')
+"""
+
+LOG_FILTER_BY_CODE_SQL = r"""
+SELECT line FROM access_lines
+WHERE NOT starts_with(line, 'host' || chr(9) || 'logname')
+  AND regexp_replace(string_split(line, chr(9))[6], '^\s+|\s+$', '', 'g') = '302'
+"""
+
+LOG_COUNT_BY_CODE_SQL = _LOG_RECORDS_SQL + "SELECT response, count(*) AS count FROM rec GROUP BY response"
+
+LOG_BYTES_BY_CODE_SQL = _LOG_RECORDS_SQL + \
+    "SELECT response, CAST(sum(bytes) AS BIGINT) AS total_bytes FROM rec GROUP BY response"
+
+LOG_BYTES_FOR_CODE_SQL = _LOG_RECORDS_SQL + \
+    "SELECT response, CAST(sum(bytes) AS BIGINT) AS total_bytes FROM rec WHERE response = 200 GROUP BY response"
+
+LOG_TIME_FILTER_COUNT_SQL = _LOG_RECORDS_SQL + \
+    "SELECT count(*) AS count FROM rec WHERE ts BETWEEN 1741392000 AND 1741996799"
+
+LOG_AVG_BYTES_BY_CODE_SQL = _LOG_RECORDS_SQL + \
+    "SELECT response, avg(bytes) AS avg_bytes FROM rec GROUP BY response ORDER BY response NULLS LAST"
+
+COUNT_MATCHING_LINES_SQL = """
+SELECT count(*) AS lines, count(*) FILTER (WHERE contains(line, '200')) AS matches FROM access_lines
+"""
+
+PARSE_ACCESS_LOG_SQL = _LOG_RECORDS_SQL + """
+SELECT line_no, file_name, host, logname, ts AS "time", method, url, response, bytes,
+       (n_fields >= 7 AND ts IS NOT NULL AND response IS NOT NULL) AS valid
+FROM rec
+"""
+
+LOG_HOURLY_TRAFFIC_SQL = _LOG_RECORDS_SQL + """
+SELECT epoch_ms((ts - ts % 3600) * 1000) AS hour, response, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM rec WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+LOG_TOP_HOSTS_SQL = _LOG_RECORDS_SQL + """
+SELECT host, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM rec WHERE host <> '' GROUP BY host ORDER BY requests DESC, host LIMIT 10
+"""
+
+LOG_TOP_MISSING_URLS_SQL = _LOG_RECORDS_SQL + """
+SELECT url, count(*) AS misses, count(DISTINCT host) AS hosts
+FROM rec WHERE response = 404 AND url IS NOT NULL GROUP BY url ORDER BY misses DESC, url LIMIT 20
+"""
+
+LOG_ERROR_RATE_BY_DAY_SQL = _LOG_RECORDS_SQL + f"""
+SELECT {_DAY_SQL} AS day, count(*) AS requests,
+       count(*) FILTER (WHERE response BETWEEN 400 AND 599) AS errors,
+       (count(*) FILTER (WHERE response BETWEEN 400 AND 599)) / count(*) AS error_rate
+FROM rec WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+LOG_STATUS_CLASS_SUMMARY_SQL = _LOG_RECORDS_SQL + """
+, cls AS (
+  SELECT CASE WHEN response BETWEEN 200 AND 299 THEN '2xx' WHEN response BETWEEN 300 AND 399 THEN '3xx'
+              WHEN response BETWEEN 400 AND 499 THEN '4xx' WHEN response BETWEEN 500 AND 599 THEN '5xx'
+              ELSE 'other' END AS status_class, bytes FROM rec
+)
+SELECT status_class, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes,
+       count(*) / (SELECT count(*) FROM cls) AS share
+FROM cls GROUP BY status_class
+"""
+
+LOG_DAILY_UNIQUE_HOSTS_SQL = _LOG_RECORDS_SQL + f"""
+SELECT {_DAY_SQL} AS day, count(DISTINCT host) AS hosts, count(*) AS requests
+FROM rec WHERE ts IS NOT NULL AND host <> '' GROUP BY 1
+"""
+
+LOG_SESSIONS_SQL = _LOG_RECORDS_SQL + """
+, r AS (SELECT host, ts, bytes FROM rec WHERE ts IS NOT NULL AND host <> ''),
+g AS (
+  SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY host ORDER BY ts) IS NULL
+                   OR ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) > 1800 THEN 1 ELSE 0 END AS new_s
+  FROM r
+), s AS (
+  SELECT *, sum(new_s) OVER (PARTITION BY host ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM g
+)
+SELECT host, min(ts) AS start, max(ts) AS "end", count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM s GROUP BY host, sid
+"""
+
+LOG_DAILY_SERVER_TOTALS_SQL = r"""
+WITH x AS (
+  SELECT file_name, line, starts_with(line, 'host' || chr(9) || 'logname') AS hdr, string_split(line, chr(9)) AS p
+  FROM access_lines
+), y AS (
+  SELECT file_name, hdr, len(p) AS n,
+    regexp_replace(p[3], '^\s+|\s+$', '', 'g') AS t, regexp_replace(p[6], '^\s+|\s+$', '', 'g') AS r,
+    regexp_replace(p[7], '^\s+|\s+$', '', 'g') AS b
+  FROM x
+)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE hdr) AS headers,
+       count(*) FILTER (WHERE NOT hdr) AS records,
+       count(*) FILTER (WHERE NOT hdr AND (n < 7
+            OR NOT coalesce(regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL, false)
+            OR NOT coalesce(regexp_full_match(r, '[+-]?[0-9]+') AND TRY_CAST(r AS INTEGER) IS NOT NULL, false))) AS malformed,
+       CAST(sum(CASE WHEN NOT hdr AND regexp_full_match(b, '[+-]?[0-9]+') THEN TRY_CAST(b AS BIGINT) END) AS BIGINT)
+         AS total_bytes
+FROM y GROUP BY file_name
+"""
+
+LOG_REPEATED_LINES_SQL = """
+WITH x AS (
+  SELECT line_no, file_name, line,
+         lag(line_no) OVER (PARTITION BY file_name ORDER BY line_no) AS prev_no,
+         lag(line) OVER (PARTITION BY file_name ORDER BY line_no) AS prev_line
+  FROM access_lines
+)
+SELECT line_no, file_name, prev_no AS previous_line_no FROM x
+WHERE prev_no IS NOT NULL AND line = prev_line AND NOT starts_with(line, 'host' || chr(9) || 'logname')
+"""
+
+LOG_BYTES_BY_CODE_DAY_SQL = _LOG_RECORDS_SQL + f"""
+SELECT {_DAY_SQL} AS day, response, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes,
+       avg(bytes) AS avg_bytes
+FROM rec WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

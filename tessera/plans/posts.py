@@ -407,3 +407,133 @@ def run_approx_distinct_users_by_country(spark, data_dir):
 
 def run_approx_top_hashtags(spark, data_dir):
     return approx_top_hashtags(_raw(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a table ``raw_posts``, stating what each job returns.
+
+_MS_SQL = r"""CASE WHEN regexp_full_match(regexp_replace(timestamp_ms, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+  THEN TRY_CAST(regexp_replace(timestamp_ms, '^\s+|\s+$', '', 'g') AS BIGINT) END"""
+_MS_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(ms / 86400000) AS INTEGER))"
+_TAGS_SQL = "list_transform(entities.hashtags, lambda h: h.text)"
+
+TOP_COUNTRIES_SQL = """
+SELECT place.country_code AS country_code, count(*) AS tweet_count FROM raw_posts
+GROUP BY 1 ORDER BY tweet_count DESC, country_code NULLS LAST LIMIT 5
+"""
+
+TOP_LANGUAGES_SQL = """
+SELECT lang, count(*) AS tweet_count FROM raw_posts GROUP BY 1 ORDER BY tweet_count DESC, lang NULLS LAST LIMIT 5
+"""
+
+_COUNTRY_LANGS_SQL = """
+WITH cl AS (SELECT place.country_code AS country, lang, count(*) AS n FROM raw_posts GROUP BY 1, 2),
+top AS (SELECT country, sum(n) AS count FROM cl GROUP BY 1 ORDER BY count DESC, country NULLS LAST LIMIT 5),
+r AS (
+  SELECT cl.country, top.count, cl.lang, cl.n,
+         row_number() OVER (PARTITION BY cl.country ORDER BY cl.n DESC, cl.lang) AS rk
+  FROM cl JOIN top ON cl.country IS NOT DISTINCT FROM top.country WHERE cl.lang IS NOT NULL
+)
+"""
+
+TOP_COUNTRY_LANGUAGES_FULL_SQL = _COUNTRY_LANGS_SQL + """
+SELECT country, CAST(count AS BIGINT) AS count, lang, n / count AS lang_percent FROM r WHERE rk <= 5
+"""
+
+TOP_COUNTRY_LANGUAGES_SQL = TOP_COUNTRY_LANGUAGES_FULL_SQL + """
+ORDER BY count DESC, lang_percent DESC, country NULLS LAST, lang LIMIT 5
+"""
+
+COUNTRY_LANGUAGE_LISTS_SQL = _COUNTRY_LANGS_SQL + """
+, lists AS (
+  SELECT country, list({'lang': lang, 'count': n} ORDER BY n DESC, lang) AS top_langs FROM r WHERE rk <= 5
+  GROUP BY country
+)
+SELECT top.country, CAST(top.count AS BIGINT) AS tweet_count, coalesce(lists.top_langs, []) AS top_langs
+FROM top LEFT JOIN lists ON top.country IS NOT DISTINCT FROM lists.country
+"""
+
+FOLLOWERS_STATUSES_CORRELATION_SQL = """
+SELECT corr(coalesce(user.statuses_count, 0), coalesce(user.followers_count, 0)) AS corr FROM raw_posts
+"""
+
+FOLLOWERS_STATUSES_CORRELATION_SKIP_NULLS_SQL = """
+SELECT corr(user.statuses_count, user.followers_count) AS corr FROM raw_posts
+"""
+
+TOP_HASHTAGS_SQL = f"""
+WITH o AS (SELECT unnest({_TAGS_SQL}) AS hashtags FROM raw_posts)
+SELECT hashtags, count(*) AS hashtag_count FROM o GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 10
+"""
+
+HASHTAG_DAILY_COUNTS_SQL = f"""
+WITH o AS (SELECT {_MS_SQL} AS ms, unnest({_TAGS_SQL}) AS hashtag FROM raw_posts)
+SELECT {_MS_DAY_SQL} AS day, hashtag, count(*) AS occurrences FROM o WHERE ms IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_HASHTAGS_PER_COUNTRY_SQL = f"""
+WITH o AS (SELECT place.country_code AS country_code, unnest({_TAGS_SQL}) AS hashtag FROM raw_posts),
+per AS (SELECT country_code, hashtag, count(*) AS occ FROM o GROUP BY 1, 2),
+tot AS (SELECT country_code, sum(occ) AS t FROM per GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY occ DESC, hashtag NULLS LAST) AS rk FROM per)
+SELECT r.country_code, CAST(rk AS INTEGER) AS rank, hashtag, occ AS occurrences, occ / t AS share
+FROM r JOIN tot ON r.country_code IS NOT DISTINCT FROM tot.country_code WHERE rk <= 5
+"""
+
+HASHTAG_PAIRS_SQL = f"""
+WITH t AS (SELECT list_distinct(list_filter({_TAGS_SQL}, lambda x: x IS NOT NULL)) AS tags FROM raw_posts),
+p AS (
+  SELECT unnest(flatten(list_transform(tags, lambda a: list_transform(list_filter(tags, lambda b: b > a),
+         lambda b: {{'tag_a': a, 'tag_b': b}})))) AS pr FROM t
+)
+SELECT pr.tag_a AS tag_a, pr.tag_b AS tag_b, count(*) AS posts FROM p GROUP BY 1, 2
+ORDER BY posts DESC, tag_a, tag_b LIMIT 50
+"""
+
+_NORMALIZED_SQL = f"""
+SELECT id, text,
+  {{'country_code': place.country_code, 'name': place.name, 'place_type': place.place_type}} AS place,
+  {{'followers_count': user.followers_count, 'statuses_count': user.statuses_count, 'id': user.id}} AS "user",
+  epoch_ms({_MS_SQL}) AS "time", {_TAGS_SQL} AS hashtags, lang
+FROM raw_posts
+"""
+
+NORMALIZE_POSTS_SQL = _NORMALIZED_SQL
+
+UNIQUE_POSTS_SQL = f"SELECT DISTINCT * FROM ({_NORMALIZED_SQL})"
+
+USER_LATEST_STATS_SQL = f"""
+WITH r AS (
+  SELECT user.id AS user_id, id, {_MS_SQL} AS ms, user.followers_count AS f, user.statuses_count AS s FROM raw_posts
+), l AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ms DESC, id DESC) AS rn
+  FROM r WHERE user_id IS NOT NULL AND ms IS NOT NULL
+)
+SELECT user_id, count(DISTINCT id) AS posts, epoch_ms(max(ms)) AS last_time,
+       max(f) FILTER (WHERE rn = 1) AS followers_count, max(s) FILTER (WHERE rn = 1) AS statuses_count
+FROM l GROUP BY user_id
+"""
+
+TOP_USERS_BY_POSTS_SQL = """
+WITH r AS (SELECT user.id AS user_id, id, user.screen_name AS screen_name FROM raw_posts WHERE user.id IS NOT NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY id DESC) AS rn FROM r)
+SELECT user_id, max(screen_name) FILTER (WHERE rn = 1) AS screen_name, count(DISTINCT id) AS posts
+FROM l GROUP BY user_id ORDER BY posts DESC, user_id LIMIT 10
+"""
+
+POSTS_PER_DAY_BY_LANG_SQL = f"""
+WITH o AS (SELECT {_MS_SQL} AS ms, lang FROM raw_posts)
+SELECT {_MS_DAY_SQL} AS day, lang, count(*) AS posts FROM o WHERE ms IS NOT NULL GROUP BY 1, 2
+"""
+
+POSTS_VALIDATION_SQL = f"""
+SELECT id, 'bad_time' AS problem FROM raw_posts WHERE ({_MS_SQL}) IS NULL
+UNION ALL SELECT id, 'no_user' FROM raw_posts WHERE user IS NULL
+UNION ALL SELECT id, 'no_followers' FROM raw_posts WHERE user IS NOT NULL AND user.followers_count IS NULL
+UNION ALL SELECT id, 'empty_country' FROM raw_posts WHERE place IS NOT NULL AND coalesce(place.country_code, '') = ''
+"""
+
+COUNTRY_SHARE_OF_POSTS_SQL = """
+SELECT place.country_code AS country_code, count(*) AS posts, count(*) / (SELECT count(*) FROM raw_posts) AS share
+FROM raw_posts GROUP BY 1
+"""

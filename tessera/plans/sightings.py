@@ -40,9 +40,12 @@ PREPARED_COLUMNS = [
 DEFAULT_SPECIES = "Dusky Marsh Sparrow"
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The headed CSV export with its declared schema (no inference pass)."""
-    return read_csv(spark, path, schema=EXPORT_SCHEMA)
+def read_export(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """The headed CSV export with its declared schema (no inference pass).
+
+    ``null_value`` names the text that stands for null, if the export uses one.
+    """
+    return read_csv(spark, path, schema=EXPORT_SCHEMA, null_value=null_value)
 
 
 def sanitize_names(df: DataFrame) -> DataFrame:
@@ -54,16 +57,22 @@ def _upper_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c if c in ("x", "y") else c.upper() for c in df.columns])
 
 
-def prepare_sightings(raw: DataFrame, zips: DataFrame, cell_size: float | None = None) -> DataFrame:
-    """The eight kept columns plus ``ZIPCode``; one row per (sighting, containing ZIP area)."""
-    s = _upper_names(sanitize_names(raw)).select(*PREPARED_COLUMNS)
+def prepare_sightings(
+    raw: DataFrame, zips: DataFrame, cell_size: float | None = None, extra: list[str] | None = None
+) -> DataFrame:
+    """The eight kept columns plus ``ZIPCode``; one row per (sighting, containing ZIP area).
+
+    ``extra`` names further columns (upper-case, underscores) to keep.
+    """
+    s = _upper_names(sanitize_names(raw)).select(*PREPARED_COLUMNS, *(extra or []))
     z = zips.select(F.col("ZCTA5CE10").alias("ZIPCode"), "geometry")
     return spatial_join(s, z, x="x", y="y", cell_size=cell_size)
 
 
-def run_prepare_sightings(spark: SparkSession, export_path: str, zips: DataFrame, out: str) -> DataFrame:
+def run_prepare_sightings(spark: SparkSession, export_path: str, zips: DataFrame, out: str,
+                          null_value: str | None = None) -> DataFrame:
     """Read the CSV export, prepare it and store it as Parquet; returns the stored table."""
-    write_parquet(prepare_sightings(read_export(spark, export_path), zips), out)
+    write_parquet(prepare_sightings(read_export(spark, export_path, null_value), zips), out)
     return spark.read.parquet(out)
 
 
@@ -335,3 +344,57 @@ def run_species_ratio_by_zip(spark, data_dir, species: str = DEFAULT_SPECIES, ou
     zips = _zips(spark, data_dir)
     write_shapefile(species_ratio_by_zip(_prepared(spark, data_dir), zips, species), out, single_file=True)
     return read_shapefile(spark, out).select("ZIPCode", "geometry", F.col("ratio").cast("double").alias("ratio"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over tables ``sightings`` and ``zip_areas`` (and
+# ``counties``), stating what each job returns.
+
+_COUNT_SQL = r"""CASE WHEN regexp_full_match(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+  THEN TRY_CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS BIGINT) END"""
+_DATE_SQL = """CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  THEN CAST(TRY_STRPTIME({c}, '%Y-%m-%d') AS DATE) END"""
+
+_CURRENT_SQL = """
+current AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY global_unique_identifier ORDER BY last_edited_date DESC) AS rn
+    FROM sightings) WHERE rn = 1
+)
+"""
+
+SIGHTINGS_CURRENT_RECORDS_SQL = "WITH " + _CURRENT_SQL + "SELECT * FROM current"
+
+SIGHTINGS_VALIDATION_SQL = f"""
+WITH s AS (SELECT global_unique_identifier AS g, last_edited_date AS l, observation_count AS c,
+                  {_COUNT_SQL.format(c='observation_count')} AS n,
+                  {_DATE_SQL.format(c='observation_date')} AS d, x, y FROM sightings)
+SELECT g AS GLOBAL_UNIQUE_IDENTIFIER, l AS LAST_EDITED_DATE, 'count_not_integer' AS problem FROM s
+  WHERE c IS NOT NULL AND c <> 'X' AND n IS NULL
+UNION ALL SELECT g, l, 'count_missing' FROM s WHERE c IS NULL
+UNION ALL SELECT g, l, 'date_invalid' FROM s WHERE d IS NULL
+UNION ALL SELECT g, l, 'no_coordinates' FROM s WHERE x IS NULL OR y IS NULL
+UNION ALL SELECT g, l, 'zero_coordinates' FROM s WHERE x = 0 AND y = 0
+"""
+
+CHECKLIST_SUMMARY_SQL = "WITH " + _CURRENT_SQL + f"""
+SELECT sampling_event_identifier AS SAMPLING_EVENT_IDENTIFIER, count(*) AS rows,
+       count(DISTINCT CASE WHEN category = 'species' THEN common_name END) AS species,
+       CAST(sum({_COUNT_SQL.format(c='observation_count')}) AS BIGINT) AS birds,
+       count(*) FILTER (WHERE observation_count = 'X') AS uncounted,
+       count(DISTINCT observer_id) AS observers
+FROM current GROUP BY 1
+"""
+
+TOP_OBSERVERS_SQL = """
+SELECT observer_id AS OBSERVER_ID, count(DISTINCT sampling_event_identifier) AS checklists,
+       count(DISTINCT global_unique_identifier) AS records
+FROM sightings GROUP BY 1 ORDER BY checklists DESC, records DESC, OBSERVER_ID LIMIT 10
+"""
+
+CATEGORY_SHARES_SQL = "WITH " + _CURRENT_SQL + f"""
+SELECT category AS CATEGORY, count(*) AS records,
+       CAST(sum({_COUNT_SQL.format(c='observation_count')}) AS BIGINT) AS birds,
+       count(*) / (SELECT count(*) FROM current) AS record_share
+FROM current GROUP BY 1
+"""

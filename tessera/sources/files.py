@@ -57,9 +57,17 @@ def read_tsv(
     return reader.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, infer: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    infer: bool = False,
+    null_value: str | None = None,
+) -> DataFrame:
     """CSV with a header. A declared schema avoids the extra inference pass."""
     reader = spark.read.option("header", True).option("escape", '"')
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     else:
