@@ -17,8 +17,8 @@ Plan, after partition-based spatial-merge join (Patel and DeWitt, SIGMOD 1996):
    once, so no pairs need removing afterwards.
 3. Refine with an on-segment test and a crossing count over the cell's edges.
 
-The zone side grows with the zones, not with the points. Its size is measured
-before the join: under ``broadcast_limit_bytes`` it is broadcast and the point
+The zone side grows with the zones, not with the points. It is built once,
+checkpointed to the shared checkpoint folder, and measured before the join: under ``broadcast_limit_bytes`` it is broadcast and the point
 side is never shuffled; above it both sides shuffle on the cell and adaptive
 execution splits hot cells (one cluster of points may hold a large share of
 all rows).
@@ -190,7 +190,10 @@ def spatial_join(
     if clash:
         raise ValueError(f"zone columns clash with point columns: {sorted(clash)}")
     cs = cell_size or default_cell_size(zones, geometry)
-    index = zone_index(zones, geometry, cs, payload)
+    # Built once and checkpointed to the shared folder: the size check and the
+    # join read the same rows, and a streaming query over the points sees a
+    # plain table on its static side.
+    index = zone_index(zones, geometry, cs, payload).checkpoint(eager=True)
     if index_bytes(index) <= broadcast_limit_bytes:
         index = F.broadcast(index)
 

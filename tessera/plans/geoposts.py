@@ -17,6 +17,7 @@ from tessera.functions.text import keywords
 from tessera.functions.time import parse_date
 from tessera.operators.relational import count_by, share_by, top_k, top_k_per_group
 from tessera.operators.spatial import points_without_zone, spatial_join
+from tessera.operators.spatial_sql import point_in_zone_sql
 from tessera.session import fresh_path
 from tessera.sources.files import load_table, read_tsv, write_parquet
 
@@ -189,3 +190,64 @@ def run_keyword_choropleth(spark, data_dir, out: str | None = None):
         "CountyID", "NAME", "geometry", F.col("count").cast("bigint").alias("count"),
         F.col("keyword_ra").cast("double").alias("keyword_ratio"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over tables ``geo_posts`` and ``counties``.
+
+_GEO_X = "TRY_CAST(trim(Longitude) AS DOUBLE)"
+_GEO_Y = "TRY_CAST(trim(Latitude) AS DOUBLE)"
+_GEO_PIP = "WITH " + point_in_zone_sql(
+    "geo_posts", _GEO_X, _GEO_Y, "counties", ["GEOID", "NAME"],
+    {c: c for c in ["id", "Timestamp", "Text", "Longitude", "Latitude"]},
+)
+_CONVERTED = """, conv AS (SELECT GEOID AS CountyID, string_split(lower(Text), ',') AS keywords, Timestamp FROM pip)
+"""
+
+POSTS_IN_COUNTIES_SQL = _GEO_PIP + "SELECT id, GEOID FROM pip"
+
+COUNT_POSTS_BY_COUNTY_SQL = _GEO_PIP + "SELECT NAME, count(*) AS count FROM pip GROUP BY NAME"
+
+COUNT_POSTS_BY_COUNTY_ID_SQL = _GEO_PIP + "SELECT GEOID, NAME, count(*) AS count FROM pip GROUP BY GEOID, NAME"
+
+GEOTAG_POSTS_SQL = _GEO_PIP + _CONVERTED + "SELECT CountyID, keywords, Timestamp FROM conv"
+
+KEYWORD_COUNT_BY_COUNTY_SQL = _GEO_PIP + _CONVERTED + """
+SELECT CountyID, count(*) AS count FROM conv WHERE list_contains(keywords, 'concert') GROUP BY CountyID
+"""
+
+KEYWORD_RATIO_ALL_COUNTIES_SQL = _GEO_PIP + _CONVERTED + """
+, s AS (SELECT CountyID, count(*) AS total,
+               CASE WHEN count(*) FILTER (WHERE list_contains(keywords, 'concert')) > 0
+                    THEN count(*) FILTER (WHERE list_contains(keywords, 'concert')) END AS count
+        FROM conv GROUP BY CountyID)
+SELECT s.CountyID, c.NAME, s.total, s.count, s.count / s.total AS keyword_ratio
+FROM s LEFT JOIN counties c ON c.GEOID = s.CountyID
+"""
+
+KEYWORD_DAILY_COUNTS_SQL = _GEO_PIP + _CONVERTED + """
+SELECT CountyID, CAST(TRY_STRPTIME(Timestamp, '%Y-%m-%d %H:%M:%S') AS DATE) AS day, count(*) AS count
+FROM conv WHERE list_contains(keywords, 'concert') AND TRY_STRPTIME(Timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_KEYWORDS_BY_COUNTY_SQL = _GEO_PIP + _CONVERTED + """
+, occ AS (SELECT CountyID, unnest(keywords) AS keyword FROM conv),
+per AS (SELECT CountyID, keyword, count(*) AS n FROM occ WHERE keyword <> '' GROUP BY 1, 2),
+tot AS (SELECT CountyID, sum(n) AS t FROM per GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY CountyID ORDER BY n DESC, keyword) AS rk FROM per)
+SELECT r.CountyID, CAST(rk AS INTEGER) AS rank, keyword, n AS occurrences, n / t AS share
+FROM r JOIN tot ON r.CountyID = tot.CountyID WHERE rk <= 3
+"""
+
+GEO_KEYWORD_TOP_SQL = """
+WITH occ AS (SELECT unnest(string_split(lower(Text), ',')) AS keyword FROM geo_posts)
+SELECT keyword, count(*) AS occurrences FROM occ WHERE keyword <> '' GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
+"""
+
+UNMATCHED_GEO_POSTS_SQL = _GEO_PIP + """
+SELECT p.id, p.Longitude, p.Latitude,
+       CASE WHEN p.px IS NULL OR p.py IS NULL OR NOT isfinite(p.px) OR NOT isfinite(p.py)
+            THEN 'bad_coordinates' ELSE 'outside' END AS reason
+FROM pts0 p WHERE p.rid NOT IN (SELECT rid FROM pip)
+"""

@@ -19,6 +19,7 @@ from tessera.functions.text import to_long, trim_ws
 from tessera.functions.time import parse_date, parse_date_bound
 from tessera.operators.relational import share_by, top_k_per_group
 from tessera.operators.spatial import points_without_zone, spatial_join
+from tessera.operators.spatial_sql import point_in_zone_sql
 from tessera.session import fresh_path
 from tessera.sources.files import load_table, read_csv, safe_column_names, write_csv, write_parquet
 
@@ -87,8 +88,7 @@ def unmatched_sightings(raw: DataFrame, zips: DataFrame) -> DataFrame:
     ids = ["GLOBAL_UNIQUE_IDENTIFIER", "LAST_EDITED_DATE"]
     pts = s.select(*ids, "x", "y")
     out = points_without_zone(pts, zips.select("geometry"), ids, x="x", y="y")
-    reason = F.when(F.col("x").isNull() | F.col("y").isNull() | F.isnan("x") | F.isnan("y"), "no_coordinates") \
-        .otherwise(F.col("reason"))
+    reason = F.when(F.col("x").isNull() | F.col("y").isNull(), "no_coordinates").otherwise(F.lit("outside"))
     return out.select("GLOBAL_UNIQUE_IDENTIFIER", "x", "y", reason.alias("reason"))
 
 
@@ -398,3 +398,84 @@ SELECT category AS CATEGORY, count(*) AS records,
        count(*) / (SELECT count(*) FROM current) AS record_share
 FROM current GROUP BY 1
 """
+
+
+_SIGHTING_CARRY = {"sx": "x", "sy": "y", **{c: c for c in [
+    "global_unique_identifier", "last_edited_date", "category", "common_name", "scientific_name",
+    "observation_count", "observation_date"]}}
+_PREPARED = "WITH " + point_in_zone_sql("sightings", "x", "y", "zip_areas", ["ZCTA5CE10"], _SIGHTING_CARRY) + """
+, prepared AS (
+  SELECT sx AS x, sy AS y, global_unique_identifier AS GLOBAL_UNIQUE_IDENTIFIER, category AS CATEGORY,
+         common_name AS COMMON_NAME, scientific_name AS SCIENTIFIC_NAME, observation_count AS OBSERVATION_COUNT,
+         observation_date AS OBSERVATION_DATE, ZCTA5CE10 AS ZIPCode
+  FROM pip
+)
+"""
+_N = _COUNT_SQL.format(c="OBSERVATION_COUNT")
+_D = _DATE_SQL.format(c="OBSERVATION_DATE")
+
+PREPARE_SIGHTINGS_SQL = _PREPARED + "SELECT * FROM prepared"
+
+SPECIES_NAME_SAMPLE_SQL = _PREPARED + """
+SELECT DISTINCT COMMON_NAME FROM prepared WHERE COMMON_NAME IS NOT NULL ORDER BY COMMON_NAME LIMIT 20
+"""
+
+SPECIES_TOTALS_IN_DATES_SQL = _PREPARED + f"""
+SELECT COMMON_NAME, CAST(sum({_N}) AS BIGINT) AS num_observations FROM prepared
+WHERE {_D} BETWEEN DATE '2010-01-01' AND DATE '2014-12-31' GROUP BY 1
+"""
+
+SPECIES_TOTALS_BY_YEAR_SQL = _PREPARED + f"""
+SELECT COMMON_NAME, CAST(year({_D}) AS INTEGER) AS year, CAST(sum({_N}) AS BIGINT) AS num_observations
+FROM prepared WHERE {_D} IS NOT NULL GROUP BY 1, 2
+"""
+
+SPECIES_MONTHLY_TOTALS_SQL = _PREPARED + f"""
+SELECT COMMON_NAME, CAST(date_trunc('month', {_D}) AS DATE) AS month, CAST(sum({_N}) AS BIGINT) AS birds,
+       count(*) AS rows
+FROM prepared WHERE {_D} IS NOT NULL GROUP BY 1, 2
+"""
+
+SPECIES_FIRST_LAST_SEEN_SQL = _PREPARED + f"""
+SELECT ZIPCode, COMMON_NAME, min({_D}) AS first_seen, max({_D}) AS last_seen, count(DISTINCT {_D}) AS days
+FROM prepared WHERE {_D} IS NOT NULL GROUP BY 1, 2
+"""
+
+SPECIES_RICHNESS_BY_ZIP_SQL = _PREPARED + """
+SELECT ZIPCode, count(DISTINCT CASE WHEN CATEGORY = 'species' THEN COMMON_NAME END) AS species, count(*) AS rows
+FROM prepared GROUP BY 1
+"""
+
+TOP_SPECIES_PER_ZIP_SQL = _PREPARED + f"""
+, per AS (SELECT ZIPCode, COMMON_NAME, CAST(sum({_N}) AS BIGINT) AS birds FROM prepared GROUP BY 1, 2),
+p2 AS (SELECT * FROM per WHERE birds IS NOT NULL),
+tot AS (SELECT ZIPCode, sum(birds) AS t FROM p2 GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY ZIPCode ORDER BY birds DESC, COMMON_NAME) AS rk FROM p2)
+SELECT r.ZIPCode, CAST(rk AS INTEGER) AS rank, COMMON_NAME, birds, birds / t AS share
+FROM r JOIN tot ON r.ZIPCode = tot.ZIPCode WHERE rk <= 3
+"""
+
+UNMATCHED_SIGHTINGS_SQL = _PREPARED + """
+SELECT p.global_unique_identifier AS GLOBAL_UNIQUE_IDENTIFIER, p.sx AS x, p.sy AS y,
+       CASE WHEN p.px IS NULL OR p.py IS NULL THEN 'no_coordinates' ELSE 'outside' END AS reason
+FROM pts0 p WHERE p.rid NOT IN (SELECT rid FROM pip)
+"""
+
+ZONE_EDGE_SIGHTINGS_SQL = _PREPARED + """
+SELECT any_value(global_unique_identifier) AS GLOBAL_UNIQUE_IDENTIFIER, any_value(sx) AS x, any_value(sy) AS y,
+       list_sort(list(ZCTA5CE10)) AS zips
+FROM pip GROUP BY rid HAVING count(*) >= 2
+"""
+
+SPECIES_RATIO_BY_COUNTY_SQL = "WITH " + point_in_zone_sql(
+    "sightings", "x", "y", "counties", ["GEOID", "NAME"], {"common_name": "common_name",
+                                                          "observation_count": "observation_count"}
+) + f"""
+SELECT GEOID, NAME, CAST(sum({_COUNT_SQL.format(c='observation_count')}) AS BIGINT) AS total_obs,
+       CAST(sum(CASE WHEN common_name = 'Dusky Marsh Sparrow' THEN {_COUNT_SQL.format(c='observation_count')} END)
+            AS BIGINT) AS species_obs,
+       CASE WHEN sum({_COUNT_SQL.format(c='observation_count')}) <> 0 THEN
+         sum(CASE WHEN common_name = 'Dusky Marsh Sparrow' THEN {_COUNT_SQL.format(c='observation_count')} END)
+         / sum({_COUNT_SQL.format(c='observation_count')}) END AS ratio
+FROM pip GROUP BY GEOID, NAME
+"""
