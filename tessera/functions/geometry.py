@@ -16,14 +16,17 @@ POINT_TYPE = "struct<x:double,y:double>"
 RINGS_TYPE = "array<array<struct<x:double,y:double>>>"
 
 
-def coordinate(c) -> Column:
-    """Number or text to a finite double; null, empty, non-numeric, NaN and infinities give null."""
+def coordinate(c, numeric: bool = False) -> Column:
+    """Number or text to a finite double; null, empty, non-numeric, NaN and infinities give null.
+
+    Pass ``numeric=True`` for a numeric column, which then skips the text parse.
+    """
     col = as_col(c)
-    value = F.trim(col.cast("string")).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
+    value = col.cast("double") if numeric else F.trim(col.cast("string")).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
-def make_point(x, y) -> Column:
+def make_point(x, y, numeric: bool = False) -> Column:
     """A point from longitude and latitude given as numbers or text; null when either is unusable."""
-    px, py = coordinate(x), coordinate(y)
+    px, py = coordinate(x, numeric), coordinate(y, numeric)
     return F.when(px.isNotNull() & py.isNotNull(), F.struct(px.alias("x"), py.alias("y")))

@@ -31,7 +31,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.geometry import make_point
+from tessera.functions.geometry import coordinate, make_point
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Rough bytes per zone-cell row and per edge held in it, used for the size check.
@@ -70,9 +70,11 @@ def _cell(v: Column, cell_size: float) -> Column:
 
 
 def default_cell_size(zones: DataFrame, geometry: str = "geometry") -> float:
-    """Median zone extent (larger side of its bounding box), a power of two in degrees.
+    """Half the median zone extent (larger side of its bounding box), as a power of two.
 
-    One small aggregate over the zone table, never over the points.
+    A typical zone then spans a few cells: each point meets few candidate zones
+    and few edges, while the zone side stays a small multiple of the zone
+    table. One small aggregate over the zones, never over the points.
     """
     pts = F.flatten(F.col(geometry))
     xs, ys = F.transform(pts, lambda p: p["x"]), F.transform(pts, lambda p: p["y"])
@@ -81,7 +83,7 @@ def default_cell_size(zones: DataFrame, geometry: str = "geometry") -> float:
         F.percentile_approx("e", 0.5).alias("median")
     ).first()
     median = row["median"] if row and row["median"] else 1.0
-    return float(2.0 ** round(math.log2(median)))
+    return float(2.0 ** round(math.log2(median / 2)))
 
 
 def zone_index(zones: DataFrame, geometry: str, cell_size: float, payload: list[str]) -> DataFrame:
@@ -162,6 +164,15 @@ def _contains(edges: Column, px: Column, py: Column) -> Column:
     return F.exists(edges, on_edge) | parity
 
 
+def _coordinate_of(points: DataFrame, c: str | Column) -> Column:
+    """A usable double coordinate (null otherwise), parsing text only when the column is text."""
+    if isinstance(c, Column):
+        return coordinate(c)
+    numeric = dict(points.dtypes).get(c) in {"double", "float", "int", "bigint", "smallint", "tinyint"} or \
+        str(dict(points.dtypes).get(c, "")).startswith("decimal")
+    return coordinate(F.col(c), numeric=numeric)
+
+
 def index_bytes(index: DataFrame) -> int:
     """Measured size estimate of a zone index (one small aggregate over the zone side)."""
     row = index.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_edges")).alias("e")).first()
@@ -197,11 +208,11 @@ def spatial_join(
     if index_bytes(index) <= broadcast_limit_bytes:
         index = F.broadcast(index)
 
-    pt = make_point(x if isinstance(x, Column) else F.col(x), y if isinstance(y, Column) else F.col(y))
-    p = points.withColumn("_pt", pt).filter(F.col("_pt").isNotNull())
-    p = p.withColumn("_ci", _cell(F.col("_pt.x"), cs)).withColumn("_cj", _cell(F.col("_pt.y"), cs))
+    p = points.select("*", _coordinate_of(points, x).alias("_px"), _coordinate_of(points, y).alias("_py"))
+    p = p.filter(F.col("_px").isNotNull() & F.col("_py").isNotNull())
+    p = p.withColumn("_ci", _cell(F.col("_px"), cs)).withColumn("_cj", _cell(F.col("_py"), cs))
     joined = p.join(index, ["_ci", "_cj"], "inner")
-    px, py = F.col("_pt.x"), F.col("_pt.y")
+    px, py = F.col("_px"), F.col("_py")
     in_box = (
         (px >= F.col("_bbox.xmin")) & (px <= F.col("_bbox.xmax"))
         & (py >= F.col("_bbox.ymin")) & (py <= F.col("_bbox.ymax"))
@@ -243,7 +254,7 @@ def points_without_zone(
     ids = [row_id] if isinstance(row_id, str) else list(row_id)
     xc = x if isinstance(x, Column) else F.col(x)
     yc = y if isinstance(y, Column) else F.col(y)
-    usable = make_point(xc, yc).isNotNull()
+    usable = _coordinate_of(points, x).isNotNull() & _coordinate_of(points, y).isNotNull()
     bad = points.filter(~usable).withColumn("reason", F.lit("bad_coordinates"))
     good = points.filter(usable)
     z = zones.select(F.col(geometry))
