@@ -258,7 +258,7 @@ def points_without_zone(
     bad = points.filter(~usable).withColumn("reason", F.lit("bad_coordinates"))
     good = points.filter(usable)
     z = zones.select(F.col(geometry))
-    matched = spatial_join(good.select(*ids, xc.alias("_px"), yc.alias("_py")), z, x="_px", y="_py",
+    matched = spatial_join(good.select(*ids, xc.alias("_ux"), yc.alias("_uy")), z, x="_ux", y="_uy",
                            geometry=geometry, zone_columns=[], cell_size=cell_size)
     outside = good.join(matched.select(*ids).distinct(), ids, "left_anti").withColumn("reason", F.lit("outside"))
     return bad.unionByName(outside)
