@@ -34,6 +34,10 @@ MERGED_COLUMNS = [
     "GLOBAL_UNIQUE_IDENTIFIER", "LAST_EDITED_DATE", "x", "y", "CATEGORY", "COMMON_NAME", "SCIENTIFIC_NAME",
     "OBSERVATION_COUNT", "OBSERVATION_DATE", "ZIPCode",
 ]
+MERGED_SCHEMA = (
+    "GLOBAL_UNIQUE_IDENTIFIER string, LAST_EDITED_DATE timestamp, x double, y double, CATEGORY string, "
+    "COMMON_NAME string, SCIENTIFIC_NAME string, OBSERVATION_COUNT string, OBSERVATION_DATE string, ZIPCode string"
+)
 
 
 def _fs(path: str):
@@ -97,11 +101,8 @@ class SightingsTable:
         _, manifest = self._latest()
         paths = self._paths(manifest, "prepared")
         if not paths:
-            empty = "GLOBAL_UNIQUE_IDENTIFIER string, LAST_EDITED_DATE timestamp, x double, y double, " \
-                    "CATEGORY string, COMMON_NAME string, SCIENTIFIC_NAME string, OBSERVATION_COUNT string, " \
-                    "OBSERVATION_DATE string, ZIPCode string"
-            return self.spark.createDataFrame([], empty)
-        return self.spark.read.parquet(*paths).select(*MERGED_COLUMNS)
+            return self.spark.createDataFrame([], MERGED_SCHEMA)
+        return self.spark.read.schema(MERGED_SCHEMA).parquet(*paths).select(*MERGED_COLUMNS)
 
     # -- merging
     def merge(self, batch: DataFrame) -> int:
