@@ -20,8 +20,12 @@ def prune_struct(c, fields: list[str]) -> Column:
 
 
 def hashtag_texts(c) -> Column:
-    """``array<struct<text,...>>`` to the array of its ``text`` fields; null stays null."""
-    return F.transform(as_col(c), lambda h: h.getField("text"))
+    """``array<struct<text,...>>`` to the array of its ``text`` fields; null stays null.
+
+    A plain field read on the array (not a lambda), so Parquet scans read only
+    the ``text`` of each element.
+    """
+    return as_col(c).getField("text")
 
 
 def most_frequent(c, k: int = 5, value_name: str = "value") -> Column:

@@ -100,7 +100,7 @@ def stream_hashtag_window_counts(spark: SparkSession, posts_dir: str, checkpoint
     posts = _reader(spark, max_files).schema(RAW_POST_SCHEMA).format(fmt).load(posts_dir)
     ms = to_long(trim_ws(F.col("timestamp_ms")))
     occ = posts.select(F.timestamp_millis(ms).alias("event_time"),
-                       F.explode(F.transform("entities.hashtags", lambda h: h["text"])).alias("hashtag"))
+                       F.explode(F.col("entities.hashtags.text")).alias("hashtag"))
     occ = occ.filter(F.col("event_time").isNotNull())
     if watermark:
         occ = occ.withWatermark("event_time", watermark)
