@@ -31,7 +31,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.geometry import coordinate, make_point
+from tessera.functions.geometry import coordinate
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Rough bytes per zone-cell row and per edge held in it, used for the size check.

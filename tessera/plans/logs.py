@@ -11,8 +11,6 @@ URL never shifts the later fields.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
@@ -20,7 +18,7 @@ from pyspark.sql.observation import Observation
 from tessera.functions.numeric import ratio
 from tessera.functions.text import field, to_int, to_long, trim_line, trim_ws
 from tessera.functions.time import epoch_day
-from tessera.operators.relational import avg_by, count_by, count_rows, top_k
+from tessera.operators.relational import avg_by, count_by, count_rows
 from tessera.session import fresh_path
 from tessera.sources.files import load_table, write_lines, write_parquet
 

@@ -160,13 +160,12 @@ def top_country_languages(posts: DataFrame, countries: int = 5, langs: int = 5,
 
 def country_language_lists(posts: DataFrame, countries: int = 5, langs: int = 5) -> DataFrame:
     """``country, tweet_count, top_langs`` with ``top_langs`` an array of (lang, count), most frequent first."""
-    cl, top = _country_lang_counts(posts, countries)
+    _, top = _country_lang_counts(posts, countries)
     ranked = _top_langs(posts, countries, langs)
-    item = F.struct(F.col("n").alias("count"), F.col("lang"))
+    # At most ``langs`` rows per country reach this list, so it stays small.
     lists = ranked.groupBy("country").agg(F.sort_array(F.collect_list(
         F.struct((-F.col("n")).alias("_neg"), F.col("lang"), F.col("n").alias("count"))
     )).alias("_l"))
-    del item
     t = top.withColumnRenamed("country", "_c")
     out = t.join(lists, t["_c"].eqNullSafe(lists["country"]), "left")
     top_langs = F.coalesce(

@@ -145,11 +145,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
-    """CSV with a header. ``single_file`` gathers the rows into one part file,
+    """CSV with a header; a quote inside a value is doubled, as ``read_csv`` expects.
+
+    ``single_file`` gathers the rows into one part file,
     so use it only for results of bounded size (reports, per-key totals); the
     stages before the last one stay parallel."""
     out = df.repartition(1) if single_file else df
-    out.write.mode(_check_mode(mode)).option("header", True).csv(path)
+    out.write.mode(_check_mode(mode)).option("header", True).option("escape", '"').csv(path)
 
 
 def safe_column_names(names: list[str]) -> dict[str, str]:

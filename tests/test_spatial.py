@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from tessera.operators.spatial import spatial_join, points_without_zone
 from tessera.plans import geoposts
 from tests.brute import brute_join

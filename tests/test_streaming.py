@@ -65,3 +65,21 @@ def test_late_posts_count_in_their_window(spark, sf001, tmp_dir):
     want = {(r.w, r.hashtag): r.n for r in occ.groupBy(F.date_trunc("hour", "t").alias("w"), "hashtag")
             .agg(F.count("*").alias("n")).collect()}
     assert got == want
+
+
+def test_geotag_stream_matches_batch_after_restart(spark, data_root, tmp_dir):
+    d = os.path.join(data_root, "sf0.001")
+    geo = spark.read.parquet(os.path.join(d, "geo_posts.parquet"))
+    counties = spark.read.parquet(os.path.join(d, "counties.parquet"))
+    src = os.path.join(tmp_dir, "tsv")
+    (geo.repartition(3).write.option("sep", "\t").option("header", True).option("nullValue", "\\N")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(src))
+    ckpt, out = os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "out")
+    streaming.stream_geotag_posts(spark, src, counties, ckpt, out, max_files=1, once=False, stop_after_batches=1)
+    streaming.stream_geotag_posts(spark, src, counties, ckpt, out, max_files=1)
+    from tessera.plans import geoposts
+
+    def key(rows):
+        return sorted(repr((r.CountyID, r.keywords, r.Timestamp)) for r in rows)
+
+    assert key(spark.read.parquet(out).collect()) == key(geoposts.geotag_posts(geo, counties).collect())
