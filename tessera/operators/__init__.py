@@ -16,10 +16,10 @@ from tessera.operators.relational import (
     top_k,
     top_k_per_group,
 )
-from tessera.operators.spatial import spatial_join, attach_zone, zone_index, points_without_zone
+from tessera.operators.spatial import attach_zone, points_without_zone, spatial_join, zone_index, zone_matches
 
 __all__ = [
     "attach_zone", "avg_by", "collect_by", "count_by", "count_rows", "distinct_values", "join_totals_inner",
     "join_totals_left", "pearson", "points_without_zone", "share_by", "sort_by", "spatial_join", "sql_over_views",
-    "sum_by", "top_k", "top_k_per_group", "zone_index",
+    "sum_by", "top_k", "top_k_per_group", "zone_index", "zone_matches",
 ]

@@ -12,10 +12,13 @@ Plan, after partition-based spatial-merge join (Patel and DeWitt, SIGMOD 1996):
    receives the edges of its row that reach at least as far right as the cell.
    Those are exactly the edges a rightward ray from a point in the cell can
    cross or touch, so the exact test below never needs the rest of the zone.
+   The result has one row per cell holding the array of its zones.
 2. Point side: each point gets its one cell, ``floor(coord / cell_size)``, and
-   is equi-joined on the cell to the zone side. A point meets each zone at most
-   once, so no pairs need removing afterwards.
-3. Refine with an on-segment test and a crossing count over the cell's edges.
+   is equi-joined on the cell to the zone side, meeting at most one row. No
+   pairs need removing afterwards, and asking which points fall in no zone,
+   or in several, needs no grouping.
+3. Refine with a bounding-box test, then an on-segment test and a crossing
+   count over the cell's edges of each candidate zone.
 
 The zone side grows with the zones, not with the points. It is built once,
 checkpointed to the shared checkpoint folder, and measured before the join: under ``broadcast_limit_bytes`` it is broadcast and the point
@@ -69,13 +72,25 @@ def _cell(v: Column, cell_size: float) -> Column:
     return F.floor(v / F.lit(cell_size)).cast("bigint")
 
 
+_CELL_SIZES: dict[tuple, float] = {}
+
+
 def default_cell_size(zones: DataFrame, geometry: str = "geometry") -> float:
     """Half the median zone extent (larger side of its bounding box), as a power of two.
 
     A typical zone then spans a few cells: each point meets few candidate zones
     and few edges, while the zone side stays a small multiple of the zone
-    table. One small aggregate over the zones, never over the points.
+    table. One small aggregate over the zones, never over the points. The value
+    only tunes speed (results do not depend on it), so it is remembered per
+    zone plan for the life of the process.
     """
+    key = (zones.semanticHash(), geometry)
+    if key not in _CELL_SIZES:
+        _CELL_SIZES[key] = _median_cell_size(zones, geometry)
+    return _CELL_SIZES[key]
+
+
+def _median_cell_size(zones: DataFrame, geometry: str) -> float:
     pts = F.flatten(F.col(geometry))
     xs, ys = F.transform(pts, lambda p: p["x"]), F.transform(pts, lambda p: p["y"])
     ext = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
@@ -87,10 +102,13 @@ def default_cell_size(zones: DataFrame, geometry: str = "geometry") -> float:
 
 
 def zone_index(zones: DataFrame, geometry: str, cell_size: float, payload: list[str]) -> DataFrame:
-    """The zone side of the join: one row per (zone, grid cell) with the edges it needs.
+    """The zone side of the join: one row per grid cell.
 
-    Columns: ``_ci``, ``_cj`` (cell), ``_bbox`` (zone bounding box), ``_edges``
-    and the payload columns of the zone.
+    Columns: ``_ci``, ``_cj`` (the cell) and ``_zones``, the array of zones
+    whose bounding box overlaps the cell, each a struct of the payload
+    columns, ``_bbox`` and ``_edges`` (only the edges a point in this cell can
+    touch or cross with a rightward ray). A cell's array is bounded by the zone
+    layer, never by the points.
     """
     # A row id per zone keeps zones apart even when their attributes repeat.
     z = zones.select(
@@ -141,8 +159,9 @@ def zone_index(zones: DataFrame, geometry: str, cell_size: float, payload: list[
             F.filter("_row_edges", lambda e: e["imax"] >= F.col("_ci")),
             lambda e: F.struct(e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"), e["y2"].alias("y2")),
         ).alias("_edges"),
-    )
-    return cells.filter(F.size("_edges") > 0)
+    ).filter(F.size("_edges") > 0)
+    entry = F.struct(*[F.col(c) for c in payload], F.col("_bbox"), F.col("_edges"))
+    return cells.groupBy("_ci", "_cj").agg(F.collect_list(entry).alias("_zones"))
 
 
 def _contains(edges: Column, px: Column, py: Column) -> Column:
@@ -173,13 +192,37 @@ def _coordinate_of(points: DataFrame, c: str | Column) -> Column:
     return coordinate(F.col(c), numeric=numeric)
 
 
+def _index_size_metrics():
+    edges = F.aggregate(F.col("_zones"), F.lit(0).cast("bigint"), lambda acc, z: acc + F.size(z["_edges"]))
+    return F.sum(F.size("_zones")).alias("n"), F.sum(edges).alias("e")
+
+
+def _bytes(n, e) -> int:
+    return int((n or 0) * _ROW_BYTES + (e or 0) * _EDGE_BYTES)
+
+
 def index_bytes(index: DataFrame) -> int:
     """Measured size estimate of a zone index (one small aggregate over the zone side)."""
-    row = index.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_edges")).alias("e")).first()
-    return int((row["n"] or 0) * _ROW_BYTES + (row["e"] or 0) * _EDGE_BYTES)
+    row = index.agg(*_index_size_metrics()).first()
+    return _bytes(row["n"], row["e"])
 
 
-def spatial_join(
+def materialized_index(zones: DataFrame, geometry: str, cell_size: float, payload: list[str]) -> tuple[DataFrame, int]:
+    """The zone index checkpointed to the shared folder, with its measured size.
+
+    The size is gathered by an ``Observation`` while the checkpoint is written,
+    so measuring costs no extra pass.
+    """
+    from pyspark.sql.observation import Observation
+
+    obs = Observation("zone_index")
+    index = zone_index(zones, geometry, cell_size, payload).observe(obs, *_index_size_metrics())
+    index = index.checkpoint(eager=True)
+    m = obs.get
+    return index, _bytes(m.get("n"), m.get("e"))
+
+
+def zone_matches(
     points: DataFrame,
     zones: DataFrame,
     x: str | Column = "x",
@@ -188,15 +231,16 @@ def spatial_join(
     zone_columns: list[str] | None = None,
     cell_size: float | None = None,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
+    name: str = "_matches",
 ) -> DataFrame:
-    """Inner join of points to every zone that contains them.
+    """Every point row, unchanged and once, plus ``name``: the array of zones containing it.
 
-    Returns all point columns plus ``zone_columns`` (default: every zone column
-    except the geometry). A point in no zone, or without usable coordinates,
-    gives no row; a point on an edge shared by two zones gives two rows. The
-    result does not depend on ``cell_size`` or on partitioning.
+    Each element is a struct of ``zone_columns``; the array is empty when no
+    zone contains the point and null when its coordinates are unusable. A point
+    meets at most one index row (its cell), so with a broadcast index no row of
+    the point side is shuffled.
     """
-    payload = zone_columns or [c for c in zones.columns if c != geometry]
+    payload = zone_columns if zone_columns is not None else [c for c in zones.columns if c != geometry]
     clash = set(payload) & set(points.columns)
     if clash:
         raise ValueError(f"zone columns clash with point columns: {sorted(clash)}")
@@ -204,21 +248,51 @@ def spatial_join(
     # Built once and checkpointed to the shared folder: the size check and the
     # join read the same rows, and a streaming query over the points sees a
     # plain table on its static side.
-    index = zone_index(zones, geometry, cs, payload).checkpoint(eager=True)
-    if index_bytes(index) <= broadcast_limit_bytes:
+    index, size = materialized_index(zones, geometry, cs, payload)
+    if size <= broadcast_limit_bytes:
         index = F.broadcast(index)
 
-    p = points.select("*", _coordinate_of(points, x).alias("_px"), _coordinate_of(points, y).alias("_py"))
-    p = p.filter(F.col("_px").isNotNull() & F.col("_py").isNotNull())
+    px, py = _coordinate_of(points, x), _coordinate_of(points, y)
+    p = points.select("*", px.alias("_px"), py.alias("_py"))
     p = p.withColumn("_ci", _cell(F.col("_px"), cs)).withColumn("_cj", _cell(F.col("_py"), cs))
-    joined = p.join(index, ["_ci", "_cj"], "inner")
-    px, py = F.col("_px"), F.col("_py")
-    in_box = (
-        (px >= F.col("_bbox.xmin")) & (px <= F.col("_bbox.xmax"))
-        & (py >= F.col("_bbox.ymin")) & (py <= F.col("_bbox.ymax"))
+    joined = p.join(index, ["_ci", "_cj"], "left")
+    qx, qy = F.col("_px"), F.col("_py")
+
+    def holds(zone):
+        b = zone["_bbox"]
+        in_box = (qx >= b["xmin"]) & (qx <= b["xmax"]) & (qy >= b["ymin"]) & (qy <= b["ymax"])
+        return in_box & _contains(zone["_edges"], qx, qy)
+
+    usable = qx.isNotNull() & qy.isNotNull()
+    found = F.transform(
+        F.filter(F.coalesce(F.col("_zones"), F.array()), holds),
+        lambda zone: F.struct(*[zone[c].alias(c) for c in payload]) if payload else F.struct(F.lit(True).alias("_in")),
+    )
+    return joined.select(*points.columns, F.when(usable, found).alias(name))
+
+
+def spatial_join(
+    points: DataFrame,
+    zones: DataFrame,
+    x: str | Column = "x",
+    y: str | Column = "y",
+    geometry: str = "geometry",
+    zone_columns: list[str] | None = None,
+    cell_size: float | None = None,
+    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
+) -> DataFrame:
+    """Inner join of points to every zone that contains them.
+
+    Returns all point columns plus ``zone_columns`` (default: every zone column
+    except the geometry). A point in no zone, or without usable coordinates,
+    gives no row; a point on an edge shared by two zones gives two rows. The
+    result does not depend on ``cell_size`` or on partitioning.
+    """
+    payload = zone_columns if zone_columns is not None else [c for c in zones.columns if c != geometry]
+    m = zone_matches(points, zones, x, y, geometry, payload, cell_size, broadcast_limit_bytes, "_m")
+    return m.select(*points.columns, F.explode("_m").alias("_z")).select(
+        *points.columns, *[F.col("_z")[c].alias(c) for c in payload]
     )
-    matched = joined.filter(in_box).filter(_contains(F.col("_edges"), px, py))
-    return matched.select(*points.columns, *payload)
 
 
 def attach_zone(
@@ -239,7 +313,6 @@ def attach_zone(
 def points_without_zone(
     points: DataFrame,
     zones: DataFrame,
-    row_id: str | list[str],
     x: str | Column = "x",
     y: str | Column = "y",
     geometry: str = "geometry",
@@ -247,18 +320,8 @@ def points_without_zone(
 ) -> DataFrame:
     """Points that fall in no zone, with ``reason`` 'bad_coordinates' or 'outside'.
 
-    ``row_id`` names the column(s) that identify a point row (copies of a row
-    may share it); a left anti join against the matched ids keeps repeated
-    rows repeated.
+    One pass over the points with no shuffle: repeated rows stay repeated.
     """
-    ids = [row_id] if isinstance(row_id, str) else list(row_id)
-    xc = x if isinstance(x, Column) else F.col(x)
-    yc = y if isinstance(y, Column) else F.col(y)
-    usable = _coordinate_of(points, x).isNotNull() & _coordinate_of(points, y).isNotNull()
-    bad = points.filter(~usable).withColumn("reason", F.lit("bad_coordinates"))
-    good = points.filter(usable)
-    z = zones.select(F.col(geometry))
-    matched = spatial_join(good.select(*ids, xc.alias("_ux"), yc.alias("_uy")), z, x="_ux", y="_uy",
-                           geometry=geometry, zone_columns=[], cell_size=cell_size)
-    outside = good.join(matched.select(*ids).distinct(), ids, "left_anti").withColumn("reason", F.lit("outside"))
-    return bad.unionByName(outside)
+    m = zone_matches(points, zones.select(geometry), x, y, geometry, [], cell_size, name="_m")
+    reason = F.when(F.col("_m").isNull(), F.lit("bad_coordinates")).otherwise(F.lit("outside"))
+    return m.filter(F.col("_m").isNull() | (F.size("_m") == 0)).select(*points.columns, reason.alias("reason"))

@@ -124,7 +124,7 @@ def geo_keyword_top(geo: DataFrame, k: int = 20) -> DataFrame:
 def unmatched_geo_posts(geo: DataFrame, counties: DataFrame) -> DataFrame:
     """``id, Longitude, Latitude, reason`` of posts placed in no county."""
     pts = geo.select("id", "Longitude", "Latitude")
-    out = points_without_zone(pts, counties.select("geometry"), ["id"], x="Longitude", y="Latitude")
+    out = points_without_zone(pts, counties.select("geometry"), x="Longitude", y="Latitude")
     return out.select("id", "Longitude", "Latitude", "reason")
 
 

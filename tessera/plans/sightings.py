@@ -18,7 +18,7 @@ from tessera.functions.numeric import ratio
 from tessera.functions.text import to_long, trim_ws
 from tessera.functions.time import parse_date, parse_date_bound
 from tessera.operators.relational import share_by, top_k_per_group
-from tessera.operators.spatial import points_without_zone, spatial_join
+from tessera.operators.spatial import points_without_zone, spatial_join, zone_matches
 from tessera.operators.spatial_sql import point_in_zone_sql
 from tessera.session import fresh_path
 from tessera.sources.files import load_table, read_csv, safe_column_names, write_csv, write_parquet
@@ -85,9 +85,8 @@ def bird_count(c="OBSERVATION_COUNT"):
 def unmatched_sightings(raw: DataFrame, zips: DataFrame) -> DataFrame:
     """``GLOBAL_UNIQUE_IDENTIFIER, x, y, reason`` of sightings in no ZIP area."""
     s = _upper_names(sanitize_names(raw))
-    ids = ["GLOBAL_UNIQUE_IDENTIFIER", "LAST_EDITED_DATE"]
-    pts = s.select(*ids, "x", "y")
-    out = points_without_zone(pts, zips.select("geometry"), ids, x="x", y="y")
+    pts = s.select("GLOBAL_UNIQUE_IDENTIFIER", "x", "y")
+    out = points_without_zone(pts, zips.select("geometry"), x="x", y="y")
     reason = F.when(F.col("x").isNull() | F.col("y").isNull(), "no_coordinates").otherwise(F.lit("outside"))
     return out.select("GLOBAL_UNIQUE_IDENTIFIER", "x", "y", reason.alias("reason"))
 
@@ -236,19 +235,14 @@ def category_shares(current: DataFrame) -> DataFrame:
 def zone_edge_sightings(raw: DataFrame, zips: DataFrame) -> DataFrame:
     """``GLOBAL_UNIQUE_IDENTIFIER, x, y, zips`` of sightings in two or more ZIP areas.
 
-    Copies of a row are grouped together and then repeated, so repeated rows
-    stay repeated without tagging rows with ids.
+    Each sighting row gets the array of areas holding it in one pass, so
+    repeated rows stay repeated and nothing is grouped.
     """
-    pts = raw.select(F.col("global_unique_identifier").alias("GLOBAL_UNIQUE_IDENTIFIER"),
-                     F.col("last_edited_date").alias("_led"), "x", "y")
-    j = spatial_join(pts, zips.select(F.col("ZCTA5CE10").alias("_zip"), "geometry"), x="x", y="y")
-    g = j.groupBy("GLOBAL_UNIQUE_IDENTIFIER", "_led", "x", "y").agg(
-        F.sort_array(F.collect_set("_zip")).alias("zips"), F.count(F.lit(1)).alias("_n")
-    )
-    g = g.filter(F.size("zips") >= 2)
-    copies = (F.col("_n") / F.size("zips")).cast("int")
-    return g.select("GLOBAL_UNIQUE_IDENTIFIER", "x", "y", "zips", F.explode(F.sequence(F.lit(1), copies)).alias("_c")) \
-        .drop("_c")
+    pts = raw.select(F.col("global_unique_identifier").alias("GLOBAL_UNIQUE_IDENTIFIER"), "x", "y")
+    m = zone_matches(pts, zips.select(F.col("ZCTA5CE10").alias("_zip"), "geometry"), x="x", y="y", name="_m")
+    m = m.filter(F.size("_m") >= 2)
+    return m.select("GLOBAL_UNIQUE_IDENTIFIER", "x", "y",
+                    F.sort_array(F.transform("_m", lambda z: z["_zip"])).alias("zips"))
 
 
 # ---------------------------------------------------------------------------

@@ -55,3 +55,12 @@ def test_top_k_uses_partial_group_limit(spark, sf001):
 def test_top_k_needs_no_full_sort(spark, sf001):
     p = plan(posts.run_top_hashtags(spark, sf001))
     assert "TakeOrderedAndProject" in p
+
+
+@pytest.mark.parametrize("job", [geoposts.run_unmatched_geo_posts, sightings.run_zone_edge_sightings,
+                                 geoposts.run_posts_in_counties],
+                         ids=["unmatched_geo_posts", "zone_edge_sightings", "posts_in_counties"])
+def test_point_side_never_shuffles(spark, sf001, job):
+    p = plan(job(spark, sf001))
+    assert "BroadcastHashJoin" in p
+    assert "Exchange hashpartitioning" not in p and "SortMergeJoin" not in p

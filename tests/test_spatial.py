@@ -45,7 +45,7 @@ def test_independent_of_cell_size(spark):
 
 
 def test_unmatched_reasons(spark):
-    out = points_without_zone(points_df(spark), zones_df(spark), "id", x="lon", y="lat", cell_size=1.0)
+    out = points_without_zone(points_df(spark), zones_df(spark), x="lon", y="lat", cell_size=1.0)
     got = sorted((r.id, r.reason) for r in out.collect())
     assert got == [(2, "outside"), (3, "outside"), (7, "bad_coordinates"), (8, "bad_coordinates"),
                    (9, "bad_coordinates"), (10, "bad_coordinates")]
