@@ -103,6 +103,21 @@ def keyword_daily_counts(converted: DataFrame, keyword: str = DEFAULT_KEYWORD) -
     return m.filter(F.col("day").isNotNull()).groupBy("CountyID", "day").agg(F.count(F.lit(1)).alias("count"))
 
 
+def keyword_share_trend(converted: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Daily keyword share per county: ``CountyID, day, total, count, keyword_ratio``.
+
+    One row per (county, day) with converted posts whose timestamp parses;
+    ``count`` is the number of those posts with the keyword (0 when none) and
+    ``keyword_ratio`` is ``count / total``. One scan, one shuffle.
+    """
+    day = parse_date(F.substring(F.col("Timestamp"), 1, 10))
+    valid = F.try_to_timestamp(F.col("Timestamp"), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    rows = converted.filter(valid).select("CountyID", day.alias("day"), F.coalesce(has_keyword(keyword), F.lit(False))
+                                          .alias("_hit"))
+    out = rows.groupBy("CountyID", "day").agg(F.count(F.lit(1)).alias("total"), F.count_if("_hit").alias("count"))
+    return out.withColumn("keyword_ratio", ratio(F.col("count"), F.col("total")))
+
+
 def top_keywords_by_county(converted: DataFrame, k: int = 3) -> DataFrame:
     """``CountyID, rank, keyword, occurrences, share`` of the k most used keywords per county."""
     occ = converted.select("CountyID", F.explode("keywords").alias("keyword")).filter(F.col("keyword") != "")
@@ -166,6 +181,10 @@ def run_keyword_daily_counts(spark, data_dir):
     return keyword_daily_counts(_converted(spark, data_dir))
 
 
+def run_keyword_share_trend(spark, data_dir):
+    return keyword_share_trend(_converted(spark, data_dir))
+
+
 def run_top_keywords_by_county(spark, data_dir):
     return top_keywords_by_county(_converted(spark, data_dir))
 
@@ -251,3 +270,10 @@ SELECT p.id, p.Longitude, p.Latitude,
             THEN 'bad_coordinates' ELSE 'outside' END AS reason
 FROM pts0 p WHERE p.rid NOT IN (SELECT rid FROM pip)
 """
+
+KEYWORD_SHARE_TREND_SQL = _GEO_PIP + _CONVERTED + """
+SELECT CountyID, CAST(TRY_STRPTIME(Timestamp, '%Y-%m-%d %H:%M:%S') AS DATE) AS day, count(*) AS total,
+       count(*) FILTER (WHERE list_contains(keywords, 'concert')) AS count,
+       (count(*) FILTER (WHERE list_contains(keywords, 'concert'))) / count(*) AS keyword_ratio
+FROM conv WHERE TRY_STRPTIME(Timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY 1, 2
+"""

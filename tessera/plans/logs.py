@@ -18,7 +18,7 @@ from pyspark.sql.observation import Observation
 from tessera.functions.numeric import ratio
 from tessera.functions.text import field, to_int, to_long, trim_line, trim_ws
 from tessera.functions.time import epoch_day
-from tessera.operators.relational import avg_by, count_by, count_rows
+from tessera.operators.relational import avg_by, count_by, count_rows, top_k_per_group
 from tessera.session import fresh_path
 from tessera.sources.files import load_table, write_lines, write_parquet
 
@@ -150,15 +150,20 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     return p.withColumn("valid", valid)
 
 
-def run_parse_access_log(lines: DataFrame, valid_out: str, quarantine_out: str, mode: str = "errorifexists"):
+def run_parse_access_log(lines: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write valid records as a Parquet table and invalid lines, raw text kept, to a quarantine folder.
 
-    The parsed rows are checkpointed to the shared folder first, so both
-    writes read the same rows and the source is parsed once.
+    One scan and one write: rows are stored under ``out`` partitioned by
+    ``status``, so ``<out>/status=valid`` is the table of records and
+    ``<out>/status=quarantine`` holds the lines that did not parse. Returns
+    both paths.
     """
-    parsed = parse_access_log(lines).select(*PARSED_COLUMNS, "line").checkpoint(eager=True)
-    write_parquet(parsed.filter("valid").select(*PARSED_COLUMNS), valid_out, mode=mode)
-    write_parquet(parsed.filter(~F.col("valid")), quarantine_out, mode=mode)
+    parsed = parse_access_log(lines)
+    status = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine"))
+    raw = F.when(~F.col("valid"), F.col("line"))
+    write_parquet(parsed.select(*PARSED_COLUMNS, raw.alias("line"), status.alias("status")), out,
+                  mode=mode, partition_by=["status"])
+    return {"valid": f"{out}/status=valid", "quarantine": f"{out}/status=quarantine"}
 
 
 def log_hourly_traffic(lines: DataFrame) -> DataFrame:
@@ -314,6 +319,23 @@ def log_repeated_lines(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFra
     return rep.select("line_no", "file_name", prev_no.alias("previous_line_no"))
 
 
+def log_top_hosts_by_day(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The k busiest hosts of each UTC day: ``day, rank, host, requests, share``.
+
+    ``share`` is the host's part of all requests of that day that name a host.
+    Ties go to the smaller host. Per-day totals come from their own aggregate,
+    so ranking needs only the partial per-group limit.
+    """
+    rec = _day_host_records(lines)
+    per = rec.groupBy("day", "host").agg(F.count(F.lit(1)).alias("requests"))
+    totals = rec.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
+    ranked = top_k_per_group(per, "day", "host", "requests", k)
+    return ranked.join(totals, "day").select(
+        "day", F.col("rank").cast("int").alias("rank"), "host", "requests",
+        ratio(F.col("requests"), F.col("_total")).alias("share"),
+    )
+
+
 def log_bytes_by_code_day(lines: DataFrame) -> DataFrame:
     """Per UTC day and response: ``day, response, requests, total_bytes, avg_bytes``."""
     rec = parse_log(lines).filter(F.col("time").isNotNull())
@@ -378,11 +400,11 @@ def run_bytes_for_code(spark, data_dir, code: int = 200, filtered_out: str | Non
     return _read_code_totals(spark, total_out)
 
 
-def run_parse(spark, data_dir, valid_out: str | None = None, quarantine_out: str | None = None):
-    valid_out = valid_out or fresh_path(spark, "log-valid")
-    quarantine_out = quarantine_out or fresh_path(spark, "log-quarantine")
-    run_parse_access_log(_lines(spark, data_dir), valid_out, quarantine_out)
-    return spark.read.parquet(valid_out).unionByName(spark.read.parquet(quarantine_out).select(*PARSED_COLUMNS))
+def run_parse(spark, data_dir, out: str | None = None):
+    """Store valid records and the quarantine, and read both back as one set of rows."""
+    out = out or fresh_path(spark, "log-parsed")
+    run_parse_access_log(_lines(spark, data_dir), out)
+    return spark.read.parquet(out).select(*PARSED_COLUMNS)
 
 
 def run_hourly_traffic(spark, data_dir):
@@ -417,6 +439,10 @@ def run_approx_bytes_percentiles(spark, data_dir):
     return approx_bytes_percentiles_by_code(_lines(spark, data_dir))
 
 
+def run_top_hosts_by_day(spark, data_dir):
+    return log_top_hosts_by_day(_lines(spark, data_dir))
+
+
 def run_sessions(spark, data_dir):
     return log_sessions(_lines(spark, data_dir))
 
@@ -602,3 +628,12 @@ SELECT {_DAY_SQL} AS day, response, count(*) AS requests, CAST(sum(bytes) AS BIG
        avg(bytes) AS avg_bytes
 FROM rec WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+LOG_TOP_HOSTS_BY_DAY_SQL = _LOG_RECORDS_SQL + f"""
+, r AS (SELECT {_DAY_SQL} AS day, host FROM rec WHERE ts IS NOT NULL AND host <> ''),
+per AS (SELECT day, host, count(*) AS requests FROM r GROUP BY 1, 2),
+tot AS (SELECT day, count(*) AS t FROM r GROUP BY 1),
+k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, host) AS rk FROM per)
+SELECT k.day, CAST(rk AS INTEGER) AS rank, host, requests, requests / t AS share
+FROM k JOIN tot ON k.day = tot.day WHERE rk <= 5
+"""

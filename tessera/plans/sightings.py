@@ -138,6 +138,13 @@ def species_ratio_by_county(raw: DataFrame, counties: DataFrame, species: str =
     return s.select("GEOID", "NAME", "total_obs", "species_obs", "ratio")
 
 
+def species_ratio_by_county_map(raw: DataFrame, counties: DataFrame, species: str = DEFAULT_SPECIES) -> DataFrame:
+    """``GEOID, NAME, geometry, ratio``: the county species share with the county shape, for a map."""
+    s = species_ratio_by_county(raw, counties, species)
+    z = counties.select("GEOID", F.col("geometry").cast(RINGS_TYPE))
+    return s.join(z, "GEOID", "inner").select("GEOID", "NAME", "geometry", "ratio")
+
+
 def species_name_sample(prepared: DataFrame, n: int = 20) -> DataFrame:
     """The first n distinct species names in code-point order."""
     names = prepared.select("COMMON_NAME").filter(F.col("COMMON_NAME").isNotNull()).distinct()
@@ -291,6 +298,16 @@ def run_species_ratio_by_county(spark, data_dir):
     return species_ratio_by_county(_raw(spark, data_dir), load_table(spark, data_dir, "counties"))
 
 
+def run_species_ratio_by_county_map(spark, data_dir, species: str = DEFAULT_SPECIES, out: str | None = None):
+    """Write the county species map as one Shapefile set and read it back."""
+    from tessera.sources.shapefile import read_shapefile, write_shapefile
+
+    out = out or fresh_path(spark, "species-county-map")
+    counties = load_table(spark, data_dir, "counties")
+    write_shapefile(species_ratio_by_county_map(_raw(spark, data_dir), counties, species), out, single_file=True)
+    return read_shapefile(spark, out).select("GEOID", "NAME", "geometry", F.col("ratio").cast("double").alias("ratio"))
+
+
 def run_unmatched_sightings(spark, data_dir):
     return unmatched_sightings(_raw(spark, data_dir), _zips(spark, data_dir))
 

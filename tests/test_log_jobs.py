@@ -22,6 +22,7 @@ CASES = [
     ("daily_server_totals", logs.run_daily_server_totals, logs.LOG_DAILY_SERVER_TOTALS_SQL),
     ("repeated_lines", logs.run_repeated_lines, logs.LOG_REPEATED_LINES_SQL),
     ("bytes_by_code_day", logs.run_bytes_by_code_day, logs.LOG_BYTES_BY_CODE_DAY_SQL),
+    ("top_hosts_by_day", logs.run_top_hosts_by_day, logs.LOG_TOP_HOSTS_BY_DAY_SQL),
 ]
 
 

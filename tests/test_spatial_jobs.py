@@ -12,6 +12,7 @@ CASES = [
     ("keyword_daily_counts", geoposts.run_keyword_daily_counts, geoposts.KEYWORD_DAILY_COUNTS_SQL),
     ("top_keywords_by_county", geoposts.run_top_keywords_by_county, geoposts.TOP_KEYWORDS_BY_COUNTY_SQL),
     ("geo_keyword_top", geoposts.run_geo_keyword_top, geoposts.GEO_KEYWORD_TOP_SQL),
+    ("keyword_share_trend", geoposts.run_keyword_share_trend, geoposts.KEYWORD_SHARE_TREND_SQL),
     ("unmatched_geo_posts", geoposts.run_unmatched_geo_posts, geoposts.UNMATCHED_GEO_POSTS_SQL),
     ("species_name_sample", sightings.run_species_name_sample, sightings.SPECIES_NAME_SAMPLE_SQL),
     ("species_totals_in_dates", sightings.run_species_totals_in_dates, sightings.SPECIES_TOTALS_IN_DATES_SQL),
@@ -43,3 +44,11 @@ def test_prepare_matches_sql(spark, sf001):
     zips = spark.read.parquet(f"{sf001}/zip_areas.parquet")
     got = sightings.prepare_sightings(raw, zips).collect()
     assert_same(got, duck(sf001).execute(sightings.PREPARE_SIGHTINGS_SQL).fetchall())
+
+
+def test_county_map_round_trip(spark, sf001):
+    got = {r.GEOID: (r.NAME, r.ratio, r.geometry) for r in sightings.run_species_ratio_by_county_map(spark, sf001).collect()}
+    want = {r.GEOID: (r.NAME, r.ratio) for r in sightings.run_species_ratio_by_county(spark, sf001).collect()}
+    assert {k: v[:2] for k, v in got.items()} == want
+    counties = {r.GEOID: r.geometry for r in spark.read.parquet(f"{sf001}/counties.parquet").collect()}
+    assert all(got[k][2] == counties[k] for k in got)
