@@ -11,13 +11,18 @@ from tessera.functions._util import as_col
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# Characters stripped by ``trim_ws``: space, tab, LF, CR, FF and VT.
+WHITESPACE = " \t\n\r\f\x0b"
+
+
 def trim_ws(c) -> Column:
-    """Strip surrounding white space (space, tab, CR, LF, FF, VT).
+    """Strip surrounding white space (space, tab, LF, CR, FF, VT).
 
-    Spark's ``trim`` removes spaces only, which would keep the ``\\r`` of
-    Windows line endings.
+    Spark's one-argument ``trim`` removes spaces only, which would keep the
+    ``\\r`` of Windows line endings; ``btrim`` with a character set needs no
+    regular expression.
     """
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    return F.btrim(as_col(c), F.lit(WHITESPACE))
 
 
 def trim_line(c) -> Column:

@@ -122,7 +122,8 @@ def top_keywords_by_county(converted: DataFrame, k: int = 3) -> DataFrame:
     """``CountyID, rank, keyword, occurrences, share`` of the k most used keywords per county."""
     occ = converted.select("CountyID", F.explode("keywords").alias("keyword")).filter(F.col("keyword") != "")
     per = occ.groupBy("CountyID", "keyword").agg(F.count(F.lit(1)).alias("occurrences"))
-    totals = occ.groupBy("CountyID").agg(F.count(F.lit(1)).alias("_total"))
+    # Totals from the per-keyword counts reuse their shuffle instead of rereading the posts.
+    totals = per.groupBy("CountyID").agg(F.sum("occurrences").alias("_total"))
     ranked = top_k_per_group(per, "CountyID", "keyword", "occurrences", k)
     return ranked.join(totals, "CountyID").select(
         "CountyID", F.col("rank").cast("int").alias("rank"), "keyword", "occurrences",

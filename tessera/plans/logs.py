@@ -328,7 +328,7 @@ def log_top_hosts_by_day(lines: DataFrame, k: int = 5) -> DataFrame:
     """
     rec = _day_host_records(lines)
     per = rec.groupBy("day", "host").agg(F.count(F.lit(1)).alias("requests"))
-    totals = rec.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
+    totals = per.groupBy("day").agg(F.sum("requests").alias("_total"))
     ranked = top_k_per_group(per, "day", "host", "requests", k)
     return ranked.join(totals, "day").select(
         "day", F.col("rank").cast("int").alias("rank"), "host", "requests",

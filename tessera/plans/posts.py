@@ -206,7 +206,8 @@ def top_hashtags_per_country(posts: DataFrame, k: int = 5) -> DataFrame:
     """
     occ = posts.select(F.col("place.country_code").alias("country_code"), F.explode(hashtags_of(posts)).alias("hashtag"))
     per = occ.groupBy("country_code", "hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
-    totals = occ.groupBy("country_code").agg(F.count(F.lit(1)).alias("_total")).withColumnRenamed("country_code", "_c")
+    # Totals from the per-hashtag counts reuse their shuffle instead of rereading the posts.
+    totals = per.groupBy("country_code").agg(F.sum("occurrences").alias("_total")).withColumnRenamed("country_code", "_c")
     ranked = top_k_per_group(per, "country_code", "hashtag", "occurrences", k)
     j = ranked.join(totals, ranked["country_code"].eqNullSafe(totals["_c"]), "inner")
     return j.select("country_code", F.col("rank").cast("int").alias("rank"), "hashtag", "occurrences",
