@@ -9,6 +9,12 @@ stopped query resumes where it left off without losing or repeating input.
   the keys it changed, with their new totals, into a folder named by its batch
   id; a replayed batch rewrites the same folder with the same rows. The current
   result is, per key, the row of the latest batch (``latest_state``).
+
+State lives in Spark's state store. For large state (the hourly hashtag windows
+keep one counter per hour and hashtag) set
+``spark.sql.streaming.stateStore.providerClass`` to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider`` so
+that state is kept on local disk rather than on the JVM heap.
 """
 
 from tessera.streaming.jobs import (
