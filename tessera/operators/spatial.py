@@ -30,6 +30,7 @@ all rows).
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -207,19 +208,49 @@ def index_bytes(index: DataFrame) -> int:
     return _bytes(row["n"], row["e"])
 
 
+_INDEXES: dict[tuple, tuple[DataFrame, int]] = {}
+
+
+def _file_identity(zones: DataFrame) -> tuple | None:
+    """Size and modification time of every input file of ``zones``; None when they cannot be checked."""
+    files = zones.inputFiles()
+    if not files:
+        return None
+    ident = []
+    for f in sorted(files):
+        path = f[len("file:"):] if f.startswith("file:") else f
+        if "://" in path or not os.path.exists(path):
+            return None
+        st = os.stat(path)
+        ident.append((path, st.st_size, st.st_mtime_ns))
+    return tuple(ident)
+
+
 def materialized_index(zones: DataFrame, geometry: str, cell_size: float, payload: list[str]) -> tuple[DataFrame, int]:
     """The zone index checkpointed to the shared folder, with its measured size.
 
     The size is gathered by an ``Observation`` while the checkpoint is written,
-    so measuring costs no extra pass.
+    so measuring costs no extra pass. Within a session the checkpointed index
+    of a file-backed zone table is reused while its files are unchanged (same
+    size and modification time), so jobs that share a zone layer build it once.
     """
     from pyspark.sql.observation import Observation
 
+    files = _file_identity(zones)
+    key = None
+    if files is not None:
+        app = zones.sparkSession.sparkContext.applicationId
+        key = (app, zones.semanticHash(), files, geometry, float(cell_size), tuple(payload))
+        if key in _INDEXES:
+            return _INDEXES[key]
     obs = Observation("zone_index")
     index = zone_index(zones, geometry, cell_size, payload).observe(obs, *_index_size_metrics())
     index = index.checkpoint(eager=True)
     m = obs.get
-    return index, _bytes(m.get("n"), m.get("e"))
+    built = (index, _bytes(m.get("n"), m.get("e")))
+    if key is not None:
+        _INDEXES[key] = built
+    return built
 
 
 def zone_matches(

@@ -78,3 +78,16 @@ def test_zone_side_is_broadcast(spark, data_root):
     assert "BroadcastHashJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_rewritten_zone_files_are_not_served_from_cache(spark, tmp_dir):
+    import os as _os
+
+    path = _os.path.join(tmp_dir, "zones.parquet")
+    zones_df(spark).write.parquet(path)
+    pts = points_df(spark)
+    first = sorted((r.id, r.zid) for r in spatial_join(pts, spark.read.parquet(path), x="lon", y="lat", cell_size=1.0).collect())
+    moved = zones_df(spark).withColumn("zid", zones_df(spark)["zid"] + "x")
+    moved.write.mode("overwrite").parquet(path)
+    second = sorted((r.id, r.zid) for r in spatial_join(pts, spark.read.parquet(path), x="lon", y="lat", cell_size=1.0).collect())
+    assert [z for _, z in second] == [z + "x" for _, z in first]
