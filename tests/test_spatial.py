@@ -87,7 +87,9 @@ def test_rewritten_zone_files_are_not_served_from_cache(spark, tmp_dir):
     zones_df(spark).write.parquet(path)
     pts = points_df(spark)
     first = sorted((r.id, r.zid) for r in spatial_join(pts, spark.read.parquet(path), x="lon", y="lat", cell_size=1.0).collect())
-    moved = zones_df(spark).withColumn("zid", zones_df(spark)["zid"] + "x")
+    from pyspark.sql import functions as F
+
+    moved = zones_df(spark).withColumn("zid", F.concat("zid", F.lit("x")))
     moved.write.mode("overwrite").parquet(path)
     second = sorted((r.id, r.zid) for r in spatial_join(pts, spark.read.parquet(path), x="lon", y="lat", cell_size=1.0).collect())
     assert [z for _, z in second] == [z + "x" for _, z in first]
