@@ -253,6 +253,32 @@ def materialized_index(zones: DataFrame, geometry: str, cell_size: float, payloa
     return built
 
 
+def _estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a plan (file sizes for scans); None if unavailable."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def _spread_small_input(points: DataFrame) -> DataFrame:
+    """Round-robin a point side too small to fill the cores before the CPU-heavy refine.
+
+    A few small files give a few scan tasks; below ``maxPartitionBytes`` per
+    core the input is spread over all cores (a shuffle of little data). Larger
+    inputs are already split by the scan and are never repartitioned.
+    """
+    if points.isStreaming:
+        return points
+    spark = points.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = _estimated_bytes(points)
+    per_split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b") or 134217728)
+    if size is None or size >= per_split * cores or cores <= 1:
+        return points
+    return points.repartition(cores)
+
+
 def zone_matches(
     points: DataFrame,
     zones: DataFrame,
@@ -284,7 +310,7 @@ def zone_matches(
         index = F.broadcast(index)
 
     px, py = _coordinate_of(points, x), _coordinate_of(points, y)
-    p = points.select("*", px.alias("_px"), py.alias("_py"))
+    p = _spread_small_input(points).select("*", px.alias("_px"), py.alias("_py"))
     p = p.withColumn("_ci", _cell(F.col("_px"), cs)).withColumn("_cj", _cell(F.col("_py"), cs))
     joined = p.join(index, ["_ci", "_cj"], "left")
     qx, qy = F.col("_px"), F.col("_py")
@@ -299,7 +325,10 @@ def zone_matches(
         F.filter(F.coalesce(F.col("_zones"), F.array()), holds),
         lambda zone: F.struct(*[zone[c].alias(c) for c in payload]) if payload else F.struct(F.lit(True).alias("_in")),
     )
-    return joined.select(*points.columns, F.when(usable, found).alias(name))
+    # Emitted through a generator so the array is an attribute of its own: later
+    # filters on it (an inferred size check, "no zone", "two or more zones")
+    # cannot be inlined back into the expression, which would test every point twice.
+    return joined.select(*points.columns, F.explode_outer(F.array(F.when(usable, found))).alias(name))
 
 
 def spatial_join(
