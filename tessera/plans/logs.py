@@ -11,6 +11,8 @@ URL never shifts the later fields.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
@@ -72,15 +74,24 @@ def run_log_filter_by_code(lines: DataFrame, code: str, out: str, mode: str = "e
     """Write the matching lines to ``out`` as text and report both counts.
 
     The two counts are gathered by an ``Observation`` during the single write,
-    so the input is scanned once.
+    so the input is scanned once. They are returned and also stored as
+    ``<out>/_COUNTS.json`` (file readers skip names starting with ``_``).
     """
+    import json
+
+    import pyarrow.fs as pafs
+
     obs = Observation("log_filter")
     is_match = ~is_header(F.col("line")) & matches_code(F.col("line"), code)
     observed = lines.select("line", is_match.alias("_m")).observe(
         obs, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_m")).alias("matches")
     )
     write_lines(observed.filter("_m").select("line"), out, mode=mode)
-    return dict(obs.get)
+    counts = {"lines": int(obs.get["lines"]), "matches": int(obs.get["matches"])}
+    fs, base = pafs.FileSystem.from_uri(out) if "://" in out else (pafs.LocalFileSystem(), os.path.abspath(out))
+    with fs.open_output_stream(f"{base}/_COUNTS.json") as f:
+        f.write(json.dumps(counts).encode("utf-8"))
+    return counts
 
 
 def log_count_by_code(lines: DataFrame) -> DataFrame:

@@ -212,3 +212,16 @@ def test_output_exists_fails_unless_overwrite(spark, tmp_dir):
         write_csv(df, out)
     write_csv(df, out, mode="overwrite")
     assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 1
+
+
+def test_filter_reports_counts(spark, tmp_dir):
+    import json
+
+    df = lines_df(spark, [H, "a\t-\t1\tGET\t/\t302\t5", "b\t-\t1\tGET\t/\t 302 \t5", "c\t-\t1\tGET\t/\t200\t5", "short"])
+    out = os.path.join(tmp_dir, "f")
+    counts = logs.run_log_filter_by_code(df, "302", out)
+    assert counts == {"lines": 5, "matches": 2}
+    assert json.load(open(os.path.join(out, "_COUNTS.json"))) == counts
+    assert sorted(r.line for r in read_lines(spark, out).collect()) == ["a\t-\t1\tGET\t/\t302\t5", "b\t-\t1\tGET\t/\t 302 \t5"]
+    with pytest.raises(Exception):
+        logs.run_log_filter_by_code(df, "302", out)
