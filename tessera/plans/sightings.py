@@ -129,6 +129,35 @@ def species_ratio_by_zip(prepared: DataFrame, zips: DataFrame, species: str = DE
     return s.join(z, "ZIPCode", "inner").select("ZIPCode", "geometry", "ratio")
 
 
+# Spark SQL for the species share per ZIP code over views ``prepared`` and
+# ``zips``; the species is the named parameter ``:species``, bound as a value.
+SPECIES_SHARE_BY_ZIP_SPARK_SQL = r"""
+WITH counted AS (
+  SELECT ZIPCode, COMMON_NAME,
+         CASE WHEN btrim(OBSERVATION_COUNT, ' \t\n\r\f\u000B') RLIKE '^[+-]?[0-9]+$'
+              THEN try_cast(btrim(OBSERVATION_COUNT, ' \t\n\r\f\u000B') AS BIGINT) END AS n
+  FROM prepared
+), shares AS (
+  SELECT ZIPCode, sum(CASE WHEN COMMON_NAME = :species THEN n END) AS species_obs, sum(n) AS total_obs
+  FROM counted GROUP BY ZIPCode
+)
+SELECT s.ZIPCode, z.geometry, try_divide(CAST(s.species_obs AS DOUBLE), CAST(s.total_obs AS DOUBLE)) AS ratio
+FROM shares s JOIN zips z ON s.ZIPCode = z.ZCTA5CE10
+"""
+
+
+def species_ratio_by_zip_sql(prepared: DataFrame, zips: DataFrame, species: str = DEFAULT_SPECIES) -> DataFrame:
+    """``species_ratio_by_zip`` written as SQL over views, with the species bound as a parameter.
+
+    Any text is safe as a species name (an apostrophe is ordinary text),
+    because it never becomes part of the query text.
+    """
+    from tessera.operators.relational import sql_over_views
+
+    return sql_over_views(prepared.sparkSession, SPECIES_SHARE_BY_ZIP_SPARK_SQL, {"species": species},
+                          prepared=prepared, zips=zips.select("ZCTA5CE10", F.col("geometry").cast(RINGS_TYPE)))
+
+
 def species_ratio_by_county(raw: DataFrame, counties: DataFrame, species: str = DEFAULT_SPECIES) -> DataFrame:
     """``GEOID, NAME, total_obs, species_obs, ratio`` with the county layer."""
     pts = raw.select("x", "y", "common_name", "observation_count")

@@ -225,3 +225,16 @@ def test_filter_reports_counts(spark, tmp_dir):
     assert sorted(r.line for r in read_lines(spark, out).collect()) == ["a\t-\t1\tGET\t/\t302\t5", "b\t-\t1\tGET\t/\t 302 \t5"]
     with pytest.raises(Exception):
         logs.run_log_filter_by_code(df, "302", out)
+
+
+@pytest.mark.parametrize("species", ["Rare bird", "Anna's Hummingbird", "x' OR '1'='1"])
+def test_sql_form_binds_species(spark, species):
+    prep = prepared_rows(spark, [
+        ("00001", "Rare bird", "3", "2010-01-01", "species"), ("00001", "Anna's Hummingbird", "1", "2010-01-01", "species"),
+        ("00002", "Other", " 4\r", "2010-01-01", "species"), ("00002", "x' OR '1'='1", "X", "2010-01-01", "species"),
+    ])
+    zips = spark.createDataFrame([("00001", [[(0.0, 0.0)]]), ("00002", [[(1.0, 1.0)]])],
+                                 "ZCTA5CE10 string, geometry array<array<struct<x:double,y:double>>>")
+    a = sorted(map(tuple, sightings.species_ratio_by_zip(prep, zips, species).collect()))
+    b = sorted(map(tuple, sightings.species_ratio_by_zip_sql(prep, zips, species).collect()))
+    assert a == b
