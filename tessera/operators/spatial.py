@@ -21,10 +21,10 @@ Plan, after partition-based spatial-merge join (Patel and DeWitt, SIGMOD 1996):
    count over the cell's edges of each candidate zone.
 
 The zone side grows with the zones, not with the points. It is built once,
-checkpointed to the shared checkpoint folder, and measured before the join: under ``broadcast_limit_bytes`` it is broadcast and the point
-side is never shuffled; above it both sides shuffle on the cell and adaptive
-execution splits hot cells (one cluster of points may hold a large share of
-all rows).
+checkpointed to the shared checkpoint folder, and measured while it is
+written: under ``broadcast_limit_bytes`` it is broadcast and the point side is
+never shuffled; above it both sides shuffle on the cell and adaptive execution
+splits hot cells (one cluster of points may hold a large share of all rows).
 """
 
 from __future__ import annotations
@@ -76,14 +76,19 @@ def _cell(v: Column, cell_size: float) -> Column:
 _CELL_SIZES: dict[tuple, float] = {}
 
 
+MAX_CELLS_ACROSS = 64
+
+
 def default_cell_size(zones: DataFrame, geometry: str = "geometry") -> float:
     """Half the median zone extent (larger side of its bounding box), as a power of two.
 
     A typical zone then spans a few cells: each point meets few candidate zones
     and few edges, while the zone side stays a small multiple of the zone
-    table. One small aggregate over the zones, never over the points. The value
-    only tunes speed (results do not depend on it), so it is remembered per
-    zone plan for the life of the process.
+    table. The cell is never smaller than the largest extent divided by
+    ``MAX_CELLS_ACROSS``, which caps the cells of any one zone. One small
+    aggregate over the zones, never over the points. The value only tunes
+    speed (results do not depend on it), so it is remembered per zone plan for
+    the life of the process.
     """
     key = (zones.semanticHash(), geometry)
     if key not in _CELL_SIZES:
@@ -96,10 +101,13 @@ def _median_cell_size(zones: DataFrame, geometry: str) -> float:
     xs, ys = F.transform(pts, lambda p: p["x"]), F.transform(pts, lambda p: p["y"])
     ext = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
     row = zones.select(ext.alias("e")).filter(F.col("e") > 0).agg(
-        F.percentile_approx("e", 0.5).alias("median")
+        F.percentile_approx("e", 0.5).alias("median"), F.max("e").alias("largest")
     ).first()
     median = row["median"] if row and row["median"] else 1.0
-    return float(2.0 ** round(math.log2(median / 2)))
+    largest = row["largest"] if row and row["largest"] else median
+    typical = 2.0 ** round(math.log2(median / 2))
+    floor = 2.0 ** math.ceil(math.log2(largest / MAX_CELLS_ACROSS))
+    return float(max(typical, floor))
 
 
 def zone_index(zones: DataFrame, geometry: str, cell_size: float, payload: list[str]) -> DataFrame:
