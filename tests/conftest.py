@@ -40,6 +40,12 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def table_dir(request, data_root):
+    """The tables at sf0.01, and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="tessera-test-")

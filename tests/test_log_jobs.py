@@ -27,5 +27,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf001, name, job, sql):
-    assert_same(job(spark, sf001).collect(), duck(sf001).execute(sql).fetchall())
+def test_matches_sql(spark, table_dir, name, job, sql):
+    assert_same(job(spark, table_dir).collect(), duck(table_dir).execute(sql).fetchall())

@@ -83,3 +83,21 @@ def test_geotag_stream_matches_batch_after_restart(spark, data_root, tmp_dir):
         return sorted(repr((r.CountyID, r.keywords, r.Timestamp)) for r in rows)
 
     assert key(spark.read.parquet(out).collect()) == key(geoposts.geotag_posts(geo, counties).collect())
+
+
+def test_prepare_stream_matches_batch_after_restart(spark, data_root, tmp_dir):
+    from tessera.plans import sightings
+
+    d = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(d, "sightings.parquet"))
+    zips = spark.read.parquet(os.path.join(d, "zip_areas.parquet"))
+    src = os.path.join(tmp_dir, "csv")
+    (raw.toDF(*sightings.EXPORT_COLUMNS).repartition(3).write.option("header", True).option("escape", '"')
+     .option("nullValue", "\\N").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(src))
+    ckpt, out = os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "out")
+    streaming.stream_prepare_sightings(spark, src, zips, ckpt, out, max_files=1, null_value="\\N", once=False,
+                                       stop_after_batches=1)
+    streaming.stream_prepare_sightings(spark, src, zips, ckpt, out, max_files=1, null_value="\\N")
+    got = sorted(map(repr, spark.read.parquet(out).collect()))
+    assert got == sorted(map(repr, sightings.prepare_sightings(raw, zips).collect()))
