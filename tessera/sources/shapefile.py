@@ -28,6 +28,7 @@ pyarrow supports).
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import io
 import json
@@ -91,15 +92,18 @@ class _FileSet:
     def key(self) -> tuple:
         return (self.container, self.stem, self.zipped)
 
+    @contextlib.contextmanager
     def open(self, ext: str):
-        if self.zipped:
-            fs, p = _fs(self.container)
-            raw = fs.open_input_file(p)
-            zf = zipfile.ZipFile(raw)
-            names = {n.lower(): n for n in zf.namelist()}
-            return zf.open(names[(self.stem + ext).lower()])
+        """A member as a seekable binary file; the archive and file are closed on exit."""
         fs, p = _fs(self.container)
-        return fs.open_input_file(os.path.join(p, self.stem + ext))
+        if self.zipped:
+            with fs.open_input_file(p) as raw, zipfile.ZipFile(raw) as zf:
+                names = {n.lower(): n for n in zf.namelist()}
+                with zf.open(names[(self.stem + ext).lower()]) as member:
+                    yield member
+        else:
+            with fs.open_input_file(os.path.join(p, self.stem + ext)) as f:
+                yield f
 
 
 def _discover(path: str) -> list[_FileSet]:
@@ -126,8 +130,7 @@ def _discover(path: str) -> list[_FileSet]:
         low = f.lower()
         full = prefix + f if prefix and not f.startswith(prefix) else f
         if low.endswith(".zip"):
-            raw = fs.open_input_file(f)
-            with zipfile.ZipFile(raw) as zf:
+            with fs.open_input_file(f) as raw, zipfile.ZipFile(raw) as zf:
                 for n in sorted(zf.namelist()):
                     if n.lower().endswith(".shp"):
                         sets.append(_FileSet(full, n[:-4], True))
