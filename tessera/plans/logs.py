@@ -265,7 +265,7 @@ def approx_bytes_percentiles_by_code(lines: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def log_sessions(lines: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+def log_sessions(lines: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_seconds: int = 600) -> DataFrame:
     """Visits per host, split where a host is idle for more than ``gap`` seconds:
     ``host, start, end, requests, total_bytes``.
 

@@ -93,3 +93,19 @@ def test_rewritten_zone_files_are_not_served_from_cache(spark, tmp_dir):
     moved.write.mode("overwrite").parquet(path)
     second = sorted((r.id, r.zid) for r in spatial_join(pts, spark.read.parquet(path), x="lon", y="lat", cell_size=1.0).collect())
     assert [z for _, z in second] == [z + "x" for _, z in first]
+
+
+def test_shuffle_path_for_large_zone_side(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    geo = spark.read.parquet(os.path.join(d, "geo_posts.parquet")).select("id", "Longitude", "Latitude")
+    counties = spark.read.parquet(os.path.join(d, "counties.parquet")).select("GEOID", "geometry")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spatial_join(geo, counties, x="Longitude", y="Latitude", broadcast_limit_bytes=0)
+        plan = big._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.id, r.GEOID) for r in big.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    small = sorted((r.id, r.GEOID) for r in spatial_join(geo, counties, x="Longitude", y="Latitude").collect())
+    assert got == small
