@@ -87,11 +87,17 @@ def normalize_posts(raw: DataFrame) -> DataFrame:
     )
 
 
-def run_normalize_posts(spark: SparkSession, raw_json_path: str, json_out: str, parquet_out: str) -> None:
-    """Read raw JSON Lines with the declared schema, write JSON Lines and Parquet, replacing old output."""
+def run_normalize_posts(spark: SparkSession, raw_json_path: str, json_out: str, parquet_out: str,
+                        mode: str = "overwrite") -> None:
+    """Read raw JSON Lines with the declared schema, then write JSON Lines and Parquet.
+
+    By default a rerun replaces both outputs (Spark's ``overwrite`` save mode);
+    pass ``mode="errorifexists"`` to refuse existing output instead. The JSON
+    copy is written from the stored Parquet, so the raw input is parsed once.
+    """
     posts = normalize_posts(read_json(spark, raw_json_path, RAW_POST_SCHEMA))
-    write_parquet(posts, parquet_out, mode="overwrite")
-    write_json(spark.read.parquet(parquet_out), json_out, mode="overwrite")
+    write_parquet(posts, parquet_out, mode=mode)
+    write_json(spark.read.parquet(parquet_out), json_out, mode=mode)
 
 
 def load_posts(spark: SparkSession, path: str) -> DataFrame:

@@ -478,7 +478,7 @@ class ShapefileDataSource(DataSource):
         return FORMAT
 
     def schema(self):
-        path = self.options["path"]
+        path = self._path()
         sets = _discover(path)
         if not sets:
             raise FileNotFoundError(f"no Shapefile found at {path!r}")
@@ -489,14 +489,18 @@ class ShapefileDataSource(DataSource):
         _, _, _, fields = _parse_dbf_header(head)
         return StructType([StructField(fd.name, _field_type(fd)) for fd in fields] + [StructField(GEOMETRY, RINGS)])
 
+    def _path(self) -> str:
+        # Resolved here, on the driver: executors may run in other working folders.
+        path = self.options["path"]
+        return path if "://" in path else os.path.abspath(path)
+
     def reader(self, schema: StructType):
         per = int(self.options.get("recordsPerPartition", "20000"))
-        return _Reader(self.options["path"], schema, per, self.options.get("encoding", "utf-8"))
+        return _Reader(self._path(), schema, per, self.options.get("encoding", "utf-8"))
 
     def writer(self, schema: StructType, overwrite: bool):
         zipped = self.options.get("zip", "false").lower() == "true"
-        return _Writer(self.options["path"], schema, zipped, self.options.get("encoding", "utf-8"),
-                       uuid.uuid4().hex[:8])
+        return _Writer(self._path(), schema, zipped, self.options.get("encoding", "utf-8"), uuid.uuid4().hex[:8])
 
 
 def register(spark: SparkSession) -> None:
