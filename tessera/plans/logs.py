@@ -21,6 +21,7 @@ from tessera.functions.numeric import ratio
 from tessera.functions.text import field, to_int, to_long, trim_line, trim_ws
 from tessera.functions.time import epoch_day
 from tessera.operators.relational import avg_by, count_by, count_rows, top_k_per_group
+from tessera.operators.sessions import sessionize
 from tessera.session import fresh_path
 from tessera.sources.files import load_table, write_lines, write_parquet
 
@@ -269,28 +270,13 @@ def log_sessions(lines: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_second
     """Visits per host, split where a host is idle for more than ``gap`` seconds:
     ``host, start, end, requests, total_bytes``.
 
-    A busy host (a proxy may send a third of all requests) is not ordered in one
-    task. Records are first sessionized inside (host, time bucket) slices in
-    parallel; a bucket holds at most ``bucket_seconds / gap + 1`` pieces, so
-    the second step, which stitches the pieces of each host in time order,
-    handles a number of rows bounded by the time span, not by traffic.
+    A busy host (a proxy may send a third of all requests) is not ordered in
+    one task: ``sessionize`` cuts runs inside (host, ten-minute) slices first
+    and then stitches them per host.
     """
     rec = parse_log(lines).filter(F.col("time").isNotNull() & (F.col("host") != ""))
-    rec = rec.select("host", "time", "bytes", F.floor(F.col("time") / bucket_seconds).alias("_b"))
-    w = Window.partitionBy("host", "_b").orderBy("time")
-    starts = F.coalesce(F.col("time") - F.lag("time").over(w) > gap, F.lit(True))
-    rec = rec.withColumn("_piece", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = rec.groupBy("host", "_b", "_piece").agg(
-        F.min("time").alias("start"), F.max("time").alias("end"),
-        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"),
-    )
-    wh = Window.partitionBy("host").orderBy("start", "_b", "_piece")
-    new = F.coalesce(F.col("start") - F.lag("end").over(wh) > gap, F.lit(True))
-    pieces = pieces.withColumn("_sid", F.sum(new.cast("int")).over(wh.rowsBetween(Window.unboundedPreceding, 0)))
-    return pieces.groupBy("host", "_sid").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"),
-        F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"),
-    ).drop("_sid")
+    s = sessionize(rec, ["host"], "time", gap, bucket_seconds, {"total_bytes": F.col("bytes")})
+    return s.select("host", "start", "end", F.col("events").alias("requests"), "total_bytes")
 
 
 def log_daily_server_totals(lines: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from tessera.functions.numeric import ratio
 from tessera.functions.text import to_long, trim_ws
 from tessera.functions.time import epoch_ms_day, millis_to_timestamp
 from tessera.operators.relational import pearson, top_k, top_k_per_group
+from tessera.operators.sessions import sessionize
 from tessera.session import fresh_path
 from tessera.sources.files import load_table, read_by_extension, read_json, write_json, write_parquet
 
@@ -231,6 +232,22 @@ def hashtag_pairs(posts: DataFrame, k: int = 50) -> DataFrame:
     return agg.orderBy(F.desc("posts"), "tag_a", "tag_b").limit(k)
 
 
+def hashtag_bursts(posts: DataFrame, gap_seconds: int = 3600, bucket_seconds: int = 6 * 3600) -> DataFrame:
+    """Runs of use of each hashtag: ``hashtag, start, end, occurrences``.
+
+    A burst ends when the hashtag is unused for more than ``gap_seconds``
+    (a gap of exactly that length continues it). Times are whole epoch
+    seconds of the post time (UTC); ``start`` and ``end`` are timestamps.
+    Posts without a usable time are left out; repeats count each time.
+    """
+    ms = time_ms_of(posts)
+    occ = posts.select(F.floor(ms / 1000).alias("_s"), F.explode(hashtags_of(posts)).alias("hashtag"))
+    occ = occ.filter(F.col("_s").isNotNull() & F.col("hashtag").isNotNull())
+    s = sessionize(occ, ["hashtag"], "_s", gap_seconds, bucket_seconds)
+    return s.select("hashtag", F.timestamp_seconds("start").alias("start"), F.timestamp_seconds("end").alias("end"),
+                    F.col("events").alias("occurrences"))
+
+
 def unique_posts(raw: DataFrame) -> DataFrame:
     """One normalized row per post id; copies collapse map-side before the shuffle."""
     return normalize_posts(raw.dropDuplicates(["id"]))
@@ -380,6 +397,10 @@ def run_hashtag_pairs(spark, data_dir):
     return hashtag_pairs(_raw(spark, data_dir))
 
 
+def run_hashtag_bursts(spark, data_dir):
+    return hashtag_bursts(_raw(spark, data_dir))
+
+
 def run_unique_posts(spark, data_dir):
     return unique_posts(_raw(spark, data_dir))
 
@@ -543,3 +564,15 @@ COUNTRY_SHARE_OF_POSTS_SQL = """
 SELECT place.country_code AS country_code, count(*) AS posts, count(*) / (SELECT count(*) FROM raw_posts) AS share
 FROM raw_posts GROUP BY 1
 """
+
+HASHTAG_BURSTS_SQL = f"""
+WITH o AS (SELECT CAST(floor(({_MS_SQL}) / 1000) AS BIGINT) AS t, unnest({_TAGS_SQL}) AS hashtag FROM raw_posts),
+e AS (SELECT * FROM o WHERE t IS NOT NULL AND hashtag IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY hashtag ORDER BY t) IS NULL
+                       OR t - lag(t) OVER (PARTITION BY hashtag ORDER BY t) > 3600 THEN 1 ELSE 0 END AS new_s FROM e),
+s AS (SELECT *, sum(new_s) OVER (PARTITION BY hashtag ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM g)
+SELECT hashtag, make_timestamp(min(t) * 1000000) AS start, make_timestamp(max(t) * 1000000) AS "end",
+       count(*) AS occurrences
+FROM s GROUP BY hashtag, sid
+"""

@@ -238,3 +238,14 @@ def test_sql_form_binds_species(spark, species):
     a = sorted(map(tuple, sightings.species_ratio_by_zip(prep, zips, species).collect()))
     b = sorted(map(tuple, sightings.species_ratio_by_zip_sql(prep, zips, species).collect()))
     assert a == b
+
+
+def test_sessionize_splits_on_gaps_across_slices(spark):
+    from tessera.operators.sessions import sessionize
+
+    # Made-up events: key a has a gap of exactly 1800 (continues) and one of 1801 (splits), across slices.
+    ev = spark.createDataFrame([("a", 0, 1), ("a", 1800, 2), ("a", 3601, None), ("a", 3602, 4), ("b", 10, 5)],
+                               "k string, t long, v long")
+    for bucket in (7, 600, 100000):
+        got = sorted(tuple(r) for r in sessionize(ev, ["k"], "t", 1800, bucket, {"v": F.col("v")}).collect())
+        assert got == [("a", 0, 1800, 2, 3), ("a", 3601, 3602, 2, 4), ("b", 10, 10, 1, 5)]

@@ -15,6 +15,7 @@ CASES = [
     ("hashtag_daily_counts", posts.run_hashtag_daily_counts, posts.HASHTAG_DAILY_COUNTS_SQL),
     ("top_hashtags_per_country", posts.run_top_hashtags_per_country, posts.TOP_HASHTAGS_PER_COUNTRY_SQL),
     ("hashtag_pairs", posts.run_hashtag_pairs, posts.HASHTAG_PAIRS_SQL),
+    ("hashtag_bursts", posts.run_hashtag_bursts, posts.HASHTAG_BURSTS_SQL),
     ("unique_posts", posts.run_unique_posts, posts.UNIQUE_POSTS_SQL),
     ("user_latest_stats", posts.run_user_latest_stats, posts.USER_LATEST_STATS_SQL),
     ("top_users_by_posts", posts.run_top_users_by_posts, posts.TOP_USERS_BY_POSTS_SQL),
