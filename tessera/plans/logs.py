@@ -299,17 +299,25 @@ def log_repeated_lines(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFra
 
     Files are cut into line-number buckets so that one huge file is compared in
     many tasks; the first line of a bucket is compared with the last line of the
-    file's previous non-empty bucket, found from a table of one row per bucket.
+    file's previous non-empty bucket, taken from the same windowed rows (one
+    row per bucket), so the lines are read and shuffled once.
     """
     b = F.floor(F.col("line_no") / bucket_lines)
     x = lines.select("line_no", "file_name", "line", b.alias("_b"))
     w = Window.partitionBy("file_name", "_b").orderBy("line_no")
-    x = x.withColumn("_prev_no", F.lag("line_no").over(w)).withColumn("_prev_line", F.lag("line").over(w))
-    last = lines.select("file_name", b.alias("_b"), F.struct("line_no", "line").alias("_last")).groupBy(
-        "file_name", "_b").agg(F.max_by("_last", "_last.line_no").alias("_last"))
+    x = x.select(
+        "*",
+        F.lag("line_no").over(w).alias("_prev_no"),
+        F.lag("line").over(w).alias("_prev_line"),
+        F.lead("line_no").over(w).isNull().alias("_is_last"),
+    )
+    last = x.filter("_is_last").select("file_name", "_b", F.struct("line_no", "line").alias("_last"))
     wb = Window.partitionBy("file_name").orderBy("_b")
-    carry = last.select("file_name", "_b", F.lag("_last").over(wb).alias("_carry"))
-    x = x.join(carry, ["file_name", "_b"], "left")
+    carry = last.select(F.col("file_name").alias("_f"), F.col("_b").alias("_cb"), F.lag("_last").over(wb).alias("_carry"))
+    # A null-safe condition keeps Spark from adding a filter to one side only,
+    # so both sides share the windowed rows.
+    cond = x["file_name"].eqNullSafe(carry["_f"]) & x["_b"].eqNullSafe(carry["_cb"])
+    x = x.join(carry, cond, "left")
     prev_no = F.coalesce(F.col("_prev_no"), F.col("_carry.line_no"))
     prev_line = F.when(F.col("_prev_no").isNotNull(), F.col("_prev_line")).otherwise(F.col("_carry.line"))
     rep = x.filter(~is_header(F.col("line")) & prev_no.isNotNull() & (F.col("line") == prev_line))

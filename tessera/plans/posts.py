@@ -147,8 +147,12 @@ def _top_langs(posts: DataFrame, countries: int, langs: int) -> DataFrame:
     cl, top = _country_lang_counts(posts, countries)
     # ``top`` holds at most ``countries`` rows, so broadcasting it is bounded.
     t = F.broadcast(top.withColumnRenamed("country", "_c"))
-    j = cl.filter(F.col("lang").isNotNull()).join(t, cl["country"].eqNullSafe(t["_c"]), "inner").drop("_c")
-    ranked = top_k_per_group(j, "country", "lang", "n", langs)
+    j = cl.join(t, cl["country"].eqNullSafe(t["_c"]), "inner").drop("_c")
+    # The null language is ranked last and dropped after ranking. A filter
+    # before it would be pushed into one branch of the scan and make the
+    # country totals and the language counts read the posts twice.
+    j = j.withColumn("_score", F.when(F.col("lang").isNull(), F.lit(-1)).otherwise(F.col("n")))
+    ranked = top_k_per_group(j, "country", "lang", "_score", langs).filter(F.col("lang").isNotNull())
     return ranked.withColumn("lang_percent", ratio(F.col("n"), F.col("count")))
 
 

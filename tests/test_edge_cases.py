@@ -249,3 +249,20 @@ def test_sessionize_splits_on_gaps_across_slices(spark):
     for bucket in (7, 600, 100000):
         got = sorted(tuple(r) for r in sessionize(ev, ["k"], "t", 1800, bucket, {"v": F.col("v")}).collect())
         assert got == [("a", 0, 1800, 2, 3), ("a", 3601, 3602, 2, 4), ("b", 10, 10, 1, 5)]
+
+
+def test_repeated_lines_across_buckets(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "access_lines.parquet"))
+    want = sorted(map(tuple, logs.log_repeated_lines(lines).collect()))
+    assert want
+    for bucket in (1, 2, 7, 1000):
+        assert sorted(map(tuple, logs.log_repeated_lines(lines, bucket_lines=bucket).collect())) == want
+
+
+def test_repeated_lines_skip_gaps_and_headers(spark):
+    df = spark.createDataFrame(
+        [(1, "f", H), (2, "f", H), (5, "f", "x"), (9, "f", "x"), (10, "f", "x"), (3, "g", "x")],
+        "line_no long, file_name string, line string")
+    for bucket in (1, 4, 100):
+        got = sorted(map(tuple, logs.log_repeated_lines(df, bucket_lines=bucket).collect()))
+        assert got == [(9, "f", 5), (10, "f", 9)]
