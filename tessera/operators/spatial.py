@@ -261,12 +261,21 @@ def materialized_index(zones: DataFrame, geometry: str, cell_size: float, payloa
     return built
 
 
-def _estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a plan (file sizes for scans); None if unavailable."""
+def _input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files a DataFrame reads; None when it reads none or they cannot be listed."""
+    import pyarrow.fs as pafs
+
+    files = df.inputFiles()
+    if not files:
+        return None
+    total = 0
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        for f in files:
+            fs, path = pafs.FileSystem.from_uri(f) if "://" in f else (pafs.LocalFileSystem(), f)
+            total += fs.get_file_info(path).size or 0
     except Exception:
         return None
+    return total
 
 
 def _spread_small_input(points: DataFrame) -> DataFrame:
@@ -280,7 +289,7 @@ def _spread_small_input(points: DataFrame) -> DataFrame:
         return points
     spark = points.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = _estimated_bytes(points)
+    size = _input_bytes(points)
     per_split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b") or 134217728)
     if size is None or size >= per_split * cores or cores <= 1:
         return points
