@@ -101,3 +101,26 @@ def test_prepare_stream_matches_batch_after_restart(spark, data_root, tmp_dir):
     streaming.stream_prepare_sightings(spark, src, zips, ckpt, out, max_files=1, null_value="\\N")
     got = sorted(map(repr, spark.read.parquet(out).collect()))
     assert got == sorted(map(repr, sightings.prepare_sightings(raw, zips).collect()))
+
+
+def test_window_counts_with_watermark_in_time_order(spark, data_root, tmp_dir):
+    d = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(d, "raw_posts.parquet"))
+    src = os.path.join(tmp_dir, "posts")
+    # Files in time order; rows inside a file are at most a few days apart, within the watermark.
+    day = F.floor(posts.time_ms_of(raw) / 86_400_000 / 7)
+    (raw.withColumn("_w", F.coalesce(day, F.lit(0))).repartition(1, "_w").write.partitionBy("_w").parquet(src))
+    flat = os.path.join(tmp_dir, "flat")
+    os.makedirs(flat)
+    for i, part in enumerate(sorted(p for p in os.listdir(src) if p.startswith("_w="))):
+        folder = os.path.join(src, part)
+        for j, f in enumerate(sorted(x for x in os.listdir(folder) if x.endswith(".parquet"))):
+            os.link(os.path.join(folder, f), os.path.join(flat, f"{i:03d}-{j}.parquet"))
+    a_out, b_out = os.path.join(tmp_dir, "a"), os.path.join(tmp_dir, "b")
+    streaming.stream_hashtag_window_counts(spark, flat, os.path.join(tmp_dir, "ca"), a_out, max_files=1)
+    streaming.stream_hashtag_window_counts(spark, flat, os.path.join(tmp_dir, "cb"), b_out, max_files=1,
+                                           watermark="30 days")
+    keys = ["window_start", "hashtag"]
+    a = sorted(map(tuple, streaming.latest_state(spark, a_out, keys).collect()))
+    b = sorted(map(tuple, streaming.latest_state(spark, b_out, keys).collect()))
+    assert a == b and a
