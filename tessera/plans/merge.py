@@ -12,7 +12,8 @@ Layout under the table folder:
 * ``_manifests/<N>.json``             which version folder holds each bucket
 
 Identifiers are hashed into ``buckets``; a merge rewrites only the buckets its
-batch touches and then commits by writing the next manifest (written under a
+batch touches (choose enough buckets that one holds about a file's worth of
+rows, thousands for a large archive) and then commits by writing the next manifest (written under a
 temporary name and moved into place). A merge stopped before its manifest
 leaves only unreferenced folders, so rerunning it starts from the last
 committed state. The current records are kept even when their point lies in
