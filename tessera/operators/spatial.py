@@ -17,6 +17,9 @@ Plan, after partition-based spatial-merge join (Patel and DeWitt, SIGMOD 1996):
    is equi-joined on the cell to the zone side, meeting at most one row. No
    pairs need removing afterwards, and asking which points fall in no zone,
    or in several, needs no grouping.
+   A cell that no edge of a zone touches is marked wholly inside (one ray
+   test from its center at build time) or left out, so its points need no
+   edge tests at all.
 3. Refine with a bounding-box test, then an on-segment test and a crossing
    count over the cell's edges of each candidate zone.
 
@@ -162,17 +165,57 @@ def zone_index(zones: DataFrame, geometry: str, cell_size: float, payload: list[
         *payload, "_cj", "_bbox", "_row_edges",
         F.explode(F.sequence(_cell(F.col("_bbox.xmin"), cs), _cell(F.col("_bbox.xmax"), cs))).alias("_ci"),
     )
+    # A cell that no edge of the zone touches is wholly inside or wholly outside
+    # it: one ray test from its center decides, and its points need no edge
+    # tests. The cell is widened by a hair so that rounding of a point's cell
+    # can never move a boundary point into an untouched cell.
+    margin = cs * 1e-6
+    x0, x1 = F.col("_ci") * cs - margin, (F.col("_ci") + 1) * cs + margin
+    y0, y1 = F.col("_cj") * cs - margin, (F.col("_cj") + 1) * cs + margin
+    touched = F.exists("_row_edges", lambda e: _segment_meets_box(e, x0, x1, y0, y1))
     cells = cells.select(
-        *payload, "_ci", "_cj", "_bbox",
+        *payload, "_ci", "_cj", "_bbox", touched.alias("_touched"),
         F.transform(
             F.filter("_row_edges", lambda e: e["imax"] >= F.col("_ci")),
             lambda e: F.struct(e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"), e["y2"].alias("y2")),
         ).alias("_edges"),
-    ).filter(F.size("_edges") > 0)
-    entry = F.struct(*[F.col(c) for c in payload], F.col("_bbox"), F.col("_edges"))
+    )
+    center_inside = _contains(F.col("_edges"), (F.col("_ci") + 0.5) * cs, (F.col("_cj") + 0.5) * cs)
+    cells = cells.select(
+        *payload, "_ci", "_cj", "_bbox", "_touched",
+        F.when(F.col("_touched"), F.col("_edges")).otherwise(F.array().cast(_EDGES_TYPE)).alias("_edges"),
+        (~F.col("_touched") & center_inside).alias("_inside"),
+    ).filter(F.col("_inside") | (F.col("_touched") & (F.size("_edges") > 0)))
+    entry = F.struct(*[F.col(c) for c in payload], F.col("_bbox"), F.col("_edges"), F.col("_inside"))
     return cells.groupBy("_ci", "_cj").agg(F.collect_list(entry).alias("_zones"))
 
 
+_EDGES_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
+
+
+def _segment_meets_box(e, x0: Column, x1: Column, y0: Column, y1: Column) -> Column:
+    """True when segment ``e`` touches the closed box [x0, x1] x [y0, y1].
+
+    The boxes must overlap, and the segment's line must not leave all four
+    corners strictly on one side.
+    """
+    overlap = (
+        (F.greatest(e["x1"], e["x2"]) >= x0) & (F.least(e["x1"], e["x2"]) <= x1)
+        & (F.greatest(e["y1"], e["y2"]) >= y0) & (F.least(e["y1"], e["y2"]) <= y1)
+    )
+
+    def side(cx, cy):
+        return (e["x2"] - e["x1"]) * (cy - e["y1"]) - (e["y2"] - e["y1"]) * (cx - e["x1"])
+
+    corners = [side(x0, y0), side(x0, y1), side(x1, y0), side(x1, y1)]
+    all_pos = corners[0] > 0
+    all_neg = corners[0] < 0
+    for c in corners[1:]:
+        all_pos = all_pos & (c > 0)
+        all_neg = all_neg & (c < 0)
+    return overlap & ~all_pos & ~all_neg
+
+
 def _contains(edges: Column, px: Column, py: Column) -> Column:
     """Boundary-inclusive even-odd test of point (px, py) against an edge list."""
     def on_edge(e):
@@ -335,7 +378,7 @@ def zone_matches(
     def holds(zone):
         b = zone["_bbox"]
         in_box = (qx >= b["xmin"]) & (qx <= b["xmax"]) & (qy >= b["ymin"]) & (qy <= b["ymax"])
-        return in_box & _contains(zone["_edges"], qx, qy)
+        return in_box & (zone["_inside"] | _contains(zone["_edges"], qx, qy))
 
     usable = qx.isNotNull() & qy.isNotNull()
     found = F.transform(

@@ -1,6 +1,5 @@
 """Jobs that store Shapefiles return what they computed, exactly."""
 
-
 from tessera.plans import geoposts, sightings, zones
 
 

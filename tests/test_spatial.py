@@ -109,3 +109,15 @@ def test_shuffle_path_for_large_zone_side(spark, data_root):
     assert "BroadcastHashJoin" not in plan
     small = sorted((r.id, r.GEOID) for r in spatial_join(geo, counties, x="Longitude", y="Latitude").collect())
     assert got == small
+
+
+def test_fine_grid_with_interior_cells_matches_brute_force(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    geo = spark.read.parquet(os.path.join(d, "geo_posts.parquet"))
+    counties = spark.read.parquet(os.path.join(d, "counties.parquet"))
+    pts = [(r.id, r.Longitude, r.Latitude) for r in geo.collect()]
+    zones = [(r.GEOID, [[p.asDict() for p in ring] for ring in r.geometry]) for r in counties.collect()]
+    want = brute_join(pts, zones)
+    for cs in (0.03, 0.1, 0.7):
+        got = sorted((r.id, r.GEOID) for r in geoposts.posts_in_counties(geo, counties, cell_size=cs).collect())
+        assert got == want
