@@ -226,7 +226,12 @@ def top_hashtags_per_country(posts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def hashtag_pairs(posts: DataFrame, k: int = 50) -> DataFrame:
-    """``tag_a, tag_b, posts`` for the k pairs of distinct texts found together in most posts."""
+    """``tag_a, tag_b, posts`` for the k pairs of distinct texts found together in most posts.
+
+    Pairs are built inside each post from its own distinct tags, so their
+    number is bounded by one post's tags, never by a group of posts; the
+    counts are then one partial aggregate and a top-k.
+    """
     tags = F.array_distinct(F.filter(hashtags_of(posts), lambda t: t.isNotNull()))
     pairs = F.flatten(F.transform(
         tags, lambda a: F.transform(F.filter(tags, lambda b: b > a), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))
