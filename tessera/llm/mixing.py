@@ -9,10 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.text import word_count
 from tessera.session import shared_dir
 from tessera.sources.files import load_table
 
-WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_COPIES = 3
 GROUP_ROWS = 4096
@@ -118,7 +118,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
     rows are rounded one by one. Null is a source of its own. Other columns are
     ignored; an empty table gives no rows.
     """
-    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     shared_dir(docs.sparkSession)
     sizes = sizes.checkpoint()
     targets = source_targets(sizes, weights, max_copies)
