@@ -95,13 +95,14 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 
 def train_language_model(labelled: DataFrame, features: int = FEATURES, centroids: int = CENTROIDS,
                          sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on the rows of ``labelled`` (``text``, ``lang``) that have both.
+    """Fit a model on the rows of ``labelled`` (``doc_id``, ``text``, ``lang``) that have text and language.
 
     Document frequencies come from all rows. The centroids are clustered, in one
     task per language, on the ``sample`` texts of each language whose hashes are
-    smallest, a choice that stays the same in every run.
+    smallest, a choice that stays the same in every run. Only about twice as many
+    reach that task, however many there are.
     """
-    labelled = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
+    labelled = labelled.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, rows = np.zeros(features, np.int64), 0
@@ -123,13 +124,12 @@ def train_language_model(labelled: DataFrame, features: int = FEATURES, centroid
         found = _cluster(np.array([_unit(c, idf) for c in counted]), centroids) if counted else []
         return pd.DataFrame({"lang": key[0], "centroid": [c.tolist() for c in found]})
 
-    smallest = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    keys = labelled.select("lang", F.xxhash64("text").alias("key")).withColumn(
-        "n", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).filter(F.col("n") == sample)
-    limits = keys.select(F.col("lang").alias("of"), F.col("key").alias("limit"))
-    chosen = labelled.join(F.broadcast(limits), F.col("lang") == F.col("of"), "left").filter(
-        F.coalesce(F.xxhash64("text") <= F.col("limit"), F.lit(True)))
-    chosen = chosen.withColumn("n", F.row_number().over(smallest)).filter(F.col("n") <= sample).select("text", "lang")
+    key = F.xxhash64("doc_id", "text")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).select(F.col("lang").alias("of"), F.lit(2.0 * sample) / F.col("n"))
+    likely = labelled.join(sizes.toDF("of", "share"), F.col("lang") == F.col("of")).filter(
+        F.pmod(key, F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod(key, F.lit(1 << 30)), key))
+    chosen = likely.withColumn("rank", rank).filter(F.col("rank") <= sample).select("text", "lang")
     fitted = chosen.groupBy("lang").applyInPandas(fit, "lang string, centroid array<float>").orderBy("lang").collect()
     return LanguageModel(np.array([r.lang for r in fitted]), idf.astype(np.float32),
                          np.array([r.centroid for r in fitted], np.float32).reshape(-1, features))
