@@ -59,40 +59,51 @@ class Lexicon:
             kind[node] = weight
             if kind is self.word and len(term) >= FUZZY_LETTERS:
                 self.fuzzy[node] = weight
-        self.steps: dict[tuple[frozenset, str], frozenset] = {}
+        self.numbers: dict[frozenset, int] = {}
+        self.states: list[frozenset] = []
+        self.moves: list[dict[str, int]] = []
+        self.stem_weights: list[float] = []
+        self.start = self._number({(0, 0)})
         self.known: dict[str, float] = {}
 
-    def _closed(self, states: set[tuple[int, int]]) -> frozenset:
-        """``states`` (node, edits) with those reached by leaving a letter out."""
-        return frozenset(states | {(child, 1) for node, edits in states if not edits for child in self.children[node].values()})
-
-    def _step(self, states: frozenset, letter: str) -> frozenset:
-        key = (states, letter)
-        if key not in self.steps:
-            after = set()
-            for node, edits in states:
-                if letter in self.children[node]:
-                    after.add((self.children[node][letter], edits))
-                if not edits:
-                    after.add((node, 1))
-                    after.update((child, 1) for child in self.children[node].values())
-            self.steps[key] = self._closed(after)
-        return self.steps[key]
+    def _number(self, places: set[tuple[int, int]]) -> int:
+        """The number of the automaton's state at ``places`` (node, edits), with those reached by leaving a letter out."""
+        state = frozenset(places | {(child, 1) for node, edits in places if not edits for child in self.children[node].values()})
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+            self.moves.append({})
+            self.stem_weights.append(max([0.0, *(self.stem[node] for node, edits in state if not edits)]))
+        return self.numbers[state]
+
+    def _move(self, state: int, letter: str) -> int:
+        after = set()
+        for node, edits in self.states[state]:
+            if letter in self.children[node]:
+                after.add((self.children[node][letter], edits))
+            if not edits:
+                after.add((node, 1))
+                after.update((child, 1) for child in self.children[node].values())
+        self.moves[state][letter] = found = self._number(after)
+        return found
 
     def weight(self, word: str) -> float:
         """The largest weight of a term that ``word`` matches; 0 if there is none."""
-        if word in self.known:
-            return self.known[word]
-        states, found = self._closed({(0, 0)}), 0.0
+        found = self.known.get(word)
+        if found is not None:
+            return found
+        state, found = self.start, 0.0
         for letter in word:
-            states = self._step(states, letter)
-            if not states:
+            after = self.moves[state].get(letter)
+            state = self._move(state, letter) if after is None else after
+            if not self.states[state]:
                 break
-            found = max([found, *(self.stem[node] for node, edits in states if not edits)])
-        ends = (self.fuzzy[node] if edits else self.word[node] for node, edits in states)
+            if self.stem_weights[state] > found:
+                found = self.stem_weights[state]
+        ends = (self.fuzzy[node] if edits else self.word[node] for node, edits in self.states[state])
         if len(self.known) >= _CACHED_WORDS:
             self.known.clear()
-        self.known[word] = found = max([found, *ends])
+        self.known[word] = found = max(found, max(ends, default=0.0))
         return found
 
 
