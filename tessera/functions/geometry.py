@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from tessera.functions._util import as_col
 
 POINT_TYPE = "struct<x:double,y:double>"
+NUMBER = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)$"
 RINGS_TYPE = "array<array<struct<x:double,y:double>>>"
 
 
 def coordinate(c, numeric: bool = False) -> Column:
-    """Number or text to a finite double; null, empty, non-numeric, NaN and infinities give null.
+    """Number or text to a double; null, empty, non-numeric and NaN give null.
+
+    Only decimal notation counts as a number, and ``Infinity`` with a sign or none.
 
     Pass ``numeric=True`` for a numeric column, which then skips the text parse.
     """
     col = as_col(c)
-    value = col.cast("double") if numeric else F.trim(col.cast("string")).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    if numeric:
+        value = col.cast("double")
+    else:
+        text = F.trim(col.cast("string"))
+        value = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(~F.isnan(value), value)
 
 
 def make_point(x, y, numeric: bool = False) -> Column:

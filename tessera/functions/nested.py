@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from tessera.functions._util import as_col
 
 
-def nested_field(path: str) -> Column:
-    """A struct field by dotted path, e.g. ``place.country_code``."""
-    return F.col(path)
-
-
 def prune_struct(c, fields: list[str]) -> Column:
     """A struct of the given fields only. A null struct gives a struct of nulls."""
     col = as_col(c)

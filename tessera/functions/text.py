@@ -30,16 +30,6 @@ def trim_line(c) -> Column:
     return F.regexp_replace(as_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
 
 
-def split_field(c, sep: str, i: int) -> Column:
-    """The i-th (0-based) field of a delimited string, null when missing.
-
-    ``sep`` is a literal separator, not a pattern.
-    """
-    import re
-
-    return F.get(F.split(as_col(c), re.escape(sep), -1), i)
-
-
 def field(parts, i: int) -> Column:
     """The i-th element of an already split array, trimmed; null when missing."""
     return trim_ws(F.get(as_col(parts), i))

@@ -14,14 +14,29 @@ from tessera.functions.text import to_long, trim_ws
 SECONDS_PER_DAY = 86400
 MILLIS_PER_DAY = 86_400_000
 
+#: Epoch seconds of the first and last second of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def in_calendar(seconds) -> Column:
+    """Epoch seconds within the years 1 to 9999, which dates and timestamps can hold; null for any others."""
+    col = as_col(seconds)
+    return F.when(col.between(FIRST_SECOND, LAST_SECOND), col)
+
+
+def millis_in_calendar(millis) -> Column:
+    """Epoch milliseconds within the years 1 to 9999; null for any others."""
+    col = as_col(millis)
+    return F.when(col.between(FIRST_SECOND * 1000, LAST_SECOND * 1000 + 999), col)
+
 
 def millis_to_timestamp(c) -> Column:
     """Epoch-millisecond text (or number) to a timestamp, keeping the fraction.
 
-    Null, empty and non-numeric values give null.
+    Null, empty and non-numeric values and years beyond 9999 give null.
     """
     col = as_col(c)
-    return F.timestamp_millis(to_long(trim_ws(col.cast("string"))))
+    return F.timestamp_millis(millis_in_calendar(to_long(trim_ws(col.cast("string")))))
 
 
 def epoch_day(seconds) -> Column:

@@ -5,21 +5,18 @@ from tessera.operators.relational import (
     collect_by,
     count_by,
     count_rows,
-    distinct_values,
     join_totals_inner,
     join_totals_left,
     pearson,
     share_by,
-    sort_by,
     sql_over_views,
-    sum_by,
     top_k,
     top_k_per_group,
 )
-from tessera.operators.spatial import attach_zone, points_without_zone, spatial_join, zone_index, zone_matches
+from tessera.operators.spatial import points_without_zone, spatial_join, zone_index, zone_matches
 
 __all__ = [
-    "attach_zone", "avg_by", "collect_by", "count_by", "count_rows", "distinct_values", "join_totals_inner",
-    "join_totals_left", "pearson", "points_without_zone", "share_by", "sort_by", "spatial_join", "sql_over_views",
-    "sum_by", "top_k", "top_k_per_group", "zone_index", "zone_matches",
+    "avg_by", "collect_by", "count_by", "count_rows", "join_totals_inner",
+    "join_totals_left", "pearson", "points_without_zone", "share_by", "spatial_join", "sql_over_views",
+    "top_k", "top_k_per_group", "zone_index", "zone_matches",
 ]

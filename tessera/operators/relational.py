@@ -30,11 +30,6 @@ def count_by(df: DataFrame, key, name: str = "count") -> DataFrame:
     return df.groupBy(*_cols(key)).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by(df: DataFrame, key, value, name: str = "total") -> DataFrame:
-    """Sum per key as bigint (no 32-bit wrap-around); null when a group has no values."""
-    return df.groupBy(*_cols(key)).agg(F.sum(as_col(value).cast("bigint")).alias(name))
-
-
 def avg_by(df: DataFrame, key, value, invalid: str = "skip", name: str = "avg") -> DataFrame:
     """Mean per key.
 
@@ -61,14 +56,6 @@ def collect_by(df: DataFrame, key, value, name: str = "values") -> DataFrame:
     return df.groupBy(*_cols(key)).agg(F.sort_array(F.collect_list(as_col(value))).alias(name))
 
 
-def distinct_values(df: DataFrame, c) -> DataFrame:
-    return df.select(as_col(c)).distinct()
-
-
-def sort_by(df: DataFrame, *keys: Column) -> DataFrame:
-    return df.orderBy(*keys)
-
-
 def top_k(df: DataFrame, key, k: int, name: str = "count", nulls_last: bool = True) -> DataFrame:
     """The k most frequent values of ``key``; ties by key ascending, null last.
 

@@ -1,10 +1,9 @@
 """Sessionization: split each key's events into runs separated by more than ``gap`` of silence.
 
-A plain window over each key would order all events of a busy key in one task.
-Here events are first cut into runs inside (key, time slice) groups in
-parallel; a slice of ``bucket`` time units holds at most ``bucket / gap + 1``
-runs, so the second step, which stitches the runs of each key in time order,
-handles a number of rows bounded by the key's time span, not by its volume.
+Events are first grouped by key and time slice. A slice is as long as ``gap``,
+so it never holds a break, and plain aggregates with a partial step before the
+shuffle are enough. The second step stitches the slices of each key in time
+order; their number is bounded by the key's time span, not by its volume.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ def sessionize(
     keys: list[str],
     time: str,
     gap: int,
-    bucket: int,
     sums: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per session: the keys, ``start``, ``end``, ``events`` and one column per entry of ``sums``.
@@ -30,16 +28,11 @@ def sessionize(
     null).
     """
     sums = sums or {}
-    e = events.select(*keys, F.col(time).alias("_t"), *[c.alias(n) for n, c in sums.items()],
-                      F.floor(F.col(time) / bucket).alias("_b"))
-    w = Window.partitionBy(*keys, "_b").orderBy("_t")
-    starts = F.coalesce(F.col("_t") - F.lag("_t").over(w) > gap, F.lit(True))
-    e = e.withColumn("_piece", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = e.groupBy(*keys, "_b", "_piece").agg(
-        F.min("_t").alias("start"), F.max("_t").alias("end"), F.count(F.lit(1)).alias("events"),
-        *[F.sum(n).alias(n) for n in sums],
+    pieces = events.groupBy(*keys, F.floor(F.col(time) / gap).alias("_slice")).agg(
+        F.min(time).alias("start"), F.max(time).alias("end"), F.count(F.lit(1)).alias("events"),
+        *[F.sum(c).alias(n) for n, c in sums.items()],
     )
-    wk = Window.partitionBy(*keys).orderBy("start", "_b", "_piece")
+    wk = Window.partitionBy(*keys).orderBy("start")
     new = F.coalesce(F.col("start") - F.lag("end").over(wk) > gap, F.lit(True))
     pieces = pieces.withColumn("_sid", F.sum(new.cast("int")).over(wk.rowsBetween(Window.unboundedPreceding, 0)))
     return pieces.groupBy(*keys, "_sid").agg(

@@ -76,42 +76,47 @@ def _cell(v: Column, cell_size: float) -> Column:
     return F.floor(v / F.lit(cell_size)).cast("bigint")
 
 
-_CELL_SIZES: dict[tuple, float] = {}
+#: A zone that would span more cells than this gets coarser ones, in an index of its own.
+MAX_CELLS_ACROSS = 64
 
+_CELL_SIZES: dict[tuple, list[float]] = {}
 
-MAX_CELLS_ACROSS = 64
 
+def _extent(geometry: str) -> Column:
+    """The larger side of a zone's bounding box."""
+    points = F.flatten(F.col(geometry))
+    xs, ys = F.transform(points, lambda p: p["x"]), F.transform(points, lambda p: p["y"])
+    return F.coalesce(F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys)), F.lit(0.0))
 
-def default_cell_size(zones: DataFrame, geometry: str = "geometry") -> float:
-    """A quarter of the median zone extent (larger side of its bounding box), as a power of two.
 
-    A typical zone then spans a few cells across: each point meets few
-    candidate zones, most cells of a zone are wholly inside it (no edge tests),
-    and the zone side stays a small multiple of the zone table. At 20 times
-    the sf0.1 sightings this grid joined 18 % faster than one twice as coarse. The cell is never smaller than the largest extent divided by
-    ``MAX_CELLS_ACROSS``, which caps the cells of any one zone. One small
-    aggregate over the zones, never over the points. The value only tunes
-    speed (results do not depend on it), so it is remembered per zone plan for
-    the life of the process.
+def default_cell_sizes(zones: DataFrame, geometry: str = "geometry") -> list[float]:
+    """Cell sizes for the zones, smallest first: mostly one, and more if some zones are far wider than others.
+
+    A size is a quarter of the median extent, as a power of two, so a typical
+    zone spans a few cells: each point meets few candidates, and most cells of a
+    zone are wholly inside it. Zones over ``MAX_CELLS_ACROSS`` cells wide are
+    left to the next size, taken from their own median; at least half of the
+    zones find their size each time. Results do not depend on the sizes, so they
+    are remembered per zone plan for the life of the process.
     """
     key = (zones.semanticHash(), geometry)
     if key not in _CELL_SIZES:
-        _CELL_SIZES[key] = _median_cell_size(zones, geometry)
+        sizes, extents, least = [], zones.select(_extent(geometry).alias("e")), 0.0
+        while median := extents.filter(F.col("e") > least).agg(F.percentile_approx("e", 0.5)).first()[0]:
+            sizes.append(2.0 ** round(math.log2(median / 4)))
+            least = sizes[-1] * MAX_CELLS_ACROSS
+        _CELL_SIZES[key] = sizes or [1.0]
     return _CELL_SIZES[key]
 
 
-def _median_cell_size(zones: DataFrame, geometry: str) -> float:
-    pts = F.flatten(F.col(geometry))
-    xs, ys = F.transform(pts, lambda p: p["x"]), F.transform(pts, lambda p: p["y"])
-    ext = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
-    row = zones.select(ext.alias("e")).filter(F.col("e") > 0).agg(
-        F.percentile_approx("e", 0.5).alias("median"), F.max("e").alias("largest")
-    ).first()
-    median = row["median"] if row and row["median"] else 1.0
-    largest = row["largest"] if row and row["largest"] else median
-    typical = 2.0 ** round(math.log2(median / 4))
-    floor = 2.0 ** math.ceil(math.log2(largest / MAX_CELLS_ACROSS))
-    return float(max(typical, floor))
+def _levels(zones: DataFrame, geometry: str) -> list[tuple[DataFrame, float]]:
+    """The zones by cell size."""
+    sizes = default_cell_sizes(zones, geometry)
+    if len(sizes) == 1:
+        return [(zones, sizes[0])]
+    limits = [-1.0, *(s * MAX_CELLS_ACROSS for s in sizes[:-1]), float("inf")]
+    extent = _extent(geometry)
+    return [(zones.filter((extent > low) & (extent <= high)), size) for low, high, size in zip(limits, limits[1:], sizes)]
 
 
 def zone_index(zones: DataFrame, geometry: str, cell_size: float, payload: list[str]) -> DataFrame:
@@ -254,12 +259,6 @@ def _bytes(n, e) -> int:
     return int((n or 0) * _ROW_BYTES + (e or 0) * _EDGE_BYTES)
 
 
-def index_bytes(index: DataFrame) -> int:
-    """Measured size estimate of a zone index (one small aggregate over the zone side)."""
-    row = index.agg(*_index_size_metrics()).first()
-    return _bytes(row["n"], row["e"])
-
-
 _INDEXES: dict[tuple, tuple[DataFrame, int]] = {}
 
 
@@ -305,41 +304,6 @@ def materialized_index(zones: DataFrame, geometry: str, cell_size: float, payloa
     return built
 
 
-def _input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files a DataFrame reads; None when it reads none or they cannot be listed."""
-    import pyarrow.fs as pafs
-
-    files = df.inputFiles()
-    if not files:
-        return None
-    total = 0
-    try:
-        for f in files:
-            fs, path = pafs.FileSystem.from_uri(f) if "://" in f else (pafs.LocalFileSystem(), f)
-            total += fs.get_file_info(path).size or 0
-    except Exception:
-        return None
-    return total
-
-
-def _spread_small_input(points: DataFrame) -> DataFrame:
-    """Round-robin a point side too small to fill the cores before the CPU-heavy refine.
-
-    A few small files give a few scan tasks; below ``maxPartitionBytes`` per
-    core the input is spread over all cores (a shuffle of little data). Larger
-    inputs are already split by the scan and are never repartitioned.
-    """
-    if points.isStreaming:
-        return points
-    spark = points.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = _input_bytes(points)
-    per_split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b") or 134217728)
-    if size is None or size >= per_split * cores or cores <= 1:
-        return points
-    return points.repartition(cores)
-
-
 def zone_matches(
     points: DataFrame,
     zones: DataFrame,
@@ -355,25 +319,28 @@ def zone_matches(
 
     Each element is a struct of ``zone_columns``; the array is empty when no
     zone contains the point and null when its coordinates are unusable. A point
-    meets at most one index row (its cell), so with a broadcast index no row of
+    meets at most one row of each index (its cell), so with a broadcast index no row of
     the point side is shuffled.
     """
     payload = zone_columns if zone_columns is not None else [c for c in zones.columns if c != geometry]
     clash = set(payload) & set(points.columns)
     if clash:
         raise ValueError(f"zone columns clash with point columns: {sorted(clash)}")
-    cs = cell_size or default_cell_size(zones, geometry)
-    # Built once and checkpointed to the shared folder: the size check and the
-    # join read the same rows, and a streaming query over the points sees a
-    # plain table on its static side.
-    index, size = materialized_index(zones, geometry, cs, payload)
-    if size <= broadcast_limit_bytes:
-        index = F.broadcast(index)
-
     px, py = _coordinate_of(points, x), _coordinate_of(points, y)
-    p = _spread_small_input(points).select("*", px.alias("_px"), py.alias("_py"))
-    p = p.withColumn("_ci", _cell(F.col("_px"), cs)).withColumn("_cj", _cell(F.col("_py"), cs))
-    joined = p.join(index, ["_ci", "_cj"], "left")
+    joined = points.select("*", px.alias("_px"), py.alias("_py"))
+    levels = [(zones, cell_size)] if cell_size else _levels(zones, geometry)
+    for n, (part, size) in enumerate(levels):
+        # Built once and checkpointed to the shared folder: the size check and the
+        # join read the same rows, and a streaming query over the points sees a
+        # plain table on its static side.
+        index, size_bytes = materialized_index(part, geometry, size, payload)
+        index = index.select(F.col("_ci").alias(f"_ci{n}"), F.col("_cj").alias(f"_cj{n}"), F.col("_zones").alias(f"_zones{n}"))
+        if size_bytes <= broadcast_limit_bytes:
+            index = F.broadcast(index)
+        joined = joined.withColumns({f"_ci{n}": _cell(F.col("_px"), size), f"_cj{n}": _cell(F.col("_py"), size)})
+        joined = joined.join(index, [f"_ci{n}", f"_cj{n}"], "left")
+    near = [F.coalesce(F.col(f"_zones{n}"), F.array()) for n in range(len(levels))]
+    candidates = F.concat(*near) if len(near) > 1 else near[0]
     qx, qy = F.col("_px"), F.col("_py")
 
     def holds(zone):
@@ -383,7 +350,7 @@ def zone_matches(
 
     usable = qx.isNotNull() & qy.isNotNull()
     found = F.transform(
-        F.filter(F.coalesce(F.col("_zones"), F.array()), holds),
+        F.filter(candidates, holds),
         lambda zone: F.struct(*[zone[c].alias(c) for c in payload]) if payload else F.struct(F.lit(True).alias("_in")),
     )
     # Emitted through a generator so the array is an attribute of its own: later
@@ -416,21 +383,6 @@ def spatial_join(
     )
 
 
-def attach_zone(
-    points: DataFrame,
-    zones: DataFrame,
-    attr: str,
-    name: str,
-    x: str | Column = "x",
-    y: str | Column = "y",
-    geometry: str = "geometry",
-    cell_size: float | None = None,
-) -> DataFrame:
-    """Spatial join that appends one zone attribute, renamed to ``name``, to each point."""
-    z = zones.select(F.col(attr).alias(name), F.col(geometry))
-    return spatial_join(points, z, x=x, y=y, geometry=geometry, zone_columns=[name], cell_size=cell_size)
-
-
 def points_without_zone(
     points: DataFrame,
     zones: DataFrame,

@@ -8,7 +8,7 @@ shared by two counties belongs to both and a post in none is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import RINGS_TYPE
@@ -278,3 +278,26 @@ SELECT CountyID, CAST(TRY_STRPTIME(Timestamp, '%Y-%m-%d %H:%M:%S') AS DATE) AS d
        (count(*) FILTER (WHERE list_contains(keywords, 'concert'))) / count(*) AS keyword_ratio
 FROM conv WHERE TRY_STRPTIME(Timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY 1, 2
 """
+
+
+def county_signature_keywords(converted: DataFrame, k: int = 5, min_posts: int = 5) -> DataFrame:
+    """Keywords used far more in a county than elsewhere: ``CountyID, rank, keyword, posts, concentration, lift``.
+
+    ``converted`` are rows of :func:`geotag_posts`. ``concentration`` is the
+    county's part of all rows with the keyword; ``lift`` divides it by the
+    county's part of all rows.
+    """
+    counties = converted.groupBy("CountyID").agg(F.count(F.lit(1)).alias("rows"))
+    counties = counties.withColumn("part", F.col("rows") / F.sum("rows").over(Window.partitionBy())).drop("rows")
+    used = converted.select("CountyID", F.explode(F.array_distinct("keywords")).alias("keyword")).filter("keyword != ''")
+    used = used.groupBy("CountyID", "keyword").agg(F.count(F.lit(1)).alias("posts"))
+    everywhere = used.groupBy("keyword").agg(F.sum("posts").alias("total"))
+    found = used.filter(F.col("posts") >= min_posts).join(everywhere, "keyword").withColumn("concentration", F.col("posts") / F.col("total"))
+    rank = F.row_number().over(Window.partitionBy("CountyID").orderBy(F.desc("concentration"), F.desc("posts"), "keyword"))
+    return found.withColumn("rank", rank).filter(F.col("rank") <= k).join(counties, "CountyID").select(
+        "CountyID", "rank", "keyword", "posts", "concentration", (F.col("concentration") / F.col("part")).alias("lift"))
+
+
+def run_county_signature_keywords(spark, data_dir):
+    posts, counties = load_table(spark, data_dir, "geo_posts"), load_table(spark, data_dir, "counties")
+    return county_signature_keywords(geotag_posts(posts, counties))

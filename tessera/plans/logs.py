@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
-from tessera.functions.numeric import ratio
+from tessera.functions.numeric import all_of, divisible_by, ratio
 from tessera.functions.text import field, to_int, to_long, trim_line, trim_ws
-from tessera.functions.time import epoch_day
+from tessera.functions.time import epoch_day, in_calendar
 from tessera.operators.relational import avg_by, count_by, count_rows, top_k_per_group
+from tessera.plans.numbers import filter_multiples
 from tessera.operators.sessions import sessionize
 from tessera.session import fresh_path
 from tessera.sources.files import load_table, write_lines, write_parquet
@@ -123,6 +124,22 @@ def log_avg_bytes_by_code(lines: DataFrame, invalid: str = "skip") -> DataFrame:
     return out.orderBy(F.col("response").asc_nulls_last())
 
 
+def log_mean_bytes_bad_as_zero(lines: DataFrame) -> DataFrame:
+    """Per response code, the mean size with unusable sizes as 0 beside the mean without them:
+    ``response, requests, bad_sizes, avg_zero, avg_valid``."""
+    size = F.col("bytes")
+    return parse_log(lines).groupBy("response").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(size.isNull()).alias("bad_sizes"),
+        F.avg(F.coalesce(size, F.lit(0))).alias("avg_zero"), F.avg(size).alias("avg_valid"))
+
+
+def log_filter_multiples(lines: DataFrame, bases: tuple[int, ...] = (3, 5), match: str = "any") -> DataFrame:
+    """Records whose size is a multiple of any, or of all, of ``bases``: ``line_no, response, bytes, all_bases``."""
+    records = parse_log(lines).filter(F.col("bytes").isNotNull())
+    every = all_of(*(divisible_by("bytes", b) for b in bases))
+    return filter_multiples(records, "bytes", list(bases), match).select("line_no", "response", "bytes", every.alias("all_bases"))
+
+
 def count_matching_lines(lines: DataFrame, needle: str) -> DataFrame:
     """All lines and those containing ``needle`` anywhere after trimming: ``lines, matches``."""
     hit = trim_line(F.col("line")).contains(F.lit(needle))
@@ -180,7 +197,7 @@ def run_parse_access_log(lines: DataFrame, out: str, mode: str = "errorifexists"
 
 def log_hourly_traffic(lines: DataFrame) -> DataFrame:
     """Requests and bytes per UTC hour and response: ``hour, response, requests, total_bytes``."""
-    rec = parse_log(lines).filter(F.col("time").isNotNull())
+    rec = parse_log(lines).filter(in_calendar("time").isNotNull())
     hour = F.timestamp_seconds(F.col("time") - F.pmod(F.col("time"), F.lit(3600)))
     return rec.groupBy(hour.alias("hour"), "response").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes")
@@ -203,7 +220,7 @@ def log_top_missing_urls(lines: DataFrame, k: int = 20, code: int = 404) -> Data
 
 def log_error_rate_by_day(lines: DataFrame) -> DataFrame:
     """Share of 4xx and 5xx records per UTC day: ``day, requests, errors, error_rate``."""
-    rec = parse_log(lines).filter(F.col("time").isNotNull())
+    rec = parse_log(lines).filter(in_calendar("time").isNotNull())
     is_err = F.col("response").between(400, 599)
     out = rec.groupBy(epoch_day(F.col("time")).alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(is_err).alias("errors")
@@ -232,7 +249,7 @@ def log_status_class_summary(lines: DataFrame) -> DataFrame:
 
 
 def _day_host_records(lines: DataFrame) -> DataFrame:
-    rec = parse_log(lines).filter(F.col("time").isNotNull() & (F.col("host") != ""))
+    rec = parse_log(lines).filter(in_calendar("time").isNotNull() & (F.col("host") != ""))
     return rec.select(epoch_day(F.col("time")).alias("day"), "host")
 
 
@@ -266,16 +283,16 @@ def approx_bytes_percentiles_by_code(lines: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def log_sessions(lines: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_seconds: int = 600) -> DataFrame:
+def log_sessions(lines: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Visits per host, split where a host is idle for more than ``gap`` seconds:
     ``host, start, end, requests, total_bytes``.
 
-    A busy host (a proxy may send a third of all requests) is not ordered in
-    one task: ``sessionize`` cuts runs inside (host, ten-minute) slices first
-    and then stitches them per host.
+    A busy host (a proxy may send a third of all requests) is never gathered in
+    one task: ``sessionize`` sums up slices of time before the shuffle and then
+    stitches them per host.
     """
     rec = parse_log(lines).filter(F.col("time").isNotNull() & (F.col("host") != ""))
-    s = sessionize(rec, ["host"], "time", gap, bucket_seconds, {"total_bytes": F.col("bytes")})
+    s = sessionize(rec, ["host"], "time", gap, {"total_bytes": F.col("bytes")})
     return s.select("host", "start", "end", F.col("events").alias("requests"), "total_bytes")
 
 
@@ -343,7 +360,7 @@ def log_top_hosts_by_day(lines: DataFrame, k: int = 5) -> DataFrame:
 
 def log_bytes_by_code_day(lines: DataFrame) -> DataFrame:
     """Per UTC day and response: ``day, response, requests, total_bytes, avg_bytes``."""
-    rec = parse_log(lines).filter(F.col("time").isNotNull())
+    rec = parse_log(lines).filter(in_calendar("time").isNotNull())
     return rec.groupBy(epoch_day(F.col("time")).alias("day"), "response").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"), F.avg("bytes").alias("avg_bytes")
     )
@@ -463,11 +480,19 @@ def run_repeated_lines(spark, data_dir):
 def run_bytes_by_code_day(spark, data_dir, out: str | None = None):
     """Store the per-day table partitioned by day and read it back."""
     out = out or fresh_path(spark, "log-bytes-day")
-    write_parquet(log_bytes_by_code_day(_lines(spark, data_dir)), out, partition_by=["day"])
+    write_parquet(log_bytes_by_code_day(_lines(spark, data_dir)).repartition("day"), out, partition_by=["day"])
     stored = spark.read.parquet(out)
     return stored.select(F.col("day").cast("date").alias("day"), "response", "requests", "total_bytes", "avg_bytes")
 
 
+def run_mean_bytes_bad_as_zero(spark, data_dir):
+    return log_mean_bytes_bad_as_zero(_lines(spark, data_dir))
+
+
+def run_filter_multiples(spark, data_dir):
+    return log_filter_multiples(_lines(spark, data_dir))
+
+
 def run_count_all_from_files(spark: SparkSession, log_dir: str) -> DataFrame:
     """``log_count_all`` over log files read as lines."""
     from tessera.sources.files import read_lines

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.sightings import current_records, prepare_sightings
+from tessera.sources.files import filesystem
 
 MERGED_COLUMNS = [
     "GLOBAL_UNIQUE_IDENTIFIER", "LAST_EDITED_DATE", "x", "y", "CATEGORY", "COMMON_NAME", "SCIENTIFIC_NAME",
@@ -41,14 +42,6 @@ MERGED_SCHEMA = (
 )
 
 
-def _fs(path: str):
-    import pyarrow.fs as pafs
-
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), os.path.abspath(path)
-
-
 def _bucket(buckets: int):
     # Column names resolve case-insensitively, so this serves raw and prepared rows.
     return F.pmod(F.xxhash64(F.col("global_unique_identifier")), F.lit(buckets)).cast("int")
@@ -59,7 +52,7 @@ class SightingsTable:
 
     def __init__(self, spark: SparkSession, path: str, zips: DataFrame, buckets: int = 64):
         self.spark, self.path, self.zips, self.buckets = spark, path, zips, buckets
-        self.fs, self.base = _fs(path)
+        self.fs, self.base = filesystem(path)
 
     # -- manifests
     def _manifest_dir(self) -> str:
@@ -81,10 +74,15 @@ class SightingsTable:
     def _commit(self, version: int, manifest: dict) -> None:
         d = self._manifest_dir()
         self.fs.create_dir(d, recursive=True)
+        import pyarrow.fs as pafs
+
+        target = os.path.join(d, f"{version:010d}.json")
+        if self.fs.get_file_info(target).type != pafs.FileType.NotFound:
+            raise RuntimeError(f"another merge has committed version {version}; merge the batch again")
         tmp = os.path.join(d, f".{version:010d}-{uuid.uuid4().hex}.tmp")
         with self.fs.open_output_stream(tmp) as out:
             out.write(json.dumps(manifest, sort_keys=True).encode("utf-8"))
-        self.fs.move(tmp, os.path.join(d, f"{version:010d}.json"))
+        self.fs.move(tmp, target)
 
     def _paths(self, manifest: dict, kind: str, buckets=None) -> list[str]:
         parts = manifest["parts"]
@@ -113,7 +111,8 @@ class SightingsTable:
             raise ValueError("bucket count differs from the stored table")
         latest = current_records(batch).withColumn("_bucket", _bucket(self.buckets))
         # One row per bucket reaches the driver: bounded by ``buckets``.
-        touched = sorted(r["_bucket"] for r in latest.select("_bucket").distinct().collect())
+        touched = sorted(r["_bucket"] for r in batch.filter("global_unique_identifier IS NOT NULL").select(
+            _bucket(self.buckets).alias("_bucket")).distinct().collect())
         if not touched:
             return version
         old_paths = self._paths(manifest, "current", touched)
@@ -124,13 +123,13 @@ class SightingsTable:
         merged = current_records(combined.drop("_bucket")).withColumn("_bucket", _bucket(self.buckets))
         folder = f"v{version + 1:010d}-{uuid.uuid4().hex[:8]}"
         cur_dir = os.path.join(self.base, folder, "current")
-        merged.write.partitionBy("_bucket").parquet(cur_dir)
+        merged.repartition("_bucket").write.partitionBy("_bucket").parquet(cur_dir)
         stored = self.spark.read.parquet(cur_dir)
         prepared = prepare_sightings(stored.drop("_bucket").withColumnRenamed("last_edited_date", "LAST_EDITED_DATE"),
                                      self.zips, extra=["LAST_EDITED_DATE"])
         prepared = prepared.withColumn("_bucket", _bucket(self.buckets))
         prep_dir = os.path.join(self.base, folder, "prepared")
-        prepared.select(*MERGED_COLUMNS, "_bucket").write.partitionBy("_bucket").parquet(prep_dir)
+        prepared.select(*MERGED_COLUMNS, "_bucket").repartition("_bucket").write.partitionBy("_bucket").parquet(prep_dir)
         # Buckets the batch touched whose prepared part is empty still need a (possibly empty) folder.
         for b in touched:
             p = os.path.join(prep_dir, f"_bucket={b}")

@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import all_of, any_of, divisible_by
 
 
-def parse_bases(spec: str) -> tuple[list[int], str]:
-    """``"5"`` or ``"3,5"`` means all of the bases, ``"3v5"`` any of them."""
-    if "v" in spec:
-        return [int(b) for b in spec.split("v")], "any"
-    return [int(b) for b in spec.split(",")], "all"
-
-
 def filter_multiples(df: DataFrame, col: str, bases: list[int], match: str = "all") -> DataFrame:
     """Rows whose ``col`` is divisible by all (``match='all'``) or any (``'any'``) of ``bases``."""
     preds = [divisible_by(F.col(col), b) for b in bases]

@@ -7,7 +7,6 @@ and a flat ``hashtags`` list. The ranking jobs accept either form.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,7 +23,7 @@ from pyspark.sql.types import (
 from tessera.functions.nested import hashtag_texts, prune_struct
 from tessera.functions.numeric import ratio
 from tessera.functions.text import to_long, trim_ws
-from tessera.functions.time import epoch_ms_day, millis_to_timestamp
+from tessera.functions.time import epoch_ms_day, millis_in_calendar, millis_to_timestamp
 from tessera.operators.relational import pearson, top_k, top_k_per_group
 from tessera.operators.sessions import sessionize
 from tessera.session import fresh_path
@@ -119,7 +118,7 @@ def time_ms_of(posts: DataFrame) -> Column:
     """Post time as epoch milliseconds, null when unusable."""
     if _is_normalized(posts):
         return F.unix_millis(F.col("time"))
-    return to_long(trim_ws(F.col("timestamp_ms")))
+    return millis_in_calendar(to_long(trim_ws(F.col("timestamp_ms"))))
 
 
 def top_countries(posts: DataFrame, k: int = 5) -> DataFrame:
@@ -209,6 +208,25 @@ def hashtag_daily_counts(posts: DataFrame) -> DataFrame:
     return occ.groupBy(epoch_ms_day(F.col("_ms")).alias("day"), "hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
+def trending_hashtags(posts: DataFrame, k: int = 10, span: int = 7) -> DataFrame:
+    """Per day, the k hashtags that gained most posts over the past ``span`` days against as many days before:
+    ``day, rank, hashtag, recent, before, gain``.
+
+    A day's count of a hashtag is dealt to the days it matters for, so only
+    daily totals are multiplied, never posts.
+    """
+    dated = posts.select("id", epoch_ms_day(time_ms_of(posts)).alias("on"), hashtags_of(posts).alias("tags")).filter("on IS NOT NULL")
+    daily = dated.select("id", "on", F.explode("tags").alias("hashtag")).filter("hashtag IS NOT NULL").groupBy("on", "hashtag").agg(
+        F.count_distinct("id").alias("posts"))
+    dealt = daily.select("*", F.explode(F.sequence(F.lit(0), F.lit(2 * span - 1))).alias("age"))
+    dealt = dealt.withColumn("day", F.date_add("on", F.col("age"))).join(dated.select(F.col("on").alias("day")).distinct(), "day")
+    recent, before = (F.coalesce(F.sum(F.when(c, F.col("posts"))), F.lit(0)) for c in (F.col("age") < span, F.col("age") >= span))
+    gains = dealt.groupBy("day", "hashtag").agg(recent.alias("recent"), before.alias("before"))
+    gains = gains.withColumn("gain", F.col("recent") - F.col("before")).filter("gain > 0")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("gain"), "hashtag"))
+    return gains.withColumn("rank", rank).filter(F.col("rank") <= k).select("day", "rank", "hashtag", "recent", "before", "gain")
+
+
 def top_hashtags_per_country(posts: DataFrame, k: int = 5) -> DataFrame:
     """``country_code, rank, hashtag, occurrences, share`` for the k most used hashtags of each country.
 
@@ -241,7 +259,7 @@ def hashtag_pairs(posts: DataFrame, k: int = 50) -> DataFrame:
     return agg.orderBy(F.desc("posts"), "tag_a", "tag_b").limit(k)
 
 
-def hashtag_bursts(posts: DataFrame, gap_seconds: int = 3600, bucket_seconds: int = 6 * 3600) -> DataFrame:
+def hashtag_bursts(posts: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     """Runs of use of each hashtag: ``hashtag, start, end, occurrences``.
 
     A burst ends when the hashtag is unused for more than ``gap_seconds``
@@ -252,14 +270,14 @@ def hashtag_bursts(posts: DataFrame, gap_seconds: int = 3600, bucket_seconds: in
     ms = time_ms_of(posts)
     occ = posts.select(F.floor(ms / 1000).alias("_s"), F.explode(hashtags_of(posts)).alias("hashtag"))
     occ = occ.filter(F.col("_s").isNotNull() & F.col("hashtag").isNotNull())
-    s = sessionize(occ, ["hashtag"], "_s", gap_seconds, bucket_seconds)
+    s = sessionize(occ, ["hashtag"], "_s", gap_seconds)
     return s.select("hashtag", F.timestamp_seconds("start").alias("start"), F.timestamp_seconds("end").alias("end"),
                     F.col("events").alias("occurrences"))
 
 
 def unique_posts(raw: DataFrame) -> DataFrame:
     """One normalized row per post id; copies collapse map-side before the shuffle."""
-    return normalize_posts(raw.dropDuplicates(["id"]))
+    return normalize_posts(raw).dropDuplicates(["id"])
 
 
 def user_latest_stats(raw: DataFrame) -> DataFrame:
@@ -294,7 +312,7 @@ def posts_per_day_by_lang(posts: DataFrame) -> DataFrame:
 
 def posts_validation(raw: DataFrame) -> DataFrame:
     """One row ``id, problem`` per problem of a raw post (bad_time, no_user, no_followers, empty_country)."""
-    ms = to_long(trim_ws(F.col("timestamp_ms")))
+    ms = time_ms_of(raw)
     problems = F.array(
         F.when(ms.isNull(), F.lit("bad_time")),
         F.when(F.col("user").isNull(), F.lit("no_user")),
@@ -319,41 +337,19 @@ def approx_distinct_users_by_country(posts: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def _frequent_items_summary(capacity: int):
-    """Per-partition Misra-Gries summary of at most ``capacity`` counters.
-
-    Summaries merge by adding counters; each estimate is a lower bound that
-    misses at most ``n / (capacity + 1)`` of the true count, where n is the
-    number of items the summary saw.
-    """
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        kept = counts - cut
-        return kept[kept > 0]
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            vc = pdf["hashtag"].value_counts(dropna=True)
-            summary = reduce(summary.add(vc, fill_value=0).astype("int64"))
-        yield pd.DataFrame({"hashtag": summary.index.astype(object), "estimated_count": summary.values.astype("int64")})
-
-    return run
-
-
-def approx_top_hashtags(posts: DataFrame, k: int = 10, capacity: int = 4096) -> DataFrame:
+def approx_top_hashtags(posts: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
     """``hashtag, estimated_count`` for the k most frequent texts in bounded memory.
 
-    Each task keeps a Misra-Gries summary of ``capacity`` counters; the
-    summaries are merged by one small ``groupBy``. An estimate undercounts by
-    at most ``N / (capacity + 1)`` over all ``N`` occurrences.
+    Every occurrence counts, null texts included. The sketch tracks ``tracked``
+    texts, which bounds its error by a small multiple of occurrences / tracked;
+    nulls are counted exactly beside it.
     """
     occ = posts.select(F.explode(hashtags_of(posts)).alias("hashtag"))
-    summaries = occ.mapInPandas(_frequent_items_summary(capacity), "hashtag string, estimated_count bigint")
-    merged = summaries.groupBy("hashtag").agg(F.sum("estimated_count").alias("estimated_count"))
-    return merged.orderBy(F.desc("estimated_count"), "hashtag").limit(k)
+    top = occ.agg(F.expr(f"approx_top_k(hashtag, {k}, {tracked}) FILTER (WHERE hashtag IS NOT NULL)").alias("top"),
+                  F.count_if(F.col("hashtag").isNull()).alias("nulls"))
+    texts = top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("hashtag"), F.col("t.count").alias("estimated_count"))
+    nulls = top.filter("nulls > 0").select(F.lit(None).cast("string"), "nulls")
+    return texts.union(nulls).orderBy(F.desc("estimated_count"), "hashtag").limit(k)
 
 
 # ---------------------------------------------------------------------------
@@ -585,3 +581,7 @@ SELECT hashtag, make_timestamp(min(t) * 1000000) AS start, make_timestamp(max(t)
        count(*) AS occurrences
 FROM s GROUP BY hashtag, sid
 """
+
+
+def run_trending_hashtags(spark, data_dir):
+    return trending_hashtags(_raw(spark, data_dir))

@@ -250,6 +250,49 @@ def checklist_summary(current: DataFrame) -> DataFrame:
     )
 
 
+SPECIES_SHARE_BY_YEAR_SPARK_SQL = """
+SELECT year(day) AS year, sum(birds) AS total_obs, sum(birds) FILTER (WHERE common_name = :species) AS species_obs,
+  try_divide(CAST(sum(birds) FILTER (WHERE common_name = :species) AS DOUBLE), sum(birds)) AS ratio
+FROM counted WHERE day IS NOT NULL GROUP BY year(day)
+"""
+
+
+def species_share_by_year(raw: DataFrame, species: str = "Belcourt's Dove") -> DataFrame:
+    """One species' share of all counted birds per year: ``year, total_obs, species_obs, ratio``.
+
+    An analyst's SQL text over a named table, with the species bound as a value.
+    """
+    from tessera.operators.relational import sql_over_views
+
+    counted = raw.select("common_name", parse_date("observation_date").alias("day"), bird_count("observation_count").alias("birds"))
+    return sql_over_views(raw.sparkSession, SPECIES_SHARE_BY_YEAR_SPARK_SQL, {"species": species}, counted=counted)
+
+
+def species_reporting_rate(current: DataFrame) -> DataFrame:
+    """The share of a month's checklists that report a species, all years together:
+    ``common_name, month, reported, checklists, rate``."""
+    rows = current.select("common_name", "sampling_event_identifier", F.month(parse_date("observation_date")).alias("month"))
+    rows = rows.filter("month IS NOT NULL")
+    months = rows.groupBy("month").agg(F.count_distinct("sampling_event_identifier").alias("checklists"))
+    species = rows.groupBy("common_name", "month").agg(F.count_distinct("sampling_event_identifier").alias("reported"))
+    return species.join(months, "month").select(
+        "common_name", "month", "reported", "checklists", ratio(F.col("reported"), F.col("checklists")).alias("rate"))
+
+
+def sighting_corrections(raw: DataFrame) -> DataFrame:
+    """What each later version of an observation changed: ``global_unique_identifier, last_edited_date,
+    previous_edited_date, changed, old_count, new_count``."""
+    compared = [c for c in raw.columns if c not in ("global_unique_identifier", "last_edited_date")]
+    versions = raw.dropDuplicates(["global_unique_identifier", "last_edited_date"]).select(
+        "global_unique_identifier", "last_edited_date", F.struct(*compared).alias("now"))
+    in_order = Window.partitionBy("global_unique_identifier").orderBy("last_edited_date")
+    versions = versions.withColumns({"previous_edited_date": F.lag("last_edited_date").over(in_order), "old": F.lag("now").over(in_order)})
+    changed = F.array_compact(F.array(*(F.when(~F.col("now")[c].eqNullSafe(F.col("old")[c]), F.lit(c)) for c in compared)))
+    return versions.filter("previous_edited_date IS NOT NULL").select(
+        "global_unique_identifier", "last_edited_date", "previous_edited_date", changed.alias("changed"),
+        F.col("old.observation_count").alias("old_count"), F.col("now.observation_count").alias("new_count"))
+
+
 def top_observers(raw: DataFrame, k: int = 10) -> DataFrame:
     """``OBSERVER_ID, checklists, records`` of the k observers with most distinct checklists."""
     out = raw.groupBy(F.col("observer_id").alias("OBSERVER_ID")).agg(
@@ -519,3 +562,15 @@ SELECT GEOID, NAME, CAST(sum({_COUNT_SQL.format(c='observation_count')}) AS BIGI
          / sum({_COUNT_SQL.format(c='observation_count')}) END AS ratio
 FROM pip GROUP BY GEOID, NAME
 """
+
+
+def run_species_share_by_year(spark, data_dir):
+    return species_share_by_year(load_table(spark, data_dir, "sightings"))
+
+
+def run_species_reporting_rate(spark, data_dir):
+    return species_reporting_rate(current_records(load_table(spark, data_dir, "sightings")))
+
+
+def run_sighting_corrections(spark, data_dir):
+    return sighting_corrections(load_table(spark, data_dir, "sightings"))

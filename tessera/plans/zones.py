@@ -23,7 +23,7 @@ def zip_land_share(zips: DataFrame) -> DataFrame:
     return zips.withColumn("share_of_land", ratio(F.col("ALAND10"), F.col("ALAND10") + F.col("AWATER10")))
 
 
-def run_write_zone_shapefile(spark: SparkSession, data_dir: str, out: str | None = None, single_file: bool = True):
+def run_write_zone_shapefile(spark: SparkSession, data_dir: str, out: str | None = None, single_file: bool = False):
     """Write ZIP areas with their land share as a Shapefile set and read it back.
 
     Attribute names are cut to 10 characters (``share_of_land`` is stored as

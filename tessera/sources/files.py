@@ -23,6 +23,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def filesystem(path: str):
+    """The ``pyarrow`` file system of a path or URI, and the path within it; ``s3a`` is the Hadoop name of S3."""
+    import pyarrow.fs as pafs
+
+    if "://" in path:
+        return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+    return pafs.LocalFileSystem(), os.path.abspath(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (column ``line``) of a file or folder.
 
@@ -48,6 +57,8 @@ def read_tsv(
     that stands for null, which keeps null apart from the empty string.
     """
     reader = spark.read.option("sep", "\t").option("header", True).option("quote", quote)
+    if quote:
+        reader = reader.option("escape", quote)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if schema is not None:
@@ -106,7 +117,7 @@ def read_points(
     spark: SparkSession, path: str, x: str, y: str, sep: str = "\t", schema: StructType | str | None = None
 ) -> DataFrame:
     """A delimited file with a header, plus a ``point`` column built from two of its columns."""
-    reader = spark.read.option("sep", sep).option("header", True).option("quote", "" if sep == "\t" else '"')
+    reader = spark.read.option("sep", sep).option("header", True).option("quote", "" if sep == "\t" else '"').option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path).withColumn("point", make_point(F.col(x), F.col(y)))
@@ -145,13 +156,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
-    """CSV with a header; a quote inside a value is doubled, as ``read_csv`` expects.
+    """CSV with a header; a quote inside a value is doubled, as ``read_csv`` expects, and outer spaces are kept.
 
     ``single_file`` gathers the rows into one part file,
     so use it only for results of bounded size (reports, per-key totals); the
     stages before the last one stay parallel."""
     out = df.repartition(1) if single_file else df
-    out.write.mode(_check_mode(mode)).option("header", True).option("escape", '"').csv(path)
+    out.write.mode(_check_mode(mode)).options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def safe_column_names(names: list[str]) -> dict[str, str]:

@@ -54,6 +54,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tessera.sources.files import filesystem
+
 FORMAT = "shapefile"
 GEOMETRY = "geometry"
 RINGS = ArrayType(ArrayType(StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])))
@@ -69,16 +71,8 @@ MAX_CHAR = 254
 
 # --------------------------------------------------------------------------- files
 
-def _fs(path: str):
-    import pyarrow.fs as pafs
-
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), os.path.abspath(path)
-
-
 def _read_bytes(path: str) -> bytes:
-    fs, p = _fs(path)
+    fs, p = filesystem(path)
     with fs.open_input_file(p) as f:
         return f.read()
 
@@ -95,7 +89,7 @@ class _FileSet:
     @contextlib.contextmanager
     def open(self, ext: str):
         """A member as a seekable binary file; the archive and file are closed on exit."""
-        fs, p = _fs(self.container)
+        fs, p = filesystem(self.container)
         if self.zipped:
             with fs.open_input_file(p) as raw, zipfile.ZipFile(raw) as zf:
                 names = {n.lower(): n for n in zf.namelist()}
@@ -108,7 +102,7 @@ class _FileSet:
 
 def _discover(path: str) -> list[_FileSet]:
     """File sets under a path: a .zip, a .shp, or a folder of either."""
-    fs, p = _fs(path)
+    fs, p = filesystem(path)
     import pyarrow.fs as pafs
 
     info = fs.get_file_info(p)
@@ -419,8 +413,9 @@ class _Written(WriterCommitMessage):
 
 
 class _Writer(DataSourceWriter):
-    def __init__(self, path: str, schema: StructType, zipped: bool, encoding: str, run_id: str):
+    def __init__(self, path: str, schema: StructType, zipped: bool, encoding: str, run_id: str, replace: bool):
         self.path, self.schema, self.zipped, self.encoding, self.run_id = path, schema, zipped, encoding, run_id
+        self.replace = replace
 
     def write(self, iterator):
         from pyspark import TaskContext
@@ -431,35 +426,45 @@ class _Writer(DataSourceWriter):
         names = short_names([f.name for f in self.schema.fields if f.name != GEOMETRY])
         members = _build_set(rows, self.schema, names, self.encoding)
         ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
-        stem = f"part-{pid:05d}-{self.run_id}"
-        fs, base = _fs(self.path)
+        return _Written(self._store(f"part-{ctx.partitionId() if ctx else 0:05d}-{self.run_id}", members))
+
+    def _store(self, stem: str, members: dict[str, bytes]) -> list[str]:
+        fs, base = filesystem(self.path)
         fs.create_dir(base, recursive=True)
+        files = {stem + ext: data for ext, data in members.items()}
         if self.zipped:
             buf = io.BytesIO()
             with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-                for ext, data in members.items():
-                    zf.writestr(stem + ext, data)
-            files = [stem + ".zip"]
-            with fs.open_output_stream(os.path.join(base, files[0])) as out:
-                out.write(buf.getvalue())
-        else:
-            files = []
-            for ext, data in members.items():
-                with fs.open_output_stream(os.path.join(base, stem + ext)) as out:
-                    out.write(data)
-                files.append(stem + ext)
-        return _Written(files)
+                for name, data in files.items():
+                    zf.writestr(name, data)
+            files = {stem + ".zip": buf.getvalue()}
+        for name, data in files.items():
+            with fs.open_output_stream(os.path.join(base, name)) as out:
+                out.write(data)
+        return list(files)
 
     def commit(self, messages):
-        fs, base = _fs(self.path)
-        fs.create_dir(base, recursive=True)
-        parts = sorted(f for m in messages if m is not None for f in m.files if f.endswith((".shp", ".zip")))
-        with fs.open_output_stream(os.path.join(base, "_SUCCESS")) as out:
+        """List the new sets beside the earlier ones, which an overwrite leaves out.
+
+        A result without rows is stored as one set without records, so that it
+        can be read back with its columns.
+        """
+        fs, base = filesystem(self.path)
+        files = [f for m in messages if m is not None for f in m.files]
+        manifest = os.path.join(base, "_SUCCESS")
+        before = []
+        if not self.replace and fs.get_file_info(manifest).is_file:
+            with fs.open_input_file(manifest) as f:
+                before = json.loads(f.read() or b"{}").get("parts", [])
+        if not files and not before:
+            names = short_names([f.name for f in self.schema.fields if f.name != GEOMETRY])
+            files = self._store(f"part-00000-{self.run_id}", _build_set([], self.schema, names, self.encoding))
+        parts = sorted({*before, *(f for f in files if f.endswith((".shp", ".zip")))})
+        with fs.open_output_stream(manifest) as out:
             out.write(json.dumps({"parts": parts}).encode("utf-8"))
 
     def abort(self, messages):
-        fs, base = _fs(self.path)
+        fs, base = filesystem(self.path)
         for m in messages:
             if m is None:
                 continue
@@ -500,7 +505,8 @@ class ShapefileDataSource(DataSource):
 
     def writer(self, schema: StructType, overwrite: bool):
         zipped = self.options.get("zip", "false").lower() == "true"
-        return _Writer(self._path(), schema, zipped, self.options.get("encoding", "utf-8"), uuid.uuid4().hex[:8])
+        return _Writer(self._path(), schema, zipped, self.options.get("encoding", "utf-8"), uuid.uuid4().hex[:8],
+                       overwrite or self.options.get("replace", "false") == "true")
 
 
 def register(spark: SparkSession) -> None:
@@ -520,10 +526,13 @@ def write_shapefile(df: DataFrame, path: str, single_file: bool = False, zipped:
     ``single_file`` puts all rows in one set; use it for results of bounded
     size such as one row per zone. With mode ``errorifexists`` an existing
     committed output is an error; with ``overwrite`` the new manifest replaces
-    the old one, whose files are left in place but no longer read.
+    the old one, whose files are left in place but no longer read; ``append``
+    adds to it.
     """
+    if mode not in ("error", "errorifexists", "overwrite", "append", "ignore"):
+        raise ValueError(f"unknown save mode {mode!r}")
     short_names([c for c in df.columns if c != GEOMETRY])
-    fs, base = _fs(path)
+    fs, base = filesystem(path)
     import pyarrow.fs as pafs
 
     exists = fs.get_file_info(os.path.join(base, "_SUCCESS")).type == pafs.FileType.File
@@ -533,4 +542,5 @@ def write_shapefile(df: DataFrame, path: str, single_file: bool = False, zipped:
         return
     register(df.sparkSession)
     out = df.repartition(1) if single_file else df
-    out.write.format(FORMAT).mode("append").option("zip", str(zipped).lower()).save(path)
+    out.write.format(FORMAT).mode("append").option("zip", str(zipped).lower()).option(
+        "replace", str(mode == "overwrite").lower()).save(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tessera.functions.text import to_long, trim_ws
+from tessera.functions.time import millis_to_timestamp
 from tessera.plans.geoposts import GEO_POST_SCHEMA, geotag_posts, has_keyword
 from tessera.plans.logs import log_filter_by_code, parse_log
 from tessera.plans.posts import RAW_POST_SCHEMA
@@ -98,8 +98,7 @@ def stream_hashtag_window_counts(spark: SparkSession, posts_dir: str, checkpoint
     when lateness is known to be bounded.
     """
     posts = _reader(spark, max_files).schema(RAW_POST_SCHEMA).format(fmt).load(posts_dir)
-    ms = to_long(trim_ws(F.col("timestamp_ms")))
-    occ = posts.select(F.timestamp_millis(ms).alias("event_time"),
+    occ = posts.select(millis_to_timestamp("timestamp_ms").alias("event_time"),
                        F.explode(F.col("entities.hashtags.text")).alias("hashtag"))
     occ = occ.filter(F.col("event_time").isNotNull())
     if watermark:
@@ -115,7 +114,7 @@ def stream_hashtag_window_counts(spark: SparkSession, posts_dir: str, checkpoint
 def _geo_stream(spark: SparkSession, tsv_dir: str, max_files: int | None) -> DataFrame:
     return (
         _reader(spark, max_files).schema(GEO_POST_SCHEMA).option("sep", "\t").option("header", True)
-        .option("quote", '"').option("nullValue", "\\N").csv(tsv_dir)
+        .option("quote", '"').option("escape", '"').option("nullValue", "\\N").csv(tsv_dir)
     )
 
 

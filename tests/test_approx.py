@@ -51,18 +51,18 @@ def test_percentiles_are_group_values_near_rank(spark, sf001):
             assert strictly - 0.01 <= p <= below + 0.01 or len(values) < 100
 
 
-@pytest.mark.parametrize("capacity", [8, 4096])
-def test_frequent_hashtags_error_bound(spark, sf001, capacity):
+@pytest.mark.parametrize("tracked", [1024, 10_000])
+def test_frequent_hashtags_error_bound(spark, sf001, tracked):
     raw = spark.read.parquet(f"{sf001}/raw_posts.parquet").repartition(4)
     occ = raw.select(F.explode("entities.hashtags.text").alias("h"))
     exact = {r.h: r.n for r in occ.groupBy("h").agg(F.count("*").alias("n")).collect()}
     n_total = sum(exact.values())
-    got = posts.approx_top_hashtags(raw, 10, capacity).collect()
+    got = posts.approx_top_hashtags(raw, 10, tracked).collect()
     assert len(got) == min(10, len(exact))
     for r in got:
         true = exact[r.hashtag]
-        assert true - n_total / (capacity + 1) <= r.estimated_count <= true
-    if capacity >= 1000:
+        assert abs(r.estimated_count - true) <= 3.5 * n_total / tracked
+    if tracked >= 1000:
         tenth = sorted(exact.values(), reverse=True)[9]
         names = {r.hashtag for r in got}
         assert all(h in names for h, c in exact.items() if c > tenth + 0.002 * n_total)

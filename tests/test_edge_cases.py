@@ -246,8 +246,10 @@ def test_sessionize_splits_on_gaps_across_slices(spark):
     # Made-up events: key a has a gap of exactly 1800 (continues) and one of 1801 (splits), across slices.
     ev = spark.createDataFrame([("a", 0, 1), ("a", 1800, 2), ("a", 3601, None), ("a", 3602, 4), ("b", 10, 5)],
                                "k string, t long, v long")
-    for bucket in (7, 600, 100000):
-        got = sorted(tuple(r) for r in sessionize(ev, ["k"], "t", 1800, bucket, {"v": F.col("v")}).collect())
+    for shift in (0, 7, 1799):
+        moved = ev.withColumn("t", F.col("t") + shift)
+        sessions = sessionize(moved, ["k"], "t", 1800, {"v": F.col("v")})
+        got = sorted((r.k, r.start - shift, r.end - shift, r.events, r.v) for r in sessions.collect())
         assert got == [("a", 0, 1800, 2, 3), ("a", 3601, 3602, 2, 4), ("b", 10, 10, 1, 5)]
 
 
