@@ -100,7 +100,8 @@ def train_language_model(labelled: DataFrame, features: int = FEATURES, centroid
     Document frequencies come from all rows. The centroids are clustered, in one
     task per language, on the ``sample`` texts of each language whose hashes are
     smallest, a choice that stays the same in every run. Only about twice as many
-    reach that task, however many there are.
+    reach that task, however many there are. The number of texts per language is
+    broadcast: like the model, it has one entry for each language.
     """
     labelled = labelled.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
 
@@ -126,7 +127,7 @@ def train_language_model(labelled: DataFrame, features: int = FEATURES, centroid
 
     key = F.xxhash64("doc_id", "text")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).select(F.col("lang").alias("of"), F.lit(2.0 * sample) / F.col("n"))
-    likely = labelled.join(sizes.toDF("of", "share"), F.col("lang") == F.col("of")).filter(
+    likely = labelled.join(F.broadcast(sizes.toDF("of", "share")), F.col("lang") == F.col("of")).filter(
         F.pmod(key, F.lit(1 << 30)) < F.col("share") * (1 << 30))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod(key, F.lit(1 << 30)), key))
     chosen = likely.withColumn("rank", rank).filter(F.col("rank") <= sample).select("text", "lang")
