@@ -18,6 +18,7 @@ from tessera.functions.time import parse_date
 from tessera.operators.relational import count_by, share_by, top_k, top_k_per_group
 from tessera.operators.spatial import points_without_zone, spatial_join
 from tessera.operators.spatial_sql import point_in_zone_sql
+from tessera.plans.zones import read_zone_shapefile
 from tessera.session import fresh_path
 from tessera.sources.files import load_table, read_tsv, write_parquet
 
@@ -137,6 +138,27 @@ def geo_keyword_top(geo: DataFrame, k: int = 20) -> DataFrame:
     return top_k(occ, "keyword", k, "occurrences")
 
 
+def post_density(geo: DataFrame, counties: DataFrame) -> DataFrame:
+    """``GEOID, NAME, geometry, posts, density`` of every county, those without posts included.
+
+    ``density`` is posts per square kilometre of land, null for a county
+    without land. A post on a shared edge counts in each county.
+    """
+    placed = spatial_join(geo.select("Longitude", "Latitude"), counties.select("GEOID", "geometry"), x="Longitude", y="Latitude")
+    rows = counties.join(count_by(placed, "GEOID", "posts"), "GEOID", "left").withColumn("posts", F.coalesce("posts", F.lit(0)))
+    return rows.select("GEOID", "NAME", "geometry", "posts", ratio(F.col("posts"), F.col("ALAND") / 1_000_000).alias("density"))
+
+
+def run_post_density_map(spark: SparkSession, tsv_path: str, shapefile: str, out: str) -> DataFrame:
+    """From a TSV of posts and a Shapefile of counties to one Shapefile set with the post density, read back."""
+    from tessera.sources.shapefile import read_shapefile, write_shapefile
+
+    result = post_density(read_geo_posts(spark, tsv_path), read_zone_shapefile(spark, shapefile))
+    write_shapefile(result, out, single_file=True)
+    return read_shapefile(spark, out).select(
+        "GEOID", "NAME", "geometry", F.col("posts").cast("bigint"), F.col("density").cast("double"))
+
+
 def unmatched_geo_posts(geo: DataFrame, counties: DataFrame) -> DataFrame:
     """``id, Longitude, Latitude, reason`` of posts placed in no county."""
     pts = geo.select("id", "Longitude", "Latitude")
@@ -230,6 +252,13 @@ COUNT_POSTS_BY_COUNTY_SQL = _GEO_PIP + "SELECT NAME, count(*) AS count FROM pip
 
 COUNT_POSTS_BY_COUNTY_ID_SQL = _GEO_PIP + "SELECT GEOID, NAME, count(*) AS count FROM pip GROUP BY GEOID, NAME"
 
+POST_DENSITY_SQL = _GEO_PIP + """
+, n AS (SELECT GEOID, count(*) AS posts FROM pip GROUP BY GEOID)
+SELECT c.GEOID, c.NAME, c.geometry, coalesce(posts, 0) AS posts,
+       CASE WHEN ALAND <> 0 THEN coalesce(posts, 0) / (ALAND / 1000000) END AS density
+FROM counties c LEFT JOIN n ON c.GEOID = n.GEOID
+"""
+
 GEOTAG_POSTS_SQL = _GEO_PIP + _CONVERTED + "SELECT CountyID, keywords, Timestamp FROM conv"
 
 KEYWORD_COUNT_BY_COUNTY_SQL = _GEO_PIP + _CONVERTED + """

@@ -358,6 +358,33 @@ def log_top_hosts_by_day(lines: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def log_page_transitions(lines: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Which page visitors open next: ``from_url, to_url, steps, hosts, share``.
+
+    A step leads from one request of a host to its next one, at most ``gap``
+    seconds later and for another URL. ``share`` is the step's part of all steps
+    from ``from_url``.
+
+    Neighbours are found within slices of time, and then between the last
+    request of a slice and the first of the next, so that a proxy with a third
+    of all requests is spread over many tasks.
+    """
+    rec = parse_log(lines).filter((F.col("host") != "") & F.col("time").isNotNull() & (F.col("url") != ""))
+    rec = rec.select("host", F.floor(F.col("time") / gap).alias("slice"), F.struct("time", "line_no", "url").alias("at"))
+    following = F.lead("at").over(Window.partitionBy("host", "slice").orderBy("at"))
+    within = rec.select("host", F.col("at").alias("a"), following.alias("b"))
+    ends = rec.groupBy("host", "slice").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    following = F.lead("first").over(Window.partitionBy("host").orderBy("slice"))
+    across = ends.select("host", F.col("last").alias("a"), following.alias("b"))
+    steps = within.union(across).filter((F.try_subtract("b.time", "a.time") <= gap) & (F.col("a.url") != F.col("b.url")))
+    per_host = steps.groupBy(F.col("a.url").alias("from_url"), F.col("b.url").alias("to_url"), "host").agg(
+        F.count(F.lit(1)).alias("steps"))
+    pairs = per_host.groupBy("from_url", "to_url").agg(F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("hosts"))
+    totals = pairs.groupBy("from_url").agg(F.sum("steps").alias("_total"))
+    return pairs.join(totals, "from_url").select(
+        "from_url", "to_url", "steps", "hosts", ratio(F.col("steps"), F.col("_total")).alias("share"))
+
+
 def log_bytes_by_code_day(lines: DataFrame) -> DataFrame:
     """Per UTC day and response: ``day, response, requests, total_bytes, avg_bytes``."""
     rec = parse_log(lines).filter(in_calendar("time").isNotNull())
@@ -465,6 +492,10 @@ def run_top_hosts_by_day(spark, data_dir):
     return log_top_hosts_by_day(_lines(spark, data_dir))
 
 
+def run_page_transitions(spark, data_dir):
+    return log_page_transitions(_lines(spark, data_dir))
+
+
 def run_sessions(spark, data_dir):
     return log_sessions(_lines(spark, data_dir))
 
@@ -622,6 +653,22 @@ SELECT host, min(ts) AS start, max(ts) AS "end", count(*) AS requests, CAST(sum(
 FROM s GROUP BY host, sid
 """
 
+LOG_PAGE_TRANSITIONS_SQL = _LOG_RECORDS_SQL + """
+, r AS (
+  SELECT host, url, ts, lead(url) OVER w AS to_url, lead(ts) OVER w AS next_ts
+  FROM rec WHERE ts IS NOT NULL AND host <> '' AND url <> '' WINDOW w AS (PARTITION BY host ORDER BY ts, line_no)
+), per AS (
+  SELECT url AS from_url, to_url, count(*) AS steps, count(DISTINCT host) AS hosts
+  FROM r WHERE next_ts - ts <= 1800 AND to_url <> url GROUP BY 1, 2
+)
+SELECT *, steps / sum(steps) OVER (PARTITION BY from_url) AS share FROM per
+"""
+
+HOST_ALERTS_SQL = _LOG_RECORDS_SQL + """
+SELECT host, make_timestamp((ts - (ts % 3600 + 3600) % 3600) * 1000000) AS hour, count(*) AS requests
+FROM rec WHERE host <> '' AND ts BETWEEN -62135596800 AND 253402300799 GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
 LOG_DAILY_SERVER_TOTALS_SQL = r"""
 WITH x AS (
   SELECT file_name, line, starts_with(line, 'host' || chr(9) || 'logname') AS hdr, string_split(line, chr(9)) AS p

@@ -22,6 +22,7 @@ from tessera.streaming.jobs import (
     run_until_caught_up,
     stream_geotag_posts,
     stream_hashtag_window_counts,
+    stream_host_alerts,
     stream_keyword_counts_by_county,
     stream_log_counts_by_code,
     stream_log_filter_by_code,
@@ -30,6 +31,6 @@ from tessera.streaming.jobs import (
 
 __all__ = [
     "latest_state", "run_until_caught_up", "stream_geotag_posts", "stream_hashtag_window_counts",
-    "stream_keyword_counts_by_county", "stream_log_counts_by_code", "stream_log_filter_by_code",
+    "stream_host_alerts", "stream_keyword_counts_by_county", "stream_log_counts_by_code", "stream_log_filter_by_code",
     "stream_prepare_sightings",
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tessera.functions.time import millis_to_timestamp
+from tessera.functions.time import in_calendar, millis_to_timestamp
 from tessera.plans.geoposts import GEO_POST_SCHEMA, geotag_posts, has_keyword
 from tessera.plans.logs import log_filter_by_code, parse_log
 from tessera.plans.posts import RAW_POST_SCHEMA
@@ -78,6 +78,21 @@ def stream_log_counts_by_code(spark: SparkSession, log_dir: str, checkpoint: str
     return run_until_caught_up(w, **run)
 
 
+def stream_host_alerts(spark: SparkSession, log_dir: str, checkpoint: str, out: str, limit: int = 5,
+                       max_files: int | None = None, **run) -> StreamingQuery:
+    """Hosts with ``limit`` or more requests within an hour, reported in the batch in which they reach it.
+
+    Stores ``host, hour, requests``, renewed whenever more requests of a
+    reported hour arrive. Hours stay open, so late lines count in their own.
+    """
+    rec = parse_log(_lines(spark, log_dir, max_files)).filter((F.col("host") != "") & in_calendar("time").isNotNull())
+    hour = F.timestamp_seconds(F.col("time") - F.pmod(F.col("time"), F.lit(3600)))
+    busy = rec.groupBy("host", hour.alias("hour")).agg(F.count(F.lit(1)).alias("requests")).filter(F.col("requests") >= limit)
+    w = busy.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(_state_sink(out, ["host", "hour"]))
+    return run_until_caught_up(w, **run)
+
+
 def stream_log_filter_by_code(spark: SparkSession, log_dir: str, checkpoint: str, out: str, code: str = "302",
                               max_files: int | None = None, **run) -> StreamingQuery:
     """Copy the lines with response ``code``, unchanged, into the text folder ``out``."""

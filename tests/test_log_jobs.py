@@ -18,6 +18,7 @@ CASES = [
     ("error_rate_by_day", logs.run_error_rate_by_day, logs.LOG_ERROR_RATE_BY_DAY_SQL),
     ("status_class_summary", logs.run_status_class_summary, logs.LOG_STATUS_CLASS_SUMMARY_SQL),
     ("daily_unique_hosts", logs.run_daily_unique_hosts, logs.LOG_DAILY_UNIQUE_HOSTS_SQL),
+    ("page_transitions", logs.run_page_transitions, logs.LOG_PAGE_TRANSITIONS_SQL),
     ("sessions", logs.run_sessions, logs.LOG_SESSIONS_SQL),
     ("daily_server_totals", logs.run_daily_server_totals, logs.LOG_DAILY_SERVER_TOTALS_SQL),
     ("repeated_lines", logs.run_repeated_lines, logs.LOG_REPEATED_LINES_SQL),
@@ -29,3 +30,13 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, table_dir, name, job, sql):
     assert_same(job(spark, table_dir).collect(), duck(table_dir).execute(sql).fetchall())
+
+
+def test_steps_between_pages(spark):
+    """Steps cross slices of time, end after half an hour and skip repeats; the lines are made up for the test."""
+    visits = [("h", 1799, "/a"), ("h", 1800, "/b"), ("h", 3600, "/b"), ("h", 5400, "/c"), ("h", 7201, "/a"), ("g", 5, "/a"), ("g", 5, "/b"),
+              ("g", 6, "/a"), ("g", 7, "/c"), ("g", 2**63 - 1, "/d"), ("g", -(2**63), "/d"), ("g", 8, ""), ("", 9, "/a")]
+    lines = spark.createDataFrame(
+        [(i, f"{host}\t-\t{time}\tGET\t{url}\t200\t1") for i, (host, time, url) in enumerate(visits)], "line_no long, line string")
+    assert sorted(map(tuple, logs.log_page_transitions(lines).collect())) == [
+        ("/a", "/b", 2, 2, 2 / 3), ("/a", "/c", 1, 1, 1 / 3), ("/b", "/a", 1, 1, 0.5), ("/b", "/c", 1, 1, 0.5)]

@@ -124,3 +124,20 @@ def test_window_counts_with_watermark_in_time_order(spark, data_root, tmp_dir):
     a = sorted(map(tuple, streaming.latest_state(spark, a_out, keys).collect()))
     b = sorted(map(tuple, streaming.latest_state(spark, b_out, keys).collect()))
     assert a == b and a
+
+
+def test_alerts_count_late_lines_after_a_stop(spark, tmp_dir):
+    """The hosts and lines are made up for the test."""
+    def line(host, time):
+        return f"{host}\t-\t{time}\tGET\t/\t200\t1"
+
+    lines = ["host\tlogname\ttime\tmethod\turl\tresponse\tbytes"]
+    lines += [line("busy", t) for t in (7200, 7300, 7400, 10799, 10800, 7200)] + [line("calm", t) for t in (0, 1, 2, 3600)]
+    lines += [line("", 0)] * 5 + [line("busy", "-")] * 5 + [line("busy", 10**17)] * 5
+    src = os.path.join(tmp_dir, "in")
+    _write_log_files(lines, src, 4)
+    ckpt, out = os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "out")
+    streaming.stream_host_alerts(spark, src, ckpt, out, max_files=1, once=False, stop_after_batches=2)
+    streaming.stream_host_alerts(spark, src, ckpt, out, max_files=1)
+    found = streaming.latest_state(spark, out, ["host", "hour"]).select("host", F.unix_timestamp("hour"), "requests")
+    assert [tuple(r) for r in found.collect()] == [("busy", 7200, 5)]
