@@ -61,7 +61,8 @@ class TokenRollup:
 
     def _attempts(self) -> dict[str, str]:
         try:
-            return {r.batch: r.attempt for r in self.spark.read.schema(COMMITS).json(f"{self.path}/commits/*").collect()}
+            found = self.spark.read.schema(COMMITS).json(f"{self.path}/commits/*").groupBy("batch").agg(F.min("attempt").alias("attempt"))
+            return {r.batch: r.attempt for r in found.collect()}
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -72,7 +73,7 @@ class TokenRollup:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
-        """Apply ``changes`` once; False if ``batch``, a name without slashes, was committed before.
+        """Apply ``changes`` once; False if a batch of that name was committed before.
 
         ``changes`` has ``doc_id``, ``revision``, ``deleted``, ``source``, ``lang``
         and ``text``. A document's highest revision holds, in whatever order the
@@ -101,8 +102,7 @@ class TokenRollup:
             stored.filter("old.present").select("old.source", "old.lang", "tokenizer", F.lit(-1), "old.tokens"))
         signed.groupBy(*GROUPS).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")).write.parquet(
             f"{self.path}/deltas/{attempt}")
-        commit = self.spark.createDataFrame([(batch, attempt)], COMMITS).coalesce(1)
-        commit.write.mode("errorifexists").json(f"{self.path}/commits/{batch}")
+        self.spark.createDataFrame([(batch, attempt)], COMMITS).coalesce(1).write.json(f"{self.path}/commits/{attempt}")
         return True
 
     def totals(self) -> DataFrame:

@@ -39,3 +39,17 @@ def test_rollup_follows_changes(spark, tmp_dir):
     done = [rollup.commit(name, spark.createDataFrame(batches[name], schema)) for name in ("b1", "b1", "b2", "late", "b2")]
     assert done == [True, False, True, True, False]
     assert sorted(map(tuple, rollup.totals().collect()), key=str) == [("t", "en", "byte_bpe_50k", 1, 3), (None, None, "byte_bpe_50k", 1, 0)]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
+def test_a_broken_commit_can_be_repeated(spark, tmp_dir, monkeypatch):
+    changes = spark.createDataFrame([(1, 1, False, "s", "en", "one two")],
+                                    "doc_id long, revision long, deleted boolean, source string, lang string, text string")
+    rollup = TokenRollup(spark, tmp_dir + "/rollup", "byte_bpe_50k")
+    assert rollup.commit("first", changes.withColumn("doc_id", changes.doc_id + 1))
+    with monkeypatch.context() as broken:
+        broken.setattr(spark, "createDataFrame", lambda *_: os.makedirs(tmp_dir + "/rollup/commits/broken") or 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            rollup.commit("a/b 1", changes)
+    assert rollup.commit("a/b 1", changes) and not rollup.commit("a/b 1", changes)
+    assert [r.tokens for r in rollup.totals().collect()] == [4]
