@@ -76,7 +76,8 @@ class TokenRollup:
         """Apply ``changes`` once; False if a batch of that name was committed before.
 
         ``changes`` has ``doc_id``, ``revision``, ``deleted``, ``source``, ``lang``
-        and ``text``. A document's highest revision holds, in whatever order the
+        and ``text``, or ``tokens`` instead of the text where :func:`token_count`
+        has run before, so that texts need not pass through a join. A document's highest revision holds, in whatever order the
         revisions arrive; of several changes with the same revision, the one with
         most tokens, and a deletion only if there is no other. Rows without a
         ``doc_id`` are left out.
@@ -85,7 +86,10 @@ class TokenRollup:
             return False
         attempt = uuid.uuid4().hex
         deleted = F.coalesce("deleted", F.lit(False))
-        tokens = token_count(F.when(~deleted, F.col("text")), self.tokenizer, self.folder)
+        if "tokens" in changes.columns:
+            tokens = F.when(~deleted, F.coalesce("tokens", F.lit(0))).otherwise(0).cast("long")
+        else:
+            tokens = token_count(F.when(~deleted, F.col("text")), self.tokenizer, self.folder)
         counted = changes.filter("doc_id IS NOT NULL").select(
             F.col("doc_id").cast("string").alias("doc_id"), F.col("revision").cast("long").alias("revision"), "source", "lang",
             F.lit(self.tokenizer).alias("tokenizer"), tokens.alias("tokens"), (~deleted).alias("present"))

@@ -53,3 +53,11 @@ def test_a_broken_commit_can_be_repeated(spark, tmp_dir, monkeypatch):
             rollup.commit("a/b 1", changes)
     assert rollup.commit("a/b 1", changes) and not rollup.commit("a/b 1", changes)
     assert [r.tokens for r in rollup.totals().collect()] == [4]
+
+
+def test_counts_made_before_need_no_text(spark, tmp_dir):
+    schema = "doc_id long, revision long, deleted boolean, source string, lang string, tokens int"
+    rollup = TokenRollup(spark, tmp_dir + "/rollup", "byte_bpe_50k")
+    rollup.commit("b1", spark.createDataFrame([(1, 1, False, "s", "en", 5), (2, 1, None, "s", "en", None), (3, 1, True, "s", "en", 7)], schema))
+    rollup.commit("b2", spark.createDataFrame([(1, 2, False, "s", "en", 4), (2, 2, True, "s", "en", 9)], schema))
+    assert [(r.documents, r.tokens) for r in rollup.totals().collect()] == [(1, 4)]
