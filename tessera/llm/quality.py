@@ -58,9 +58,13 @@ def text_rules(docs: DataFrame, *keep: str) -> DataFrame:
         F.col("n_repeat_words") > MAX_REPEAT_SHARE * F.col("n_words")))
 
 
+#: A number that stands alone; digits within a word belong to the word.
+NUMBER = r"(?=[0-9])(?<![\p{L}\p{N}])[0-9]++(?!\p{L})"
+
+
 def _line_key(line: Column) -> Column:
-    """A hash that is the same for lines that differ only in case, digits or outer white space."""
-    return F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(" \t\r\x0b\x0c"))), r"[0-9]+", "0"))
+    """A hash that is the same for lines that differ only in case, numbers or outer white space."""
+    return F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(" \t\r\x0b\x0c"))), NUMBER, "0"))
 
 
 def _document_lines(docs: DataFrame) -> DataFrame:
