@@ -13,9 +13,8 @@ REPEAT_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_SHARE = 0.2
 
-#: A line is boilerplate if it is in more documents of its host than both limits allow.
+#: A line is boilerplate if it is in more distinct documents of its host than this, however large the host is.
 MAX_LINE_DOCUMENTS = 20
-MAX_LINE_SHARE = 0.05
 
 #: A document is depleted if less than this share of its words is left, or too few words.
 MIN_WORDS_LEFT = 0.3
@@ -76,11 +75,10 @@ def _document_lines(docs: DataFrame) -> DataFrame:
     return exploded.filter("at.words > 0").groupBy("doc_id", "text_key", "host", "at.line").agg(F.sum("at.words").alias("words"))
 
 
-def frequent_lines(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS, max_share: float = MAX_LINE_SHARE) -> DataFrame:
-    """``host`` and ``line`` (a hash) of lines in more distinct documents of a host than the limits allow."""
-    hosts = docs.groupBy(F.coalesce("source", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
-    found = _document_lines(docs).groupBy("host", "line").agg(F.count("*").alias("found")).filter(F.col("found") > max_documents)
-    return found.join(hosts, "host").filter(F.col("found") > max_share * F.col("documents")).select("host", "line")
+def frequent_lines(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
+    """``host`` and ``line`` (a hash) of lines in more than ``max_documents`` distinct documents of a host."""
+    found = _document_lines(docs).groupBy("host", "line").agg(F.count("*").alias("found"))
+    return found.filter(F.col("found") > max_documents).select("host", "line")
 
 
 def line_losses(docs: DataFrame, frequent: DataFrame) -> DataFrame:

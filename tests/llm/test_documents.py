@@ -140,6 +140,18 @@ def test_shared_lines_deplete_documents(spark):
     assert all("notice" not in r.text for r in quality.remove_frequent_lines(docs).collect())
 
 
+def test_shared_lines_of_a_large_host(spark):
+    """A notice in 300 of 12,000 documents is as much boilerplate as in a small host; a line in 20 documents is not."""
+    notice, rare = "this notice is on some pages of the host and says nothing", "this line is only on a few pages of the host"
+    shared = F.when(F.col("id") < 300, notice).when(F.col("id") < 320, rare).otherwise("")
+    own = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(12)), lambda k: F.concat(F.lit("own"), "id", F.lit("x"), k)), " ")
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.concat_ws(
+        "\n", shared, F.when(F.col("id") % 2 == 1, own)).alias("text"))
+    found = quality.judge(docs).filter("doc_id < 320").collect()
+    assert {r.doc_id: r.words_removed for r in found} == {i: 12 * (i < 300) for i in range(320)}
+    assert all(r.kept == (r.doc_id % 2 == 1 or r.doc_id >= 300) for r in found)
+
+
 def test_repeated_runs_are_counted(documents):
     texts = {r.doc_id: r.text or "" for r in documents.collect()}
     for r in quality.judge(documents).collect():
