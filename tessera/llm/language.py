@@ -20,8 +20,8 @@ CENTROIDS = 4
 #: Labelled texts per language that the centroids are fitted on; document frequencies count all labelled texts.
 SAMPLE_PER_LANGUAGE = 1000
 
-#: A text as far from every centroid as this is in none of the languages.
-MIN_SIMILARITY = 0.02
+#: A text is in none of the languages if its cosine is below this share of what texts of the nearest language reach.
+MIN_SHARE = 0.4
 
 UNKNOWN = "und"
 
@@ -58,20 +58,30 @@ def ngram_counts(text: str | None, features: int = FEATURES) -> np.ndarray | Non
 
 @dataclass
 class LanguageModel:
-    """Weights per n-gram and unit centroids. Its size depends on the number of languages, not on the corpus."""
+    """Weights per n-gram, unit centroids and the :func:`_reach` of each one's language.
+
+    Its size depends on the number of languages, not on the corpus.
+    """
 
     languages: np.ndarray
     idf: np.ndarray
     centroids: np.ndarray
+    reach: np.ndarray
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The language of the centroid with the largest cosine, that cosine, and whether it is near enough to be believed.
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language of the centroid with the largest cosine, and that cosine; ``und`` and 0 without letters."""
+        Texts without letters are ``und`` with 0. The cosine of a text grows with
+        the root of its number of distinct n-grams, up to that of typical texts.
+        """
         counts = ngram_counts(text, len(self.idf))
         if counts is None or not len(self.languages):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, False
         cosines = self.centroids @ _unit(counts, self.idf)
         best = int(cosines.argmax())
-        return str(self.languages[best]), float(np.clip(cosines[best], 0, 1))
+        per_root, typical = self.reach[best]
+        least = MIN_SHARE * min(per_root * np.sqrt(np.count_nonzero(counts)), typical)
+        return str(self.languages[best]), float(np.clip(cosines[best], 0, 1)), bool(cosines[best] >= least)
 
 
 def _unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -93,6 +103,20 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
 
 
+def _reach(vectors: np.ndarray, k: int) -> list[float]:
+    """How near texts of a language come to centroids fitted without them.
+
+    A low quantile of the cosine per root of the number of distinct n-grams, and
+    the median cosine; zeros if there are too few texts to tell.
+    """
+    if len(vectors) < 2:
+        return [0.0, 0.0]
+    halves = vectors[::2], vectors[1::2]
+    cosines = np.concatenate([(a @ _cluster(b, k).T).max(axis=1) for a, b in (halves, halves[::-1])])
+    roots = np.sqrt(np.count_nonzero(np.concatenate(halves), axis=1))
+    return [float(np.quantile(cosines / roots, 0.01)), float(np.median(cosines))]
+
+
 def train_language_model(labelled: DataFrame, features: int = FEATURES, centroids: int = CENTROIDS,
                          sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on the rows of ``labelled`` (``doc_id``, ``text``, ``lang``) that have text and language.
@@ -121,9 +145,10 @@ def train_language_model(labelled: DataFrame, features: int = FEATURES, centroid
     idf = np.log((1 + document_counts[-1]) / (1 + document_counts[:-1])) + 0.1
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counted = [c for c in (ngram_counts(text, features) for text in rows["text"]) if c is not None]
-        found = _cluster(np.array([_unit(c, idf) for c in counted]), centroids) if counted else []
-        return pd.DataFrame({"lang": key[0], "centroid": [c.tolist() for c in found]})
+        counted = [c for c in (ngram_counts(text, features) for text in sorted(rows["text"])) if c is not None]
+        vectors = np.array([_unit(c, idf) for c in counted])
+        found = _cluster(vectors, centroids) if counted else []
+        return pd.DataFrame({"lang": key[0], "centroid": [c.tolist() for c in found], "reach": [_reach(vectors, centroids)] * len(found)})
 
     key = F.xxhash64("doc_id", "text")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).select(F.col("lang").alias("of"), F.lit(2.0 * sample) / F.col("n"))
@@ -131,27 +156,23 @@ def train_language_model(labelled: DataFrame, features: int = FEATURES, centroid
         F.pmod(key, F.lit(1 << 30)) < F.col("share") * (1 << 30))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod(key, F.lit(1 << 30)), key))
     chosen = likely.withColumn("rank", rank).filter(F.col("rank") <= sample).select("text", "lang")
-    fitted = chosen.groupBy("lang").applyInPandas(fit, "lang string, centroid array<float>").orderBy("lang").collect()
+    fitted = chosen.groupBy("lang").applyInPandas(fit, "lang string, centroid array<float>, reach array<double>").orderBy("lang").collect()
     return LanguageModel(np.array([r.lang for r in fitted]), idf.astype(np.float32),
-                         np.array([r.centroid for r in fitted], np.float32).reshape(-1, features))
+                         np.array([r.centroid for r in fitted], np.float32).reshape(-1, features),
+                         np.array([r.reach for r in fitted]).reshape(-1, 2))
 
 
 def identify(texts: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang`` and ``score`` (cosine, 0 to 1) for each text."""
+    """A struct of ``lang``, ``score`` (cosine, 0 to 1) and ``accepted`` for each text."""
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, accepted boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([model.predict(text) for text in batch], columns=["lang", "score"])
+            yield pd.DataFrame([model.predict(text) for text in batch], columns=["lang", "score", "accepted"])
 
     return predict(texts)
 
 
-def accepted(found: Column, min_similarity: float = MIN_SIMILARITY) -> Column:
-    """Whether a result of :func:`identify` is near enough to a centroid to be believed."""
-    return (found["lang"] != UNKNOWN) & (found["score"] >= min_similarity)
-
-
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: one in five, by the checksum of its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -167,15 +188,14 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """
     model = train_language_model(docs.filter(~held_out(F.col("doc_id"))))
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), identify(F.col("text"), model).alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score",
-                        accepted(F.col("found")).alias("accepted"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is near a language that their labels teach, with all their columns."""
     model = train_language_model(docs)
     found = docs.select(F.struct("*").alias("row"), identify(F.col("text"), model).alias("found"))
-    return found.filter(accepted(F.col("found"))).select("row.*")
+    return found.filter("found.accepted").select("row.*")
 
 
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,6 +167,20 @@ def test_languages_of_held_out_documents(documents):
     assert checked >= 0.9
 
 
+def test_unlearned_languages_are_rejected(spark, sf001):
+    """The sentences, in Polish, Finnish, Turkish, Italian, Dutch and Hungarian, are made up for the test."""
+    documents = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    other = spark.createDataFrame([(-i, text, None) for i, text in enumerate([
+        "Wczoraj wieczorem poszliśmy do kina, a potem wróciliśmy do domu przez stary park.",
+        "Eilen illalla menimme elokuviin ja sen jälkeen kävelimme kotiin vanhan puiston läpi.",
+        "Dün akşam sinemaya gittik ve sonra eski parkın içinden eve yürüdük.",
+        "Ieri sera siamo andati al cinema e poi siamo tornati a casa attraverso il vecchio parco.",
+        "Gisteravond gingen we naar de bioscoop en daarna liepen we door het oude park naar huis.",
+        "Tegnap este moziba mentünk, aztán a régi parkon keresztül sétáltunk haza."], 1)], "doc_id long, text string, lang string")
+    found = language.identify_languages(documents.unionByName(other)).filter("held_out OR doc_id < 0").collect()
+    assert [r for r in found if r.accepted != (r.doc_id >= 0)] == []
+
+
 def test_lexicon_matches_words_with_one_edit():
     lexicon = toxicity.Lexicon({"idiot": 3.0, "scum": 2.0, "réeux*": 1.0})
     matched = {w: lexicon.weight(w) for w in ("idiot", "idot", "idiiot", "1diot", "idiots", "idi", "idoit", "scum", "scm", "réeuxment", "réeu")}
