@@ -15,10 +15,16 @@ from tessera.sources.files import load_table
 
 #: Elements that never hold the article.
 DROPPED = frozenset("""
-    head script style noscript template iframe svg canvas object nav aside footer form button select textarea dialog menu
+    head script style noscript template iframe svg canvas object nav aside footer button select textarea dialog menu
 """.split())
 
-#: Words in a class or id that mark what surrounds an article.
+#: What may stand in the head; anything else ends it, since its end tag is optional.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+
+#: A class or id made up of these words marks what readers wrote below an article.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+
+#: A class or id made up of these words marks what surrounds an article.
 DROPPED_NAMES = frozenset("""
     ad ads advert adverts advertisement banner promo sponsor sponsored cookie cookies consent notice popup modal
     comment comments disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs footer share social related
@@ -46,8 +52,11 @@ class _Tree(HTMLParser):
         self.pieces: list[tuple[int, str]] = []
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.links = 0
+        self.beside, self.articles = [False], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag in INLINE:
             self.tags[self.open[-1][1]] += 1
             if tag == "a":
@@ -59,10 +68,15 @@ class _Tree(HTMLParser):
             return
         if self.open[-1][0] == "p" or self.open[-1][0] in ENDS.get(tag, ()):
             self._close(len(self.open) - 1)
-        names = {w for k, v in attrs if k in ("class", "id") for w in re.split(r"[^a-z]+", (v or "").lower())}
+        names = [set(re.split(r"[-_]+", name)) for k, v in attrs if k in ("class", "id") for name in (v or "").lower().split()]
         in_article = any(t in ("article", "main") for t, _, _ in self.open)
-        dropped = self.open[-1][2] or tag in DROPPED or (tag not in ("html", "body", "article", "main") and bool(names & DROPPED_NAMES))
-        dropped |= not in_article and (tag == "header" or tag == "div" and "header" in names)
+        can_be_named = tag not in ("html", "body", "article", "main")
+        dropped = self.open[-1][2] or tag in DROPPED or (can_be_named and any(name <= COMMENT_NAMES for name in names))
+        dropped |= not in_article and tag == "header"
+        self.beside.append(tag == "form" or can_be_named and any(name <= DROPPED_NAMES for name in names)
+                           or not in_article and tag == "div" and {"header"} in names)
+        if tag in ("article", "main"):
+            self.articles.append(len(self.parent))
         self.parent.append(self.open[-1][1])
         for counts in (self.chars, self.link_chars, self.link_tags):
             counts.append(0)
@@ -85,6 +99,8 @@ class _Tree(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._close(len(self.open) - 1)
         _, node, dropped = self.open[-1]
         if not dropped:
             self.pieces.append((node, data))
@@ -93,6 +109,32 @@ class _Tree(HTMLParser):
             if self.links:
                 self.link_chars[node] += size
 
+    def drop_surroundings(self) -> None:
+        """Empty forms and elements named as surroundings, but not those that hold the article or most of its text.
+
+        The article is the ``article`` or ``main`` element in the fewest of them, or else the page.
+        """
+        nodes = range(1, len(self.parent))
+        size, depth = self.chars[:], [0] * len(self.parent)
+        for node in reversed(nodes):
+            size[self.parent[node]] += size[node]
+        for node in nodes:
+            depth[node] = depth[self.parent[node]] + self.beside[node]
+        article = min((n for n in self.articles if size[n]), key=lambda n: (depth[n], -size[n]), default=0)
+        around, node = {article}, article
+        while node > 0:
+            node = self.parent[node]
+            around.add(node)
+        inside, gone = [n == article for n in range(len(size))], [False] * len(size)
+        for node in nodes:
+            above = self.parent[node]
+            inside[node] |= inside[above]
+            holds_it = node in around or inside[node] and 2 * size[node] > size[article]
+            gone[node] = gone[above] or self.beside[node] and not holds_it
+            if gone[node]:
+                self.chars[node] = self.link_chars[node] = 0
+        self.pieces = [(node, " " if gone[node] else text) for node, text in self.pieces]
+
 
 def _density(chars: int, links: int, tags: int, link_tags: int, page_links: float) -> float:
     """Characters per tag, weighed down by the share of characters that are in links."""
@@ -107,13 +149,14 @@ def main_text(html: str | None) -> str:
     """The article of a page as text: white space runs become one space, and so do the breaks between blocks.
 
     Scripts, menus, footers, adverts, forms and comments are left out by their
-    elements and names. Among the rest, the node whose children have the largest
+    elements and names, unless a form or named element holds the article. Among the rest, the node whose children have the largest
     sum of densities is the article; the least density on the way from it to the
     body is the threshold for further parts.
     """
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    tree.drop_surroundings()
     parent, count = tree.parent, len(tree.parent)
     totals = list(zip(tree.chars, tree.link_chars, tree.tags, tree.link_tags))
     for node in range(count - 1, 0, -1):

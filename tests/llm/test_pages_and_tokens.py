@@ -19,6 +19,17 @@ def test_main_text(html, text):
     assert page_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>Title</title><meta charset=utf-8><body><p>{}</p></body></html>", "<head><title>Title</title><p>{}</p>",
+    "<body><form action=x><div><p>{}</p></div><div class=sidebar>Side</div></form></body>",
+    "<body><form><article><p>{}</p></article><div id=comments><article>First!</article></div></form></body>",
+    "<body class=x><div class='page has-sidebar'><p>{}</p></div></body>", "<div class=no-sidebar><article><p>{}</p></article></div>",
+    "<div class='post comments-open'><p>{}</p></div><form>Search</form>", "<div class=social><main><p>{}</p></main></div><div class=ad-banner>Buy</div>",
+])
+def test_wrappers_keep_the_article(page):
+    assert page_text.main_text(page.format(PARTS)) == PARTS
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "<p>é</p>", "y"), (2, None, "<p>é</p>", "y")],
                                   "page_id long, url string, html string, text string")
