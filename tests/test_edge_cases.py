@@ -18,11 +18,10 @@ def lines_df(spark, lines):
     return spark.createDataFrame([(i, "f.tsv", l) for i, l in enumerate(lines)], "line_no long, file_name string, line string")
 
 
-@pytest.mark.parametrize("spec,expected", [
-    ("5", [5, 10, 15, 20]), ("3,5", [15]), ("3v5", [3, 5, 6, 9, 10, 12, 15, 18, 20]),
+@pytest.mark.parametrize("bases,match,expected", [
+    ([5], "all", [5, 10, 15, 20]), ([3, 5], "all", [15]), ([3, 5], "any", [3, 5, 6, 9, 10, 12, 15, 18, 20]),
 ])
-def test_divisibility(spark, spec, expected):
-    bases, match = numbers.parse_bases(spec)
+def test_divisibility(spark, bases, match, expected):
     got = numbers.filter_multiples(int_range(spark, 3, 20), "n", bases, match).orderBy("n").collect()
     assert [r.n for r in got] == expected
 
