@@ -244,6 +244,6 @@ found AS (
     SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(value, 0) AS value FROM sizes a JOIN sizes b ON a.lang = b.lang AND a.source != b.source
         LEFT JOIN pairs p ON (p.lang, p.source, p.item) = (a.lang, a.source, b.source)
     UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE c > 0 AND p > q)
-SELECT lang, source, part, item, value::BIGINT, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+SELECT lang, source, part, item, value::BIGINT AS value, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
 FROM found QUALIFY part = 'pair' OR rank <= 10
 """

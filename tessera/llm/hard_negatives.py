@@ -141,7 +141,9 @@ def _table(found: list[tuple], names: list[str]) -> pa.Table:
 
 def _dealt(rows: DataFrame, own: str, others: str, own_parts: Column, other_parts: Column) -> DataFrame:
     """Every row in one part of its own side, and once for each part of the other side."""
-    return rows.withColumns({own: F.pmod(F.xxhash64("vec_id"), own_parts), others: F.explode(F.sequence(F.lit(0).cast("long"), other_parts - 1))})
+    dealt = rows.withColumns({own: F.pmod(F.xxhash64("vec_id"), own_parts), others: F.explode(F.sequence(F.lit(0).cast("long"), other_parts - 1))})
+    # New names for the columns tell the two sides apart, which come from the same rows.
+    return dealt.toDF(*dealt.columns)
 
 
 def hard_negatives(rows: DataFrame, is_anchor: Column, scale: int = SCALE, positives: int = POSITIVES,
