@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,6 +26,9 @@ LAYOUTS: dict[str, list[tuple[str, str]] | tuple[str, str, str]] = {
     "OBJECT<conversations: ARRAY<OBJECT<from, value>>>": ("$.conversations", "from", "value"),
 }
 
+#: Longer records do not go through Spark's JSON parser, which takes strings of up to 20 million characters.
+PARSED_CHARS = 10_000_000
+
 #: Other names of the canonical roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
@@ -52,6 +56,47 @@ def _turns(variant: Column, layout: list[tuple[str, str]] | tuple[str, str, str]
         F.coalesce(F.try_element_at(names, F.coalesce(t[role], F.lit(""))), t[role]).alias("role"), t[text].alias("text")))
 
 
+def _shape(values: list) -> str:
+    """The nested field paths of parsed values that share a place, as :data:`LAYOUTS` names them."""
+    values = [value for value in values if value is not None]
+    if values and all(isinstance(value, dict) for value in values):
+        inner = {name: _shape([value.get(name) for value in values]) for name in sorted(set().union(*values))}
+        return f"OBJECT<{', '.join(f'{name}: {shape}' if shape else name for name, shape in inner.items())}>"
+    if values and all(isinstance(value, list) for value in values):
+        return f"ARRAY<{_shape([one for value in values for one in value])}>"
+    return ""
+
+
+def parsed_turns(record: str) -> list[tuple[str | None, str | None]] | None:
+    """Role and text of each turn of one JSON record; None for unknown layouts and invalid JSON."""
+    try:
+        record = json.loads(record)
+    except ValueError:
+        return None
+    layout = LAYOUTS.get(_shape([record]))
+    if layout is None:
+        return None
+    if isinstance(layout, list):
+        found = [(role, record[path.removeprefix("$.")]) for role, path in layout]
+    else:
+        path, role, text = layout
+        turns = [record] if path == "$" else record[path.removeprefix("$.")]
+        found = [(None, None) if turn is None else (ROLES.get(turn.get(role), turn.get(role)), turn.get(text)) for turn in turns]
+    return [tuple(x if x is None or isinstance(x, str) else json.dumps(x) for x in turn) for turn in found]
+
+
+def _long_turns(record: Column) -> Column:
+    """Turns of long records, read by Python; null for null."""
+
+    @F.pandas_udf("array<struct<role: string, text: string>>")
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            found = (parsed_turns(record) if record is not None else None for record in batch)
+            yield pd.Series([turns and [{"role": role, "text": text} for role, text in turns] for turns in found], dtype=object)
+
+    return read(record)
+
+
 def canonical_turns(records: DataFrame) -> DataFrame:
     """The turns of JSON ``record`` strings: all other columns, then ``position`` in the record, ``role`` and ``text``.
 
@@ -59,14 +104,19 @@ def canonical_turns(records: DataFrame) -> DataFrame:
     and invalid JSON give one row with null ``position``, ``role`` and ``text``,
     so that nothing gets lost unseen. A missing text or role is null. An empty
     message list has no known layout. Other columns of those names are replaced.
+
+    Records may be of any length. Spark's parser refuses very long strings, so
+    records beyond ``PARSED_CHARS`` are read by Python instead, one at a time.
     """
-    mark, variant = fingerprint(F.col("record")), F.try_parse_json("record")
+    is_long = F.length("record") > PARSED_CHARS
+    short = F.when(~is_long, F.col("record"))
+    mark, variant = fingerprint(short), F.try_parse_json(short)
     turns = F.lit(None)
     for shape, layout in LAYOUTS.items():
         turns = F.when(F.col("mark") == F.xxhash64(F.lit(shape)), _turns(variant, layout)).otherwise(turns)
     others = [c for c in records.columns if c not in ("record", "position", "role", "text")]
-    marked = records.select(F.struct(*others).alias("row"), "record", mark.alias("mark"))
-    return marked.select("row", F.posexplode_outer(turns).alias("position", "found")).select(
+    marked = records.select(F.struct(*others).alias("row"), "record", mark.alias("mark"), _long_turns(F.when(is_long, F.col("record"))).alias("long"))
+    return marked.select("row", F.posexplode_outer(F.coalesce("long", turns)).alias("position", "found")).select(
         "row.*", "position", "found.role", "found.text")
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.text import word_count
+from tessera.llm.text import row_key, word_count
 from tessera.session import shared_dir
 from tessera.sources.files import load_table
 
@@ -137,12 +137,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as the mix takes it, with all its columns.
 
-    Rows without an id are left out, and of rows that share an id one is mixed.
+    Rows without an id and rows that share one are mixed like any other. Rows
+    that are equal in all columns are taken as often as the mix takes them together.
     """
-    docs = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    copies = mix_sources(docs, weights, max_copies).filter("copies > 0").select("doc_id", F.col("copies").alias("__copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "__copies")))
-    return repeated.select(*docs.columns)
+    copies = mix_sources(docs.select(row_key(docs).alias("doc_id"), "text", "source"), weights, max_copies)
+    copies = copies.groupBy(F.col("doc_id").alias("key")).agg(F.sum("copies").alias("copies")).filter("copies > 0")
+    rows = docs.select(row_key(docs).alias("key"), F.struct(*docs.columns).alias("row")).dropDuplicates(["key"])
+    return rows.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def run_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,16 +22,25 @@ DROPPED = frozenset("""
 #: What may stand in the head; anything else ends it, since its end tag is optional.
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
 
-#: A class or id made up of these words marks what readers wrote below an article.
-COMMENT_NAMES = frozenset("comment comments disqus".split())
+#: A class or id with one of these words marks what readers wrote below an article.
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
 
-#: A class or id made up of these words marks what surrounds an article.
+#: A class or id with one of these words marks what surrounds an article.
 DROPPED_NAMES = frozenset("""
     ad ads advert adverts advertisement banner promo sponsor sponsored cookie cookies consent notice popup modal
-    comment comments disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs footer share social related
-    newsletter subscribe
+    sidebar menu nav navbar navigation breadcrumb breadcrumbs footer share sharing social related
+    newsletter subscribe signup
 """.split())
 
+#: Next to these words, the others only say what a page has or allows.
+STATE_NAMES = frozenset("has no not with without open opened closed enabled disabled on off allowed hide show".split())
+
+#: Elements that read as text wherever they stand.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr section".split())
+
+#: A parent of these is the frame of a page and no part of an article.
+FRAME = frozenset("nav aside footer".split())
+
 #: Elements that belong to the line of text around them.
 INLINE = frozenset("""
     a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr
@@ -50,9 +60,11 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.chars, self.link_chars, self.tags, self.link_tags = [-1], [0], [0], [0], [0]
         self.pieces: list[tuple[int, str]] = []
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        #: Open elements from the page inwards: tag, node, whether it is dropped, whether it lies in an article.
+        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.count_open: Counter[str] = Counter()
         self.links = 0
-        self.beside, self.articles = [False], []
+        self.beside, self.articles, self.names, self.frames = [False], [], [""], {0}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1][0] == "head" and tag not in IN_HEAD:
@@ -69,22 +81,30 @@ class _Tree(HTMLParser):
         if self.open[-1][0] == "p" or self.open[-1][0] in ENDS.get(tag, ()):
             self._close(len(self.open) - 1)
         names = [set(re.split(r"[-_]+", name)) for k, v in attrs if k in ("class", "id") for name in (v or "").lower().split()]
-        in_article = any(t in ("article", "main") for t, _, _ in self.open)
-        can_be_named = tag not in ("html", "body", "article", "main")
-        dropped = self.open[-1][2] or tag in DROPPED or (can_be_named and any(name <= COMMENT_NAMES for name in names))
-        dropped |= not in_article and tag == "header"
-        self.beside.append(tag == "form" or can_be_named and any(name <= DROPPED_NAMES for name in names)
-                           or not in_article and tag == "div" and {"header"} in names)
+        names = [name for name in names if tag not in ("html", "body", "article", "main") and not name & STATE_NAMES]
+        _, above, dropped, in_article = self.open[-1]
+        node = len(self.parent)
+        if tag in FRAME or tag == "header" and not in_article:
+            self.frames.add(above)
+        dropped |= tag in DROPPED or tag == "header" and not in_article or any(name & COMMENT_NAMES for name in names)
+        self.beside.append(tag == "form" or any(name & DROPPED_NAMES for name in names) or not in_article and tag == "div" and {"header"} in names)
         if tag in ("article", "main"):
-            self.articles.append(len(self.parent))
-        self.parent.append(self.open[-1][1])
+            self.articles.append(node)
+            in_article = True
+        if tag in ("html", "body"):
+            self.frames.add(node)
+        self.parent.append(above)
+        self.names.append(tag)
         for counts in (self.chars, self.link_chars, self.link_tags):
             counts.append(0)
         self.tags.append(1)
-        self.open.append((tag, len(self.parent) - 1, dropped))
-        self.pieces.append((self.open[-1][1], " "))
+        self.open.append((tag, node, dropped, in_article))
+        self.count_open[tag] += 1
+        self.pieces.append((node, " "))
 
     def _close(self, depth: int) -> None:
+        for tag, *_ in self.open[depth:]:
+            self.count_open[tag] -= 1
         del self.open[depth:]
         self.links = 0
         self.pieces.append((self.open[-1][1], " "))
@@ -92,7 +112,7 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(self.links - 1, 0)
-        elif tag not in INLINE and tag not in VOID:
+        elif self.count_open[tag]:
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth][0] == tag:
                     self._close(depth)
@@ -101,7 +121,7 @@ class _Tree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
             self._close(len(self.open) - 1)
-        _, node, dropped = self.open[-1]
+        _, node, dropped, _ = self.open[-1]
         if not dropped:
             self.pieces.append((node, data))
             size = len(data) - data.count(" ")
@@ -145,13 +165,38 @@ def _density(chars: int, links: int, tags: int, link_tags: int, page_links: floa
     return chars / max(tags, 1) * weight
 
 
+def _whole_article(tree: _Tree, node: int, totals: list[tuple[int, int, int, int]]) -> int:
+    """The element that holds all of the article whose densest part is ``node``.
+
+    That is the outermost ``article`` or ``main`` around it. Without one, it is
+    the highest element below the frame of the page in which all that stands
+    beside the densest part reads as text: headings, paragraphs and sections
+    that do not consist of links.
+    """
+    way = [node]
+    while way[-1] > 0:
+        way.append(tree.parent[way[-1]])
+    marked = [n for n in way if tree.names[n] in ("article", "main")]
+    if marked:
+        return marked[-1]
+    inside = dict(zip(way[1:], way))
+    foreign = {tree.parent[n] for n in range(1, len(totals)) if tree.parent[n] in inside and inside[tree.parent[n]] != n
+               and totals[n][0] and (tree.names[n] not in TEXT_BLOCKS or 2 * totals[n][1] > totals[n][0])}
+    for above in way[1:]:
+        if above in tree.frames or above in foreign:
+            break
+        node = above
+    return node
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as text: white space runs become one space, and so do the breaks between blocks.
 
     Scripts, menus, footers, adverts, forms and comments are left out by their
-    elements and names, unless a form or named element holds the article. Among the rest, the node whose children have the largest
-    sum of densities is the article; the least density on the way from it to the
-    body is the threshold for further parts.
+    elements and names, unless a form or named element holds the article. Among
+    the rest, the node whose children have the largest sum of densities leads to
+    the article, which is kept whole with its title and closing lines. The least
+    density on the way from that node to the body is the threshold for further parts.
     """
     tree = _Tree()
     tree.feed(html or "")
@@ -175,7 +220,7 @@ def main_text(html: str | None) -> str:
         node = parent[node]
         threshold = min(threshold, density[node])
     chosen = [False] * count
-    chosen[best[0]] = True
+    chosen[_whole_article(tree, best[0], totals)] = True
     for node in range(1, count):
         if density[node] >= threshold > 0 and sums[best[node]] > 0:
             chosen[best[node]] = True

@@ -129,5 +129,6 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the credentials in the whole ``documents`` table."""
     found = secret_spans(load_table(spark, data_dir, "documents"))
     certain = F.filter("spans", lambda s: s.kind < len(CERTAIN))
-    counts = [F.size(F.filter("spans", lambda s, n=n: s.kind == n)).cast("long").alias(f"n_{name}") for n, name in enumerate(CERTAIN)]
+    kinds = F.transform("spans", lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, n))).cast("long").alias(f"n_{name}") for n, name in enumerate(CERTAIN)]
     return found.select("doc_id", *counts, F.sha2(_listed(certain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, islice, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tessera.llm.components import connected_components
+from tessera.llm.text import row_key
 from tessera.session import shared_dir
 from tessera.sources.files import load_table
 
@@ -19,6 +20,9 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 BLOCKS = 6
 
+#: Larger groups of fingerprints with the same key are split.
+GROUP_ROWS = 1 << 14
+
 #: Reference fingerprints of the distance tables.
 PIVOTS = np.array([xxh64_intdigest(f"pivot {i}") for i in range(16)], np.uint64)
 
@@ -58,20 +62,16 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, seed: int
     return docs.select("doc_id", "text").mapInPandas(compute, f"doc_id {kind}, bits bigint")
 
 
-def block_keys(bits: str, max_bits: int = MAX_BITS, blocks: int = BLOCKS):
-    """An array of keys; fingerprints that differ in ``max_bits`` bits or fewer share at least one.
+def agreeing_masks(mask: int, max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> list[int]:
+    """Parts of ``mask``, as signed longs: numbers that differ in ``max_bits`` of its bits or fewer agree in one part at least.
 
-    The 64 bits are cut into ``blocks`` blocks. So few differing bits touch at
+    The bits are cut into ``blocks`` blocks. So few differing bits touch at
     most ``max_bits`` of them, so some choice of the other blocks agrees fully.
     """
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    masks = [((1 << edges[i + 1]) - 1) ^ ((1 << edges[i]) - 1) for i in range(blocks)]
-    keys = []
-    for number, chosen in enumerate(combinations(masks, blocks - max_bits)):
-        mask = sum(chosen)
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        keys.append(F.xxhash64(F.lit(number), F.col(bits).bitwiseAND(F.lit(signed))))
-    return F.array(*keys)
+    bits = [1 << i for i in range(64) if mask >> i & 1]
+    edges = [len(bits) * i // blocks for i in range(blocks + 1)]
+    cut = [sum(bits[a:b]) for a, b in pairwise(edges)]
+    return [sum(chosen) - (sum(chosen) >> 63 << 64) for chosen in combinations(cut, blocks - max_bits)]
 
 
 def _near(bits: np.ndarray, table: np.ndarray, i: np.ndarray, j: np.ndarray, max_bits: int) -> np.ndarray:
@@ -149,7 +149,8 @@ def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS, blocks: int
     """Pairs ``u``, ``v`` of nodes that connect all fingerprints within ``max_bits`` bits of each other.
 
     ``classes`` has one row per distinct fingerprint: ``bits`` and ``node``.
-    Only fingerprints that share a block key meet. Small groups give each link;
+    Only fingerprints that share a block key meet. If more than ``GROUP_ROWS``
+    share one, they are dealt out again by keys over their other bits. Small groups give each link;
     a large one gives a spanning forest of its links, never all pairs.
     """
 
@@ -167,8 +168,15 @@ def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS, blocks: int
         if kept:
             yield _links(pd.concat(kept), max_bits)
 
+    masks = agreeing_masks((1 << 64) - 1, max_bits, blocks)
+    keys = F.transform(F.lit(masks), lambda m: F.xxhash64(m, F.col("bits").bitwiseAND(m)))
+    keyed = classes.select(F.posexplode(keys).alias("choice", "key"), "bits", "node")
+    large = keyed.groupBy("key").count().filter(F.col("count") > GROUP_ROWS).select("key", F.lit(True).alias("is_large")).checkpoint()
+    # Whoever shares a key differs in its other bits alone, so these are cut into blocks in turn.
+    further = F.get(F.lit([agreeing_masks(~m, max_bits, blocks) for m in masks]), F.col("choice"))
+    parts = F.transform(further, lambda m: F.xxhash64("key", m, F.col("bits").bitwiseAND(m)))
+    keyed = keyed.join(large, "key", "left").select(F.explode(F.when(F.col("is_large"), parts).otherwise(F.array("key"))).alias("key"), "bits", "node")
     kind = classes.schema["node"].dataType.simpleString()
-    keyed = classes.select(F.explode(block_keys("bits", max_bits, blocks)).alias("key"), "bits", "node")
     return keyed.repartition("key").sortWithinPartitions("key").mapInPandas(link, f"u {kind}, v {kind}")
 
 
@@ -180,26 +188,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     differ in ``max_bits`` bits or fewer, itself included.
 
     Null, empty and blank texts have fingerprint zero and are linked like any
-    other. Repeated rows give repeated results. A row without ``doc_id`` gets
-    the group of its fingerprint, null if no row of the group has an id. Other
+    other. Repeated rows give repeated results. A row without ``doc_id`` links
+    others like any row; its group is null if no row of the group has an id. Other
     columns are ignored; an empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle_words).checkpoint()
-    classes = marked.groupBy("bits").agg(F.min("doc_id").alias("node"))
-    groups = connected_components(fingerprint_links(classes.filter("node IS NOT NULL"), max_bits))
-    classes = classes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(classes, "bits").select(
+    classes = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    groups = connected_components(fingerprint_links(classes.withColumn("node", F.col("bits")), max_bits))
+    classes = classes.join(groups.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("component"))
+    firsts = classes.groupBy("component").agg(F.min("first").alias("component_id"))
+    return marked.join(classes.join(firsts, "component").select("bits", "component_id"), "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest ``doc_id``, with all its columns.
+    """One document of each near-duplicate group, with all its columns.
 
-    Rows without an id are dropped: no group can be named by them.
+    The one with the smallest ``doc_id`` stays. Rows without an id and
+    different rows that share one are documents of their own; rows without an
+    id stay only where no other row of the group has one.
     """
-    leaders = near_duplicates(docs, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    found = near_duplicates(docs.select(row_key(docs).alias("doc_id"), "text"), shingle_words, max_bits)
+    leaders = found.filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(row_key(docs).alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

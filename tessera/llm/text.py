@@ -1,8 +1,8 @@
-"""Words of a text as columns."""
+"""Words of a text and keys of rows as columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII white space.
@@ -24,3 +24,14 @@ def words(text: Column, separators: str = SPACE) -> Column:
 def word_count(text: Column, separators: str = SPACE) -> Column:
     """The number of words as a long; 0 for null."""
     return F.when(text.isNull(), 0).otherwise(F.size(words(text, separators))).cast("long")
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A string for each row of ``docs`` that only rows equal in all columns share; never null.
+
+    Keys tell rows apart whose ``doc_id`` is missing or the same. Whole numbers
+    from 0 on sort by value; rows without an id come last.
+    """
+    name = F.col("doc_id").cast("string")
+    content = F.hex(F.xxhash64(*docs.columns, *map(F.isnull, docs.columns)))
+    return F.concat_ws(" ", F.coalesce(F.concat(F.lpad(F.length(name).cast("string"), 9, "0"), F.lit(" "), name), F.lit("~")), content)

@@ -20,7 +20,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 GROUPS = ["source", "lang", "tokenizer"]
 LEDGER = "doc_id string, revision long, source string, lang string, tokenizer string, tokens long, present boolean"
 DELTAS = "source string, lang string, tokenizer string, documents long, tokens long"
-COMMITS = "batch string, attempt string"
+COMMITS = "batch string, tokenizer string, attempt string"
 
 
 @cache
@@ -59,10 +59,10 @@ class TokenRollup:
     def __init__(self, spark: SparkSession, path: str, tokenizer: str, folder: str | None = None) -> None:
         self.spark, self.path, self.tokenizer, self.folder = spark, path, tokenizer, folder
 
-    def _attempts(self) -> dict[str, str]:
+    def _attempts(self) -> dict[tuple[str, str], str]:
         try:
-            found = self.spark.read.schema(COMMITS).json(f"{self.path}/commits/*").groupBy("batch").agg(F.min("attempt").alias("attempt"))
-            return {r.batch: r.attempt for r in found.collect()}
+            found = self.spark.read.schema(COMMITS).json(f"{self.path}/commits/*").groupBy("batch", "tokenizer").agg(F.min("attempt").alias("attempt"))
+            return {(r.batch, r.tokenizer): r.attempt for r in found.collect()}
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -73,16 +73,16 @@ class TokenRollup:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
-        """Apply ``changes`` once; False if a batch of that name was committed before.
+        """Apply ``changes`` once; False if a batch of that name was committed before with the same tokenizer.
 
         ``changes`` has ``doc_id``, ``revision``, ``deleted``, ``source``, ``lang``
         and ``text``, or ``tokens`` instead of the text where :func:`token_count`
-        has run before, so that texts need not pass through a join. A document's highest revision holds, in whatever order the
-        revisions arrive; of several changes with the same revision, the one with
+        has run before, so that texts need not pass through a join. A document's highest
+        revision holds, in whatever order the revisions arrive; of several changes with the same revision, the one with
         most tokens, and a deletion only if there is no other. Rows without a
         ``doc_id`` are left out.
         """
-        if batch in self._attempts():
+        if (batch, self.tokenizer) in self._attempts():
             return False
         attempt = uuid.uuid4().hex
         deleted = F.coalesce("deleted", F.lit(False))
@@ -106,7 +106,7 @@ class TokenRollup:
             stored.filter("old.present").select("old.source", "old.lang", "tokenizer", F.lit(-1), "old.tokens"))
         signed.groupBy(*GROUPS).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")).write.parquet(
             f"{self.path}/deltas/{attempt}")
-        self.spark.createDataFrame([(batch, attempt)], COMMITS).coalesce(1).write.json(f"{self.path}/commits/{attempt}")
+        self.spark.createDataFrame([(batch, self.tokenizer, attempt)], COMMITS).coalesce(1).write.json(f"{self.path}/commits/{attempt}")
         return True
 
     def totals(self) -> DataFrame:

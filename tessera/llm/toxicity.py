@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.language import held_out
@@ -16,7 +16,6 @@ from tessera.sources.files import load_table
 
 #: The lexicon and the weights are fitted on so many labelled documents at most.
 MAX_LABELLED = 20_000
-MAX_TERMS = 400
 MIN_DOCUMENTS = 4
 STEM_LETTERS = range(4, 9)
 
@@ -40,7 +39,7 @@ class Lexicon:
 
     A term that ends in ``*`` is a stem and matches every word that begins with
     it. A whole word of ``FUZZY_LETTERS`` or more also matches with one letter
-    left out, added or changed. Words that leave the trie are given up at once.
+    left out, added or changed, or with two neighbours swapped. Words that leave the trie are given up at once.
     """
 
     def __init__(self, terms: dict[str, float]) -> None:
@@ -63,27 +62,37 @@ class Lexicon:
         self.states: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
         self.stem_weights: list[float] = []
-        self.start = self._number({(0, 0)})
+        self.start = self._number({(0, 0, "")})
         self.known: dict[str, float] = {}
 
-    def _number(self, places: set[tuple[int, int]]) -> int:
-        """The number of the automaton's state at ``places`` (node, edits), with those reached by leaving a letter out."""
-        state = frozenset(places | {(child, 1) for node, edits in places if not edits for child in self.children[node].values()})
+    def _number(self, places: set[tuple[int, int, str]]) -> int:
+        """The number of the automaton's state at ``places``, with those reached by leaving a letter out.
+
+        A place is a node, the edits so far, and the letter that must follow to complete a swap.
+        """
+        state = frozenset(places | {(child, 1, "") for node, edits, _ in places if not edits for child in self.children[node].values()})
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
             self.moves.append({})
-            self.stem_weights.append(max([0.0, *(self.stem[node] for node, edits in state if not edits)]))
+            self.stem_weights.append(max([0.0, *(self.stem[node] for node, edits, _ in state if not edits)]))
         return self.numbers[state]
 
     def _move(self, state: int, letter: str) -> int:
         after = set()
-        for node, edits in self.states[state]:
+        for node, edits, awaited in self.states[state]:
+            if awaited:
+                if letter == awaited:
+                    after.add((node, 1, ""))
+                continue
             if letter in self.children[node]:
-                after.add((self.children[node][letter], edits))
+                after.add((self.children[node][letter], edits, ""))
             if not edits:
-                after.add((node, 1))
-                after.update((child, 1) for child in self.children[node].values())
+                after.add((node, 1, ""))
+                for other, child in self.children[node].items():
+                    after.add((child, 1, ""))
+                    if letter in self.children[child]:
+                        after.add((self.children[child][letter], 1, other))
         self.moves[state][letter] = found = self._number(after)
         return found
 
@@ -100,7 +109,7 @@ class Lexicon:
                 break
             if self.stem_weights[state] > found:
                 found = self.stem_weights[state]
-        ends = (self.fuzzy[node] if edits else self.word[node] for node, edits in self.states[state])
+        ends = (self.fuzzy[node] if edits else self.word[node] for node, edits, awaited in self.states[state] if not awaited)
         if len(self.known) >= _CACHED_WORDS:
             self.known.clear()
         self.known[word] = found = max(found, max(ends, default=0.0))
@@ -130,18 +139,26 @@ def text_features(text: str | None, lexicon: Lexicon) -> list[float]:
 
 
 def learn_terms(labelled: DataFrame) -> dict[str, float]:
-    """Words and stems that mark toxic texts, with smoothed log-odds, from ``text`` and ``toxic``."""
+    """Words and stems that mark toxic texts, with smoothed log-odds, from ``text`` and ``toxic``.
+
+    Stems that occur in no other texts than a longer stem or word are left out.
+    """
     split = F.array_distinct(words(F.lower("text"), r"[^\p{L}]+"))
-    stems = F.flatten(F.array(*(F.transform(F.filter("words", lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.concat(
-        F.substring(w, 1, n), F.lit("*"))) for n in STEM_LETTERS)))
+
+    def stems_of(size: int) -> Column:
+        return F.transform(F.filter("words", lambda w: F.length(w) >= size), lambda w: F.concat(F.substring(w, 1, size), F.lit("*")))
+
+    stems = F.flatten(F.array(*map(stems_of, STEM_LETTERS)))
     terms = labelled.select("toxic", split.alias("words")).select(
         "toxic", F.explode(F.array_distinct(F.concat(F.filter("words", lambda w: F.length(w) >= STEM_LETTERS[0]), stems))).alias("term"))
     toxic, clean = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     counts = terms.groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
     odds = F.log((F.col("bad") + 0.1) / (toxic + 1)) - F.log((F.col("good") + 0.1) / (clean + 1))
     found = counts.filter(F.col("bad") >= MIN_DOCUMENTS).withColumn("weight", odds).filter("weight > 2.5")
-    best = found.orderBy(F.desc(F.col("bad") * F.col("weight")), "term").limit(MAX_TERMS)
-    return {r.term: r.weight for r in best.collect()}
+    found = {r.term: r for r in found.collect()}
+    needless = {stem for term, r in found.items() for n in STEM_LETTERS if (stem := f"{term[:n]}*") != term and n <= len(term.rstrip("*"))
+                and stem in found and (found[stem].bad, found[stem].good) == (r.bad, r.good)}
+    return {term: r.weight for term, r in found.items() if term not in needless}
 
 
 def _fit(features: np.ndarray, toxic: np.ndarray, rounds: int = 30, penalty: float = 1e-2) -> np.ndarray:

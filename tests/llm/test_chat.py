@@ -43,6 +43,24 @@ def test_any_text_comes_back(spark, text):
     assert found.turns_sha256 == hashlib.sha256(f"user\n{text}\nassistant\n{text}\n".encode()).hexdigest()
 
 
+def test_very_long_texts(spark):
+    """Texts beyond the 20 million characters that Spark's parser takes come through."""
+    text = "ab\n" * 7_000_000
+    assert turns(spark, [json.dumps({"prompt": text}), json.dumps({"prompt": "short"})]) == [(0, "user", text), (1, "user", "short")]
+
+
+def test_both_parsers_agree(spark, monkeypatch):
+    """The records are made up for the test."""
+    records = [
+        {"prompt": "a", "completion": "b"}, {"messages": [{"role": "system", "content": "e"}, {"role": "user", "content": None}]}, {"messages": []},
+        {"conversations": [{"from": "human", "value": 5}, {"from": "gpt", "value": "g"}]}, {"role": None, "content": "h"}, {"title": "i"}, [1], "x", None,
+        {"messages": [{"role": "user", "content": "a"}, {"role": "user"}]}, {"instruction": "i", "input": "", "output": "o"}]
+    records = [*map(json.dumps, records), "no json", None]
+    by_spark = turns(spark, records)
+    monkeypatch.setattr(chat, "PARSED_CHARS", 0)
+    assert turns(spark, records) == by_spark
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "conv_id long, turn long, record string, text string")
     assert chat.conversation_digests(chat.format_turns(chat.canonical_turns(df))).count() == 0

@@ -89,6 +89,34 @@ def test_large_groups_lose_no_connection(spark, spread):
     assert alone + found.select("component").distinct().count() == len(groups)
 
 
+def test_large_keys_are_split(spark, monkeypatch):
+    """One template's variants share most keys; split groups give the same components as whole ones."""
+    random = np.random.default_rng(5)
+    bits = sorted({int(np.bitwise_xor.reduce(np.uint64(1) << random.integers(0, 62, 5, np.uint64))) for _ in range(4000)})
+    classes = spark.createDataFrame([(b, b) for b in bits], "bits long, node long")
+    whole = {tuple(r) for r in simhash.connected_components(simhash.fingerprint_links(classes)).collect()}
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 50)
+    assert {tuple(r) for r in simhash.connected_components(simhash.fingerprint_links(classes)).collect()} == whole
+
+
+def test_rows_without_id_link_others(spark, monkeypatch):
+    """The texts stand for fingerprints 0, 7 and 63, each within three bits of the next."""
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, _: docs.select("doc_id", F.col("text").cast("long").alias("bits")))
+    docs = spark.createDataFrame([(1, "0"), (None, "7"), (2, "63"), (3, "4095"), (None, "65535")], "doc_id long, text string")
+    found = {(r.doc_id, int(r.fingerprint, 16), r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {(1, 0, 1), (None, 7, 1), (2, 63, 1), (3, 4095, 3), (None, 65535, None)}
+
+
+def test_documents_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("one", "two", "three", "four", "five")]
+    rows = [(7, texts[0], "a", 1), (7, texts[1], "a", 1), (None, texts[2], None, 1), (None, texts[3], "a", 1), (8, texts[4], "a", 1), (9, texts[4], "a", 2)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string, `__copies` int")
+    assert Counter(map(tuple, simhash.drop_near_duplicates(docs).collect())) == Counter(rows[:5])
+    mixed = Counter(map(tuple, mixing.take_mix(docs, weights=(1.0,)).collect()))
+    assert set(mixed) <= set(rows) and sum(mixed.values()) in (6, 7, 8)
+    assert set(mixing.take_mix(docs.filter("doc_id IS NULL"), weights=(1.0,)).collect()) == set(docs.filter("doc_id IS NULL").collect())
+
+
 def test_mix_meets_targets(documents):
     rows = mixing.mix_sources(documents).collect()
     assert sorted(rows) == sorted(mixing.mix_sources(documents.repartition(7)).collect())
@@ -109,6 +137,32 @@ def test_targets_stop_at_three_times_the_size(spark):
     assert found == {"a": pytest.approx(97 * 1 / 5), "b": 3, "c": pytest.approx(97 * 3 / 5), None: pytest.approx(97 * 1 / 5)}
 
 
+def test_contamination_equals_a_plain_search(spark, documents, data_root):
+    """Every window of every item is looked for at every place."""
+    def words_of(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+
+    items = spark.read.parquet(os.path.join(data_root, "sf0.001", "benchmark.parquet"))
+    rows = documents.unionByName(spark.createDataFrame(ODD, SCHEMA).select(*documents.columns))
+    windows = {}
+    for r in items.collect():
+        item = words_of(r.text)
+        for i in range(max(len(item) - 9, 1) if item else 0):
+            windows.setdefault(tuple(item[i:i + 10]), set()).add(str(r.item_id))
+    sizes, want = {len(w) for w in windows}, Counter()
+    for r in rows.collect():
+        text, hit, found = words_of(r.text), set(), set()
+        for size in sizes:
+            for i in range(len(text) - size + 1):
+                if ids := windows.get(tuple(text[i:i + size])):
+                    hit.update(range(i, i + size))
+                    found |= ids
+        want[r.doc_id, len(text), len(hit), tuple(sorted(found)), bool(hit)] += 1
+    got = decontaminate.contamination(rows, items).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.found_items), r.contaminated) for r in got) == want
+    assert any(r.contaminated for r in got)
+
+
 def test_contamination_counts_covered_words(spark):
     item = " ".join("abcdefghijkl")
     docs = spark.createDataFrame([
@@ -119,6 +173,26 @@ def test_contamination_counts_covered_words(spark):
         (14, 12, ["10"]), (12, 11, ["10"]), (9, 0, []), (4, 4, ["9"]), (0, 0, [])]
 
 
+def test_certain_secrets_equal_a_plain_search(spark, documents):
+    """The credentials in the added rows are made up for the test."""
+    added = [(10_001, "😀 API-KEY='ab' apikey: 'abcdefgh12' token==x passwd=12345678"), (10_002, "AKIA" + "Z" * 12 + " AKIAB " + "f0" * 20 + "\n" + "e" * 31),
+             (10_003, None), (10_004, "token=" + "a1" * 100_000), (10_005, "secret secret = password:abcdefgh")]
+    rows = documents.select("doc_id", "text").union(spark.createDataFrame(added, "doc_id long, text string"))
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [(re.compile(assign, re.I | re.A), 2, 8), (re.compile("AKIA[A-Z0-9]+"), 0, 16), (re.compile("[0-9a-f]+"), 0, 32)]
+    found = rows_by_id(secrets.secret_spans(rows))
+    for r in rows.collect():
+        want = sorted((m.start(), k, m.end()) for k, (pattern, group, least) in enumerate(kinds)
+                      for m in pattern.finditer(r.text or "") if len(m[group]) >= least)
+        assert [tuple(s) for s in found[r.doc_id].spans if s.kind < 3] == want
+
+
+def test_secrets_are_counted_by_kind(spark, data_root):
+    for r in secrets.run_secret_scan(spark, os.path.join(data_root, "sf0.001")).collect():
+        kinds = [span.split(":")[0] for span in r.spans.split(",")]
+        assert [r.n_assign, r.n_access, r.n_hex] == [kinds.count(kind) for kind in ("assign", "access", "hex")]
+
+
 def test_weak_parts_need_a_complement(spark):
     """The credentials are made up for the test."""
     account, secret, place = "user: jane.doe", 'token="abcd1234efgh"', "https://api.example.org/v1"
@@ -158,7 +232,10 @@ def test_repeated_runs_are_counted(documents):
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[r.doc_id])
         runs = Counter(zip(*(words[i:] for i in range(5))))
         covered = {i + k for i in range(len(words) - 4) if runs[tuple(words[i:i + 5])] > 1 for k in range(5)}
-        assert (r.n_words, r.n_repeat_words) == (len(words), len(covered))
+        lines = [line for line in texts[r.doc_id].split("\n") if line.strip(" \t\n\v\f\r")]
+        assert (r.n_words, r.n_repeat_words, r.word_chars) == (len(words), len(covered), sum(map(len, words)))
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", texts[r.doc_id])), len(lines) - len(set(lines)))
+        assert r.base_failed == (len(words) < 10 or 5 * len(covered) > len(words)) and r.kept <= (not r.base_failed)
 
 
 def test_languages_of_held_out_documents(documents):
@@ -183,8 +260,16 @@ def test_unlearned_languages_are_rejected(spark, sf001):
 
 def test_lexicon_matches_words_with_one_edit():
     lexicon = toxicity.Lexicon({"idiot": 3.0, "scum": 2.0, "réeux*": 1.0})
-    matched = {w: lexicon.weight(w) for w in ("idiot", "idot", "idiiot", "1diot", "idiots", "idi", "idoit", "scum", "scm", "réeuxment", "réeu")}
-    assert matched == {"idiot": 3, "idot": 3, "idiiot": 3, "1diot": 3, "idiots": 3, "idi": 0, "idoit": 0, "scum": 2, "scm": 0, "réeuxment": 1, "réeu": 0}
+    matched = {w: lexicon.weight(w) for w in ("idiot", "idot", "idiiot", "1diot", "idiots", "idi", "idoit", "diiot", "idtoi", "scum", "scm", "réeuxment", "réeu")}
+    assert matched == {"idiot": 3, "idot": 3, "idiiot": 3, "1diot": 3, "idiots": 3, "idi": 0, "idoit": 3, "diiot": 3, "idtoi": 0, "scum": 2, "scm": 0, "réeuxment": 1, "réeu": 0}
+
+
+def test_stems_that_add_nothing_are_left_out(spark):
+    """Every term over the bar counts, however many there are; the words are made up for the test."""
+    words = [f"{a}{b}{c}zz{a}" for a in "bcdfghjk" for b in "aeiou" for c in "lmnprstvwxz"]
+    texts = [(1, " ".join(words)) for _ in range(5)] + [(0, "clean words only") for _ in range(200)]
+    found = toxicity.learn_terms(spark.createDataFrame(texts, "toxic int, text string"))
+    assert set(found) == set(words) and len(words) > 400
 
 
 def test_quoted_terms_count_apart():

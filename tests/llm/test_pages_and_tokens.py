@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 
@@ -30,6 +31,32 @@ def test_wrappers_keep_the_article(page):
     assert page_text.main_text(page.format(PARTS)) == PARTS
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><section><p>{0}</p><p>{0}</p></section><section><h2>More</h2><p>Short.</p></section></article>", "{0} {0} More Short."),
+    ("<main><h1>Title</h1><p class=byline>By me</p><div class=body><p>{0}</p><p>{0}</p></div><p>The end.</p></main>", "Title By me {0} {0} The end."),
+    ("<body><div class=top><a href=x>Home</a></div><div class=post><h1>Title</h1><div class=body><p>{0}</p><p>{0}</p></div><p>The end.</p></div>"
+     "<footer>x</footer></body>", "Title {0} {0} The end."),
+    ("<body><div class=text><p>Short text.</p></div><div class=comment-section><p>{0}</p></div></body>", "Short text."),
+])
+def test_articles_stay_whole(page, text):
+    assert page_text.main_text(page.format(PARTS)) == text.format(PARTS)
+
+
+@pytest.mark.parametrize("name", """
+    comments-list user-comments comment-section reader-comments site-footer ad-slot sidebar-left newsletter-signup top-nav main-menu related-posts
+""".split())
+def test_names_of_surroundings(name):
+    other = f"<div class={name}><p>Other words of some length, written by someone else than the author.</p></div>"
+    assert page_text.main_text(f"<body><div class=x><p>{PARTS}</p><p>{PARTS}</p></div>{other}</body>") == f"{PARTS} {PARTS}"
+    assert page_text.main_text(f"<body><article><p>{PARTS}</p>{other}<p>End.</p></article></body>") == f"{PARTS} End."
+
+
+def test_deep_pages_take_linear_time():
+    start = time.process_time()
+    assert page_text.main_text("<div>" * 100_000 + PARTS + "</span></p></x>" * 50_000) == PARTS
+    assert time.process_time() - start < 30
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "<p>é</p>", "y"), (2, None, "<p>é</p>", "y")],
                                   "page_id long, url string, html string, text string")
@@ -66,6 +93,13 @@ def test_a_broken_commit_can_be_repeated(spark, tmp_dir, monkeypatch):
     assert [r.tokens for r in rollup.totals().collect()] == [4]
 
 
+def test_one_batch_under_two_tokenizers(spark, tmp_dir):
+    changes = spark.createDataFrame([(1, 1, False, "s", "en", 5)], "doc_id long, revision long, deleted boolean, source string, lang string, tokens int")
+    first, second = (TokenRollup(spark, tmp_dir + "/rollup", name) for name in ("old", "new"))
+    assert [first.commit("b", changes), second.commit("b", changes), first.commit("b", changes), second.commit("b", changes)] == [True, True, False, False]
+    assert sorted(map(tuple, second.totals().collect())) == [("s", "en", "new", 1, 5), ("s", "en", "old", 1, 5)]
+
+
 def test_counts_made_before_need_no_text(spark, tmp_dir):
     schema = "doc_id long, revision long, deleted boolean, source string, lang string, tokens int"
     rollup = TokenRollup(spark, tmp_dir + "/rollup", "byte_bpe_50k")
