@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import coordinate
+from tessera.sources.files import filesystem
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Rough bytes per zone-cell row and per edge held in it, used for the size check.
@@ -304,6 +305,26 @@ def materialized_index(zones: DataFrame, geometry: str, cell_size: float, payloa
     return built
 
 
+#: Points that take less than this on disk for each core are spread over all cores.
+_SMALL_BYTES = 16 * 1024 * 1024
+
+
+def _spread_small(points: DataFrame) -> DataFrame:
+    """Points from a few small files, dealt out to all cores, since the exact test takes more time than a small shuffle.
+
+    Files of unknown size and larger inputs stay as the scan splits them.
+    """
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    files = [] if points.isStreaming else points.inputFiles()
+    if not 0 < len(files) < cores:
+        return points
+    try:
+        size = sum(fs.get_file_info(path).size or 0 for fs, path in map(filesystem, (f.removeprefix("file:") for f in files)))
+    except (OSError, ValueError):
+        return points
+    return points.repartition(cores) if size < _SMALL_BYTES * cores else points
+
+
 def zone_matches(
     points: DataFrame,
     zones: DataFrame,
@@ -327,7 +348,7 @@ def zone_matches(
     if clash:
         raise ValueError(f"zone columns clash with point columns: {sorted(clash)}")
     px, py = _coordinate_of(points, x), _coordinate_of(points, y)
-    joined = points.select("*", px.alias("_px"), py.alias("_py"))
+    joined = _spread_small(points).select("*", px.alias("_px"), py.alias("_py"))
     levels = [(zones, cell_size)] if cell_size else _levels(zones, geometry)
     for n, (part, size) in enumerate(levels):
         # Built once and checkpointed to the shared folder: the size check and the

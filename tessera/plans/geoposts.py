@@ -20,7 +20,7 @@ from tessera.operators.spatial import points_without_zone, spatial_join
 from tessera.operators.spatial_sql import point_in_zone_sql
 from tessera.plans.zones import read_zone_shapefile
 from tessera.session import fresh_path
-from tessera.sources.files import load_table, read_tsv, write_parquet
+from tessera.sources.files import load_table, read_points, write_parquet
 
 GEO_POST_SCHEMA = "id bigint, Timestamp string, Text string, Longitude string, Latitude string"
 DEFAULT_KEYWORD = "concert"
@@ -55,9 +55,12 @@ def geotag_posts(geo: DataFrame, counties: DataFrame) -> DataFrame:
     return j.select("CountyID", keywords(F.col("Text")).alias("keywords"), "Timestamp")
 
 
-def read_geo_posts(spark: SparkSession, path: str, null_value: str = "\\N") -> DataFrame:
-    """A headed TSV of geotagged posts with all-text columns."""
-    return read_tsv(spark, path, schema=GEO_POST_SCHEMA, quote='"', null_value=null_value)
+def read_geo_posts(spark: SparkSession, path: str, escaped: bool = True) -> DataFrame:
+    """A headed TSV of geotagged posts with all-text columns and a ``point``.
+
+    By default line breaks and nulls are escaped, as ``write_csv`` does it.
+    """
+    return read_points(spark, path, "Longitude", "Latitude", schema=GEO_POST_SCHEMA, escaped=escaped)
 
 
 def run_geotag_posts(spark: SparkSession, tsv_path: str, counties: DataFrame, out: str) -> DataFrame:
@@ -153,7 +156,8 @@ def run_post_density_map(spark: SparkSession, tsv_path: str, shapefile: str, out
     """From a TSV of posts and a Shapefile of counties to one Shapefile set with the post density, read back."""
     from tessera.sources.shapefile import read_shapefile, write_shapefile
 
-    result = post_density(read_geo_posts(spark, tsv_path), read_zone_shapefile(spark, shapefile))
+    points = read_geo_posts(spark, tsv_path).select(F.col("point.x").alias("Longitude"), F.col("point.y").alias("Latitude"))
+    result = post_density(points, read_zone_shapefile(spark, shapefile))
     write_shapefile(result, out, single_file=True)
     return read_shapefile(spark, out).select(
         "GEOID", "NAME", "geometry", F.col("posts").cast("bigint"), F.col("density").cast("double"))

@@ -1,33 +1,25 @@
-"""A lasting table of access-log records, filled file by file.
+"""A lasting table of access-log records, filled as log files arrive.
 
-Log files arrive in any order, and some arrive again. Each load of a file gets
-its own folders, so loads of different files may run side by side:
-
-* ``rows/load=<id>/day=<date>/``  typed records
-* ``quarantine/load=<id>/``       lines that are no complete record, unchanged
-* ``loads/<id>/``                 the file's name and the time of the load
-
-A load counts once its entry in ``loads`` exists, and of several loads of a file
-the latest holds. What a broken load left behind is never read, so a load can
-simply be run again.
+Files arrive in any order, and some arrive again. Each delivery is appended to
+one Parquet table, stored by day, with the time of its load. Of several loads of
+a file the latest holds, so a delivery can simply be loaded again, also after a
+load that broke off.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_day, in_calendar
-from tessera.plans.logs import _DAY_SQL, _LOG_RECORDS_SQL, parse_log
+from tessera.plans.logs import _DAY_SQL, _LOG_RECORDS_SQL, is_header, log_fields
+from tessera.sources.files import read_appended
 
-RECORDS = ("line_no long, file_name string, day date, host string, logname string, time long, method string, url string, "
-           "response int, bytes long")
-QUARANTINED = "line_no long, file_name string, line string"
-LOADS = "file_name string, load string, loaded_at long"
+RECORDS = ["line_no", "file_name", "day", "host", "logname", "time", "method", "url", "response", "bytes"]
+STORED = ("line_no long, file_name string, host string, logname string, time long, method string, url string, "
+          "response int, bytes long, line string, loaded_at long, day date")
 
 
 class LogTable:
@@ -36,44 +28,34 @@ class LogTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
 
-    def load(self, file_name: str | None, lines: DataFrame) -> None:
-        """Store the ``lines`` (``line_no``, ``line``) of one file in place of those it had before.
+    def load(self, lines: DataFrame) -> None:
+        """Store all ``lines`` (``line_no``, ``file_name``, ``line``) of some files in place of those the files had before.
 
-        Headers are left out. A line needs seven fields, a response and a time
-        within the years 1 to 9999 to be a record; any other is quarantined.
-        Repeated lines stay. Loads of the same file must not overlap.
+        A line needs seven fields, a response and a time within the years 1 to
+        9999 to be a record; any other is kept unchanged, without a day. Repeated
+        lines stay. One job loads any number of files.
         """
-        load = uuid.uuid4().hex
-        named = lines.select("line_no", F.lit(file_name).cast("string").alias("file_name"), F.col("line").alias("raw"),
-                             F.coalesce("line", F.lit("")).alias("line"))
-        parsed = parse_log(named).withColumn("day", epoch_day(in_calendar(F.col("time"))))
-        complete = (F.col("n_fields") >= 7) & F.col("response").isNotNull() & F.col("day").isNotNull()
-        columns = [c.split()[0] for c in RECORDS.split(", ")]
-        parsed.filter(complete).select(*columns).write.partitionBy("day").parquet(f"{self.path}/rows/load={load}")
-        parsed.filter(~complete).select("line_no", "file_name", F.col("raw").alias("line")).write.parquet(
-            f"{self.path}/quarantine/load={load}")
-        entry = self.spark.createDataFrame([(file_name, load, time.time_ns())], LOADS)
-        entry.coalesce(1).write.json(f"{self.path}/loads/{load}")
-
-    def _read(self, part: str, schema: str) -> DataFrame:
-        """The rows of ``part`` that belong to the latest load of their file."""
-        try:
-            loads = self.spark.read.schema(LOADS).json(f"{self.path}/loads/*")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
-        latest = loads.groupBy("file_name").agg(F.max_by("load", F.struct("loaded_at", "load")).alias("load"))
-        stored = self.spark.read.schema(f"{schema}, load string").parquet(f"{self.path}/{part}")
-        return stored.join(latest.select("load"), "load", "left_semi").select(*(c.split()[0] for c in schema.split(", ")))
+        parsed = log_fields(lines.select("line_no", "file_name", F.col("line").alias("raw"), F.coalesce("line", F.lit("")).alias("line")))
+        complete = ~is_header(F.col("line")) & (F.col("n_fields") >= 7) & F.col("response").isNotNull()
+        parsed = parsed.withColumn("day", F.when(complete, epoch_day(in_calendar(F.col("time")))))
+        parsed = parsed.withColumns({"line": F.when(F.col("day").isNull(), F.col("raw")), "loaded_at": F.lit(time.time_ns())})
+        stored = [column.split()[0] for column in STORED.split(", ")]
+        parsed.select(*stored).write.partitionBy("day").mode("append").parquet(self.path)
+
+    def _latest(self) -> DataFrame:
+        """What the latest load of each file stored."""
+        stored = read_appended(self.spark, self.path, STORED)
+        latest = stored.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at")).toDF("name", "at")
+        return stored.join(latest, F.col("file_name").eqNullSafe(F.col("name")) & (F.col("loaded_at") == F.col("at")), "left_semi")
 
     def records(self) -> DataFrame:
-        """One row for each record; a filter on ``day`` reads only the folders of those days."""
-        return self._read("rows", RECORDS)
+        """One row for each record; rows of a day lie together."""
+        return self._latest().filter("day IS NOT NULL").select(*RECORDS)
 
     def quarantined(self) -> DataFrame:
-        """``line_no``, ``file_name`` and ``line`` of the lines that are no complete record."""
-        return self._read("quarantine", QUARANTINED)
+        """``line_no``, ``file_name`` and ``line`` of the lines that are neither record nor header."""
+        lines = self._latest().filter("day IS NULL").select("line_no", "file_name", "line")
+        return lines.filter(F.coalesce(~is_header(F.col("line")), F.lit(True)))
 
 
 LOADED_RECORDS_SQL = _LOG_RECORDS_SQL + f"""

@@ -43,8 +43,13 @@ def drop_header(lines: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
 def parse_log(lines: DataFrame) -> DataFrame:
     """Records of the non-header lines, typed; keeps every input column and adds
     the seven fields plus ``n_fields``."""
+    return log_fields(drop_header(lines))
+
+
+def log_fields(lines: DataFrame) -> DataFrame:
+    """``lines`` with the seven typed fields of each and ``n_fields``."""
     parts = F.split(F.col("line"), "\t", -1)
-    return drop_header(lines).select(
+    return lines.select(
         "*",
         field(parts, 0).alias("host"),
         field(parts, 1).alias("logname"),

@@ -1,141 +1,54 @@
-"""Incremental upsert of sighting batches into a prepared table.
+"""Upsert of sighting batches into a prepared table.
 
-Rule: per ``global_unique_identifier`` the stored record is the one with the
-greatest ``last_edited_date`` seen so far; an older or equal version never
-replaces it. Because the rule is a maximum, the result does not depend on the
-order of batches, and merging a batch twice changes nothing.
+Rule: per ``global_unique_identifier`` the record with the greatest
+``last_edited_date`` seen so far holds; an older or equal version never replaces
+it. Because the rule is a maximum, the result does not depend on the order of
+batches, and merging a batch twice, or again after a merge that broke off,
+changes nothing.
 
-Layout under the table folder:
-
-* ``v<N>-<id>/current/_bucket=<b>/``  latest raw record per identifier
-* ``v<N>-<id>/prepared/_bucket=<b>/`` those records prepared with their ZIP area
-* ``_manifests/<N>.json``             which version folder holds each bucket
-
-Identifiers are hashed into ``buckets``; a merge rewrites only the buckets its
-batch touches (choose enough buckets that one holds about a file's worth of
-rows, thousands for a large archive) and then commits by writing the next manifest (written under a
-temporary name and moved into place). A merge stopped before its manifest
-leaves only unreferenced folders, so rerunning it starts from the last
-committed state. The current records are kept even when their point lies in
-no ZIP area, so a late older version cannot come back.
+Each batch is prepared once and appended to one Parquet table; reading picks the
+latest version of each record. Records whose point lies in no ZIP area are
+stored too, so that an older version inside one cannot come back.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.sightings import current_records, prepare_sightings
-from tessera.sources.files import filesystem
+from tessera.operators.spatial import zone_matches
+from tessera.plans.sightings import PREPARED_COLUMNS, current_records, upper_names
+from tessera.sources.files import read_appended
 
 MERGED_COLUMNS = [
     "GLOBAL_UNIQUE_IDENTIFIER", "LAST_EDITED_DATE", "x", "y", "CATEGORY", "COMMON_NAME", "SCIENTIFIC_NAME",
     "OBSERVATION_COUNT", "OBSERVATION_DATE", "ZIPCode",
 ]
-MERGED_SCHEMA = (
+STORED = (
     "GLOBAL_UNIQUE_IDENTIFIER string, LAST_EDITED_DATE timestamp, x double, y double, CATEGORY string, "
-    "COMMON_NAME string, SCIENTIFIC_NAME string, OBSERVATION_COUNT string, OBSERVATION_DATE string, ZIPCode string"
+    "COMMON_NAME string, SCIENTIFIC_NAME string, OBSERVATION_COUNT string, OBSERVATION_DATE string, zones array<struct<ZIPCode:string>>"
 )
 
 
-def _bucket(buckets: int):
-    # Column names resolve case-insensitively, so this serves raw and prepared rows.
-    return F.pmod(F.xxhash64(F.col("global_unique_identifier")), F.lit(buckets)).cast("int")
-
-
 class SightingsTable:
-    """A prepared sightings table that accepts batches of raw export rows."""
-
-    def __init__(self, spark: SparkSession, path: str, zips: DataFrame, buckets: int = 64):
-        self.spark, self.path, self.zips, self.buckets = spark, path, zips, buckets
-        self.fs, self.base = filesystem(path)
+    """A prepared sightings table below ``path`` that accepts batches of raw export rows."""
 
-    # -- manifests
-    def _manifest_dir(self) -> str:
-        return os.path.join(self.base, "_manifests")
+    def __init__(self, spark: SparkSession, path: str, zips: DataFrame) -> None:
+        self.spark, self.path = spark, path
+        self.zips = zips.select(F.col("ZCTA5CE10").alias("ZIPCode"), "geometry")
 
-    def _latest(self) -> tuple[int, dict]:
-        import pyarrow.fs as pafs
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert one batch of raw rows (the export's columns, any case)."""
+        rows = upper_names(current_records(batch.toDF(*map(str.lower, batch.columns)))).select(*PREPARED_COLUMNS, "LAST_EDITED_DATE")
+        placed = zone_matches(rows, self.zips, name="zones")
+        placed.select(*(column.split()[0] for column in STORED.split(", "))).write.mode("append").parquet(self.path)
 
-        d = self._manifest_dir()
-        if self.fs.get_file_info(d).type != pafs.FileType.Directory:
-            return 0, {"buckets": self.buckets, "parts": {}}
-        names = [os.path.basename(i.path) for i in self.fs.get_file_info(pafs.FileSelector(d))]
-        versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-        if not versions:
-            return 0, {"buckets": self.buckets, "parts": {}}
-        with self.fs.open_input_file(os.path.join(d, f"{versions[-1]:010d}.json")) as f:
-            return versions[-1], json.loads(f.read().decode("utf-8"))
-
-    def _commit(self, version: int, manifest: dict) -> None:
-        d = self._manifest_dir()
-        self.fs.create_dir(d, recursive=True)
-        import pyarrow.fs as pafs
-
-        target = os.path.join(d, f"{version:010d}.json")
-        if self.fs.get_file_info(target).type != pafs.FileType.NotFound:
-            raise RuntimeError(f"another merge has committed version {version}; merge the batch again")
-        tmp = os.path.join(d, f".{version:010d}-{uuid.uuid4().hex}.tmp")
-        with self.fs.open_output_stream(tmp) as out:
-            out.write(json.dumps(manifest, sort_keys=True).encode("utf-8"))
-        self.fs.move(tmp, target)
-
-    def _paths(self, manifest: dict, kind: str, buckets=None) -> list[str]:
-        parts = manifest["parts"]
-        chosen = parts if buckets is None else {b: parts[b] for b in map(str, buckets) if b in parts}
-        return [os.path.join(self.base, folder, kind, f"_bucket={b}") for b, folder in sorted(chosen.items())]
-
-    # -- reading
-    def current(self) -> DataFrame | None:
-        _, manifest = self._latest()
-        paths = self._paths(manifest, "current")
-        return self.spark.read.parquet(*paths) if paths else None
+    def current(self) -> DataFrame:
+        """The latest version of each record, with the array ``zones`` of the ZIP areas that hold its point."""
+        stored = read_appended(self.spark, self.path, STORED)
+        latest = stored.groupBy("GLOBAL_UNIQUE_IDENTIFIER").agg(F.max_by(F.struct(*stored.columns), "LAST_EDITED_DATE").alias("row"))
+        return latest.select("row.*")
 
     def read(self) -> DataFrame:
         """The prepared table: current records placed in ZIP areas, plus ``LAST_EDITED_DATE``."""
-        _, manifest = self._latest()
-        paths = self._paths(manifest, "prepared")
-        if not paths:
-            return self.spark.createDataFrame([], MERGED_SCHEMA)
-        return self.spark.read.schema(MERGED_SCHEMA).parquet(*paths).select(*MERGED_COLUMNS)
-
-    # -- merging
-    def merge(self, batch: DataFrame) -> int:
-        """Upsert one batch of raw rows (the export's columns, any case). Returns the committed version."""
-        version, manifest = self._latest()
-        if manifest.get("buckets", self.buckets) != self.buckets:
-            raise ValueError("bucket count differs from the stored table")
-        latest = current_records(batch).withColumn("_bucket", _bucket(self.buckets))
-        # One row per bucket reaches the driver: bounded by ``buckets``.
-        touched = sorted(r["_bucket"] for r in batch.filter("global_unique_identifier IS NOT NULL").select(
-            _bucket(self.buckets).alias("_bucket")).distinct().collect())
-        if not touched:
-            return version
-        old_paths = self._paths(manifest, "current", touched)
-        combined = latest
-        if old_paths:
-            old = self.spark.read.parquet(*old_paths).withColumn("_bucket", _bucket(self.buckets))
-            combined = old.select(*latest.columns).unionByName(latest)
-        merged = current_records(combined.drop("_bucket")).withColumn("_bucket", _bucket(self.buckets))
-        folder = f"v{version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        cur_dir = os.path.join(self.base, folder, "current")
-        merged.repartition("_bucket").write.partitionBy("_bucket").parquet(cur_dir)
-        stored = self.spark.read.parquet(cur_dir)
-        prepared = prepare_sightings(stored.drop("_bucket").withColumnRenamed("last_edited_date", "LAST_EDITED_DATE"),
-                                     self.zips, extra=["LAST_EDITED_DATE"])
-        prepared = prepared.withColumn("_bucket", _bucket(self.buckets))
-        prep_dir = os.path.join(self.base, folder, "prepared")
-        prepared.select(*MERGED_COLUMNS, "_bucket").repartition("_bucket").write.partitionBy("_bucket").parquet(prep_dir)
-        # Buckets the batch touched whose prepared part is empty still need a (possibly empty) folder.
-        for b in touched:
-            p = os.path.join(prep_dir, f"_bucket={b}")
-            self.fs.create_dir(p, recursive=True)
-        parts = dict(manifest["parts"])
-        for b in touched:
-            parts[str(b)] = folder
-        self._commit(version + 1, {"buckets": self.buckets, "parts": parts})
-        return version + 1
+        return self.current().select("*", F.inline("zones")).select(*MERGED_COLUMNS)

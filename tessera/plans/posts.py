@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from tessera.functions.nested import hashtag_texts, prune_struct
 from tessera.functions.numeric import ratio
-from tessera.functions.text import to_long, trim_ws
+from tessera.functions.text import INTEGER_PATTERN, to_long, trim_ws
 from tessera.functions.time import epoch_ms_day, millis_in_calendar, millis_to_timestamp
 from tessera.operators.relational import pearson, top_k, top_k_per_group
 from tessera.operators.sessions import sessionize
@@ -311,10 +311,13 @@ def posts_per_day_by_lang(posts: DataFrame) -> DataFrame:
 
 
 def posts_validation(raw: DataFrame) -> DataFrame:
-    """One row ``id, problem`` per problem of a raw post (bad_time, no_user, no_followers, empty_country)."""
-    ms = time_ms_of(raw)
+    """One row ``id, problem`` per problem of a raw post (bad_time, no_user, no_followers, empty_country).
+
+    A time is bad if it is no whole number, not if it lies far from today.
+    """
+    is_whole = F.coalesce(trim_ws(F.col("timestamp_ms")).rlike(INTEGER_PATTERN), F.lit(False))
     problems = F.array(
-        F.when(ms.isNull(), F.lit("bad_time")),
+        F.when(~is_whole, F.lit("bad_time")),
         F.when(F.col("user").isNull(), F.lit("no_user")),
         F.when(F.col("user").isNotNull() & F.col("user.followers_count").isNull(), F.lit("no_followers")),
         F.when(F.col("place").isNotNull() & F.coalesce(F.col("place.country_code"), F.lit("")).eqNullSafe(""),
@@ -559,7 +562,8 @@ SELECT {_MS_DAY_SQL} AS day, lang, count(*) AS posts FROM o WHERE ms IS NOT NULL
 """
 
 POSTS_VALIDATION_SQL = f"""
-SELECT id, 'bad_time' AS problem FROM raw_posts WHERE ({_MS_SQL}) IS NULL
+SELECT id, 'bad_time' AS problem FROM raw_posts
+WHERE NOT coalesce(regexp_full_match(regexp_replace(timestamp_ms, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+'), false)
 UNION ALL SELECT id, 'no_user' FROM raw_posts WHERE user IS NULL
 UNION ALL SELECT id, 'no_followers' FROM raw_posts WHERE user IS NOT NULL AND user.followers_count IS NULL
 UNION ALL SELECT id, 'empty_country' FROM raw_posts WHERE place IS NOT NULL AND coalesce(place.country_code, '') = ''

@@ -41,12 +41,12 @@ PREPARED_COLUMNS = [
 DEFAULT_SPECIES = "Dusky Marsh Sparrow"
 
 
-def read_export(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+def read_export(spark: SparkSession, path: str, escaped: bool = False) -> DataFrame:
     """The headed CSV export with its declared schema (no inference pass).
 
-    ``null_value`` names the text that stands for null, if the export uses one.
+    ``escaped`` says that line breaks and nulls are escaped, as ``write_csv`` does it.
     """
-    return read_csv(spark, path, schema=EXPORT_SCHEMA, null_value=null_value)
+    return read_csv(spark, path, schema=EXPORT_SCHEMA, escaped=escaped)
 
 
 def sanitize_names(df: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def sanitize_names(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(safe_column_names(df.columns))
 
 
-def _upper_names(df: DataFrame) -> DataFrame:
+def upper_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c if c in ("x", "y") else c.upper() for c in df.columns])
 
 
@@ -65,15 +65,15 @@ def prepare_sightings(
 
     ``extra`` names further columns (upper-case, underscores) to keep.
     """
-    s = _upper_names(sanitize_names(raw)).select(*PREPARED_COLUMNS, *(extra or []))
+    s = upper_names(sanitize_names(raw)).select(*PREPARED_COLUMNS, *(extra or []))
     z = zips.select(F.col("ZCTA5CE10").alias("ZIPCode"), "geometry")
     return spatial_join(s, z, x="x", y="y", cell_size=cell_size)
 
 
 def run_prepare_sightings(spark: SparkSession, export_path: str, zips: DataFrame, out: str,
-                          null_value: str | None = None) -> DataFrame:
+                          escaped: bool = False) -> DataFrame:
     """Read the CSV export, prepare it and store it as Parquet; returns the stored table."""
-    write_parquet(prepare_sightings(read_export(spark, export_path, null_value), zips), out)
+    write_parquet(prepare_sightings(read_export(spark, export_path, escaped), zips), out)
     return spark.read.parquet(out)
 
 
@@ -84,7 +84,7 @@ def bird_count(c="OBSERVATION_COUNT"):
 
 def unmatched_sightings(raw: DataFrame, zips: DataFrame) -> DataFrame:
     """``GLOBAL_UNIQUE_IDENTIFIER, x, y, reason`` of sightings in no ZIP area."""
-    s = _upper_names(sanitize_names(raw))
+    s = upper_names(sanitize_names(raw))
     pts = s.select("GLOBAL_UNIQUE_IDENTIFIER", "x", "y")
     out = points_without_zone(pts, zips.select("geometry"), x="x", y="y")
     reason = F.when(F.col("x").isNull() | F.col("y").isNull(), "no_coordinates").otherwise(F.lit("outside"))

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,12 @@ from tessera.functions.geometry import make_point
 
 LINE_SEP = "\n"
 
+#: Stands for null in files with escaped texts.
+NULL_MARK = "\\N"
+
+#: Reader and writer options of delimited files with escaped texts.
+ESCAPED = {"header": True, "quote": '"', "escape": '"', "nullValue": NULL_MARK}
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table stored as ``<data_dir>/<name>.parquet``."""
@@ -42,30 +50,52 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", LINE_SEP).text(path).withColumnRenamed("value", "line")
 
 
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its string columns."""
+    return df.select(*(change(df[f"`{name}`"]).alias(name) if kind == "string" else df[f"`{name}`"] for name, kind in df.dtypes))
+
+
+def escape_breaks(text: Column) -> Column:
+    """``text`` on one line: a line break becomes ``\\n`` or ``\\r``, and a backslash two."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def unescape_breaks(text: Column) -> Column:
+    """Undo :func:`escape_breaks` exactly."""
+    parts = F.transform(F.split(text, r"\\\\", -1), lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(parts, "\\")).otherwise(text)
+
+
+def unescape_texts(df: DataFrame) -> DataFrame:
+    """Rows of a delimited file, read with the options ``ESCAPED``, with their texts as they were written."""
+    return _each_text(df, unescape_breaks)
+
+
+def _read_delimited(spark: SparkSession, path: str, schema: StructType | str | None, infer: bool, escaped: bool, **options) -> DataFrame:
+    reader = spark.read.options(header=True, **options)
+    if escaped:
+        reader = reader.options(**ESCAPED)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", infer)
+    return unescape_texts(reader.csv(path)) if escaped else reader.csv(path)
+
+
 def read_tsv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     infer: bool = False,
     quote: str = "",
-    null_value: str | None = None,
+    escaped: bool = False,
 ) -> DataFrame:
     """Tab-separated file with a header.
 
     Quoting is off by default, so a stray ``"`` never shifts fields; pass
-    ``quote='"'`` for files written with quoting. ``null_value`` names the text
-    that stands for null, which keeps null apart from the empty string.
+    ``quote='"'`` for files written with quoting. ``escaped`` reads what
+    :func:`write_csv` wrote with escaped texts.
     """
-    reader = spark.read.option("sep", "\t").option("header", True).option("quote", quote)
-    if quote:
-        reader = reader.option("escape", quote)
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", infer)
-    return reader.csv(path)
+    return _read_delimited(spark, path, schema, infer, escaped, sep="\t", quote=quote, **({"escape": quote} if quote else {}))
 
 
 def read_csv(
@@ -73,17 +103,13 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     infer: bool = False,
-    null_value: str | None = None,
+    escaped: bool = False,
 ) -> DataFrame:
-    """CSV with a header. A declared schema avoids the extra inference pass."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", infer)
-    return reader.csv(path)
+    """CSV with a header. A declared schema avoids the extra inference pass.
+
+    ``escaped`` reads what :func:`write_csv` wrote with escaped texts.
+    """
+    return _read_delimited(spark, path, schema, infer, escaped, escape='"')
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -114,13 +140,21 @@ def read_by_extension(spark: SparkSession, path: str, schema: StructType | str |
 
 
 def read_points(
-    spark: SparkSession, path: str, x: str, y: str, sep: str = "\t", schema: StructType | str | None = None
+    spark: SparkSession, path: str, x: str, y: str, sep: str = "\t", schema: StructType | str | None = None, escaped: bool = False
 ) -> DataFrame:
     """A delimited file with a header, plus a ``point`` column built from two of its columns."""
-    reader = spark.read.option("sep", sep).option("header", True).option("quote", "" if sep == "\t" else '"').option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path).withColumn("point", make_point(F.col(x), F.col(y)))
+    rows = _read_delimited(spark, path, schema, False, escaped, sep=sep, quote="" if sep == "\t" else '"', escape='"')
+    return rows.withColumn("point", make_point(F.col(x), F.col(y)))
+
+
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that grows by appends; without rows as long as nothing was written to it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def int_range(spark: SparkSession, lo: int, hi: int, name: str = "n") -> DataFrame:
@@ -155,15 +189,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists", sep: str = ",", escaped: bool = False) -> None:
     """CSV with a header; a quote inside a value is doubled, as ``read_csv`` expects, and outer spaces are kept.
 
+    ``escaped`` writes line breaks within texts and null as escapes, so that
+    every row is one line, files can be split, and any text comes back from
+    ``read_csv`` or ``read_tsv`` as it was.
+
     ``single_file`` gathers the rows into one part file,
     so use it only for results of bounded size (reports, per-key totals); the
     stages before the last one stay parallel."""
     out = df.repartition(1) if single_file else df
-    out.write.mode(_check_mode(mode)).options(
-        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    options = {"header": True, "escape": '"', "sep": sep, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    if escaped:
+        out, options = _each_text(out, escape_breaks), options | ESCAPED | {"quoteAll": True}
+    out.write.mode(_check_mode(mode)).options(**options).csv(path)
 
 
 def safe_column_names(names: list[str]) -> dict[str, str]:

@@ -13,7 +13,7 @@ from tessera.plans.geoposts import GEO_POST_SCHEMA, geotag_posts, has_keyword
 from tessera.plans.logs import log_filter_by_code, parse_log
 from tessera.plans.posts import RAW_POST_SCHEMA
 from tessera.plans.sightings import EXPORT_SCHEMA, prepare_sightings
-from tessera.sources.files import LINE_SEP
+from tessera.sources.files import ESCAPED, LINE_SEP, unescape_texts
 
 BATCH_COLUMN = "_batch"
 
@@ -127,10 +127,7 @@ def stream_hashtag_window_counts(spark: SparkSession, posts_dir: str, checkpoint
 
 
 def _geo_stream(spark: SparkSession, tsv_dir: str, max_files: int | None) -> DataFrame:
-    return (
-        _reader(spark, max_files).schema(GEO_POST_SCHEMA).option("sep", "\t").option("header", True)
-        .option("quote", '"').option("escape", '"').option("nullValue", "\\N").csv(tsv_dir)
-    )
+    return unescape_texts(_reader(spark, max_files).schema(GEO_POST_SCHEMA).options(sep="\t", **ESCAPED).csv(tsv_dir))
 
 
 def stream_geotag_posts(spark: SparkSession, tsv_dir: str, counties: DataFrame, checkpoint: str, out: str,
@@ -154,13 +151,11 @@ def stream_keyword_counts_by_county(spark: SparkSession, tsv_dir: str, counties:
 
 
 def stream_prepare_sightings(spark: SparkSession, csv_dir: str, zips: DataFrame, checkpoint: str, out: str,
-                             max_files: int | None = None, null_value: str | None = None,
+                             max_files: int | None = None, escaped: bool = False,
                              **run) -> StreamingQuery:
     """Prepared sightings appended to the Parquet folder ``out`` as export files land."""
     reader = _reader(spark, max_files).schema(EXPORT_SCHEMA).option("header", True).option("escape", '"')
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    raw = reader.csv(csv_dir)
+    raw = unescape_texts(reader.options(**ESCAPED).csv(csv_dir)) if escaped else reader.csv(csv_dir)
     w = prepare_sightings(raw, zips).writeStream.format("parquet").outputMode("append").option("path", out) \
         .option("checkpointLocation", checkpoint)
     return run_until_caught_up(w, **run)

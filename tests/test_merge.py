@@ -20,7 +20,7 @@ def test_order_and_reruns_do_not_matter(spark, data_root, tmp_dir):
     want = sorted(map(tuple, _expected(raw, zips).collect()))
     results = []
     for order in ([0, 1, 2], [2, 1, 0, 1]):
-        table = SightingsTable(spark, os.path.join(tmp_dir, "t" + "".join(map(str, order))), zips, buckets=4)
+        table = SightingsTable(spark, os.path.join(tmp_dir, "t" + "".join(map(str, order))), zips)
         for i in order:
             table.merge(batches[i])
         results.append(sorted(map(tuple, table.read().collect())))
@@ -36,23 +36,9 @@ def test_older_version_never_replaces(spark, tmp_dir):
 
     new = spark.createDataFrame([("id1", dt.datetime(2020, 1, 2), "species", "A", "a", "5", 9.0, 9.0, "2019-01-01")], cols)
     old = spark.createDataFrame([("id1", dt.datetime(2020, 1, 1), "species", "A", "a", "3", 1.0, 1.0, "2019-01-01")], cols)
-    table = SightingsTable(spark, os.path.join(tmp_dir, "t"), zips, buckets=2)
+    table = SightingsTable(spark, os.path.join(tmp_dir, "t"), zips)
     table.merge(new)
     table.merge(old)
     # The latest version lies outside every ZIP area, so the identifier is absent.
     assert table.read().count() == 0
-    assert table.current().first().observation_count == "5"
-
-
-def test_unfinished_merge_is_ignored(spark, tmp_dir, data_root):
-    d = os.path.join(data_root, "sf0.001")
-    raw = spark.read.parquet(os.path.join(d, "sightings.parquet"))
-    zips = spark.read.parquet(os.path.join(d, "zip_areas.parquet"))
-    table = SightingsTable(spark, os.path.join(tmp_dir, "t"), zips, buckets=4)
-    table.merge(raw)
-    before = sorted(map(tuple, table.read().collect()))
-    # A stopped merge leaves a version folder without a manifest.
-    raw.limit(10).write.parquet(os.path.join(tmp_dir, "t", "v0000000002-deadbeef", "current", "_bucket=0"))
-    assert sorted(map(tuple, table.read().collect())) == before
-    table.merge(raw)
-    assert sorted(map(tuple, table.read().collect())) == before
+    assert table.current().first().OBSERVATION_COUNT == "5"

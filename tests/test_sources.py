@@ -2,16 +2,19 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans.geoposts import read_geo_posts
 from tessera.sources.files import (
+    ESCAPED,
     read_csv,
     read_json,
     read_lines,
     read_points,
     read_tsv,
     safe_column_names,
+    unescape_texts,
     write_csv,
     write_json,
     write_lines,
@@ -90,8 +93,23 @@ def test_points_from_text(spark, tmp_dir):
 
 
 def test_safe_names_reject_collisions():
-    import pytest
-
     assert safe_column_names(["COMMON NAME", "x"]) == {"COMMON NAME": "COMMON_NAME", "x": "x"}
     with pytest.raises(ValueError):
         safe_column_names(["COMMON NAME", "COMMON_NAME"])
+
+
+ANY_TEXTS = ["", None, " ", "\n", "a\nb\r\nc\rd", "\\N", "\\", "\\n", "\\\\n\\", 'say "hi", you', "tab\tin", '"', "\u2028é😀", "a\\\nb", ",", "#x"]
+
+
+@pytest.mark.parametrize("sep", [",", "\t"])
+def test_any_text_comes_back_from_delimited_files(spark, tmp_dir, sep):
+    rows = [(i, text, other) for i, (text, other) in enumerate(zip(ANY_TEXTS, reversed(ANY_TEXTS)))] + [(None, None, None), (None, " ", " ")]
+    schema = "id long, a string, `b c` string"
+    write_csv(spark.createDataFrame(rows, schema).select("a", "id", "b c"), tmp_dir + "/x", single_file=False, sep=sep, escaped=True)
+    read = read_csv if sep == "," else read_tsv
+    assert sorted(((r.id, r.a, r["b c"]) for r in read(spark, tmp_dir + "/x", schema="a string, id long, `b c` string", escaped=True).collect()), key=str) == sorted(rows, key=str)
+    lines = spark.read.option("lineSep", "\n").text(tmp_dir + "/x").count()
+    assert lines == len(rows) + len([f for f in os.listdir(tmp_dir + "/x") if f.endswith(".csv")])
+    streamed = unescape_texts(spark.readStream.schema("a string, id long, `b c` string").options(sep=sep, **ESCAPED).csv(tmp_dir + "/x"))
+    streamed.writeStream.format("parquet").option("path", tmp_dir + "/y").option("checkpointLocation", tmp_dir + "/z").trigger(availableNow=True).start().awaitTermination()
+    assert sorted(((r.id, r.a, r["b c"]) for r in spark.read.parquet(tmp_dir + "/y").collect()), key=str) == sorted(rows, key=str)

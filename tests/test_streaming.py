@@ -96,9 +96,9 @@ def test_prepare_stream_matches_batch_after_restart(spark, data_root, tmp_dir):
      .option("nullValue", "\\N").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(src))
     ckpt, out = os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "out")
-    streaming.stream_prepare_sightings(spark, src, zips, ckpt, out, max_files=1, null_value="\\N", once=False,
+    streaming.stream_prepare_sightings(spark, src, zips, ckpt, out, max_files=1, escaped=True, once=False,
                                        stop_after_batches=1)
-    streaming.stream_prepare_sightings(spark, src, zips, ckpt, out, max_files=1, null_value="\\N")
+    streaming.stream_prepare_sightings(spark, src, zips, ckpt, out, max_files=1, escaped=True)
     got = sorted(map(repr, spark.read.parquet(out).collect()))
     assert got == sorted(map(repr, sightings.prepare_sightings(raw, zips).collect()))
 
