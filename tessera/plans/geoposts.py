@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.geometry import RINGS_TYPE
+from tessera.functions.geometry import RINGS_TYPE, coordinate
 from tessera.functions.numeric import ratio
 from tessera.functions.text import keywords
 from tessera.functions.time import parse_date
 from tessera.operators.relational import count_by, share_by, top_k, top_k_per_group
 from tessera.operators.spatial import points_without_zone, spatial_join
+from tessera.operators.nearest import nearest_zone
 from tessera.operators.spatial_sql import point_in_zone_sql
 from tessera.plans.zones import read_zone_shapefile
 from tessera.session import fresh_path
@@ -170,6 +171,15 @@ def unmatched_geo_posts(geo: DataFrame, counties: DataFrame) -> DataFrame:
     return out.select("id", "Longitude", "Latitude", "reason")
 
 
+def nearest_county(geo: DataFrame, counties: DataFrame) -> DataFrame:
+    """``id, GEOID, NAME, distance`` of posts that lie in no county: the nearest one and how far it is, in degrees."""
+    outside = points_without_zone(geo.select("id", "Longitude", "Latitude"), counties.select("geometry"), x="Longitude", y="Latitude")
+    is_finite = F.abs(coordinate("Longitude")) + F.abs(coordinate("Latitude")) < F.lit(float("inf"))
+    outside = outside.filter(is_finite).select("id", "Longitude", "Latitude")
+    found = nearest_zone(outside, counties.select("GEOID", "NAME", "geometry"), "Longitude", "Latitude")
+    return found.select("id", "GEOID", "NAME", "distance")
+
+
 # ---------------------------------------------------------------------------
 
 def _geo(spark, data_dir):
@@ -334,3 +344,7 @@ def county_signature_keywords(converted: DataFrame, k: int = 5, min_posts: int =
 def run_county_signature_keywords(spark, data_dir):
     posts, counties = load_table(spark, data_dir, "geo_posts"), load_table(spark, data_dir, "counties")
     return county_signature_keywords(geotag_posts(posts, counties))
+
+
+def run_nearest_county(spark, data_dir):
+    return nearest_county(_geo(spark, data_dir), _counties(spark, data_dir))

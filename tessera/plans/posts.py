@@ -24,6 +24,7 @@ from tessera.functions.nested import hashtag_texts, prune_struct
 from tessera.functions.numeric import ratio
 from tessera.functions.text import INTEGER_PATTERN, to_long, trim_ws
 from tessera.functions.time import epoch_ms_day, millis_in_calendar, millis_to_timestamp
+from tessera.operators.asof import value_as_of
 from tessera.operators.relational import pearson, top_k, top_k_per_group
 from tessera.operators.sessions import sessionize
 from tessera.session import fresh_path
@@ -589,3 +590,35 @@ FROM s GROUP BY hashtag, sid
 
 def run_trending_hashtags(spark, data_dir):
     return trending_hashtags(_raw(spark, data_dir))
+
+
+def author_growth(posts: DataFrame, days: int = 7) -> DataFrame:
+    """Followers of each post's author then and ``days`` earlier: ``id, user_id, time, followers, followers_week_before, gained``.
+
+    Followers are those of the author's latest post up to the moment that tells
+    them; of posts in the same millisecond the one with the greatest id counts.
+    Posts without author or usable time are left out, and copies of a post count once.
+    """
+    day = 24 * 3600 * 1000
+    known = posts.select("id", F.col("user.id").alias("user_id"), time_ms_of(posts).alias("at"), F.col("user.followers_count").alias("value"))
+    known = known.filter("user_id IS NOT NULL AND at IS NOT NULL").dropDuplicates(["id"])
+    ago = F.explode(F.array(F.lit(0), F.lit(days * day))).alias("ago")
+    moments = known.select("user_id", "id", "at", ago).withColumn("at", F.col("at") - F.col("ago"))
+    found = value_as_of(known.withColumnRenamed("id", "tie"), moments, "user_id", day)
+    now, before = (F.max(F.when(F.col("ago") == ms, F.col("value"))).alias(name) for ms, name in ((0, "followers"), (days * day, "followers_week_before")))
+    rows = found.groupBy("id", "user_id").agg(F.timestamp_millis(F.max("at")).alias("time"), now, before)
+    return rows.withColumn("gained", F.col("followers") - F.col("followers_week_before"))
+
+
+def run_author_growth(spark, data_dir):
+    return author_growth(_raw(spark, data_dir))
+
+
+AUTHOR_GROWTH_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (id) id, user.id AS user_id, user.followers_count AS f, ({_MS_SQL}) AS ms FROM raw_posts),
+q AS (SELECT * FROM p WHERE user_id IS NOT NULL AND ms BETWEEN -62135596800000 AND 253402300799999),
+k AS (SELECT user_id, ms, arg_max(f, id) AS f FROM q WHERE f IS NOT NULL GROUP BY ALL),
+n AS (SELECT q.*, k.f AS followers FROM q ASOF LEFT JOIN k ON q.user_id = k.user_id AND q.ms >= k.ms),
+b AS (SELECT n.*, k.f AS before FROM n ASOF LEFT JOIN k ON n.user_id = k.user_id AND n.ms - 604800000 >= k.ms)
+SELECT id, user_id, make_timestamp(ms * 1000) AS time, followers, before AS followers_week_before, followers - before AS gained FROM b
+"""

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["access_lines", "raw_posts", "geo_posts", "sightings", "counties", "zip_areas"]
+TABLES = ["access_lines", "raw_posts", "geo_posts", "sightings", "counties", "zip_areas", "documents", "embeddings"]
 
 
 def duck(data_dir: str):
