@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tessera.llm import divergence
+from tests.compare import assert_same, duck
 
 SCHEMA = "doc_id long, text string, lang string, source string, term string, n long, part string"
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -63,6 +64,10 @@ def test_equal_to_plain_counts(spark, monkeypatch):
     check(spark, rows)
 
 
+def test_matches_sql(spark, table_dir):
+    assert_same(divergence.run_source_divergence(spark, table_dir).collect(), duck(table_dir).execute(divergence.SOURCE_DIVERGENCE_SQL).fetchall())
+
+
 def test_empty_table(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
 
