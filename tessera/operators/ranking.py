@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.session import shared_dir
 
 #: Rounds between checkpoints.
-ROUNDS = 12
+ROUNDS = 6
 
 
 def importance(edges: DataFrame, follow: float = 0.85, error: float = 1e-3) -> DataFrame:
@@ -23,7 +23,9 @@ def importance(edges: DataFrame, follow: float = 0.85, error: float = 1e-3) -> D
     Values are solved up to a common factor first: y = 1 + ``follow`` * (what
     leads to the node), which needs no account of nodes without a way on. Every
     round shrinks the summed error by ``follow``, and no y is below 1, so the last change bounds what
-    is left for each node. Rounds are checkpointed in groups to the shared
+    is left for each node. Most of that error soon shrinks evenly, so each group
+    of rounds ends with a step along the last change, of the length that brings the values
+    closest (Anderson, 1965), if it does. Groups are checkpointed to the shared
     folder, so a lost executor repeats one group at most.
     """
     shared_dir(edges.sparkSession)
@@ -31,14 +33,23 @@ def importance(edges: DataFrame, follow: float = 0.85, error: float = 1e-3) -> D
     nodes = edges.select("src").union(edges.select("dst")).distinct()
     # An edge without weight from each node to itself keeps those that nothing leads to.
     edges = edges.union(nodes.select("src", "src", F.lit(0.0))).checkpoint()
-    ranks = edges.select("src").distinct().withColumn("value", F.lit(1.0))
+    ranks = edges.select("src").distinct().withColumns({c: F.lit(1 / (1 - follow)) for c in ("value", "last")})
     change = math.inf
     while change * follow / (1 - follow) > error:
         for _ in range(ROUNDS):
             ranks = ranks.join(edges, "src").groupBy(F.col("dst").alias("src")).agg(
                 (1 + follow * F.sum(F.col("value") * F.col("weight"))).alias("value"),
-                F.max(F.when(F.col("src") == F.col("dst"), F.col("value"))).alias("last"))
+                *[F.max(F.when(F.col("src") == F.col("dst"), F.col(c))).alias(before) for c, before in (("value", "last"), ("last", "older"))])
         ranks = ranks.checkpoint()
-        change = ranks.agg(F.sum(F.abs(F.col("value") - F.col("last")))).first()[0] or 0.0
+        latest, former = F.col("value") - F.col("last"), F.col("last") - F.col("older")
+        change, along, square = ranks.agg(F.sum(F.abs(latest)), F.sum(latest * (former - latest)), F.sum((former - latest) ** 2)).first()
+        if not change or not square:
+            break
+        # One more round from the moved former values leads to the moved values.
+        length = along / square
+        moved = ranks.select("src", (F.col("value") + length * latest).alias("value"), (F.col("last") + length * former).alias("last"))
+        closer = moved.agg(F.sum(F.abs(latest))).first()[0]
+        if closer < change:
+            ranks, change = moved, closer
     total = ranks.agg(F.sum("value")).first()[0]
     return ranks.select(F.col("src").alias("node"), (F.col("value") / F.lit(total)).alias("importance"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tessera.operators.asof import value_as_of
-from tessera.operators.ranking import importance
+from tessera.operators.ranking import ROUNDS, importance
 from tessera.plans import checklists, posts, visitors
 from tests.compare import assert_same, duck
 
@@ -78,6 +78,17 @@ def test_importance_solves_its_equation(spark):
     assert [found[n] for n in nodes] == pytest.approx(want, rel=1e-3)
 
 
+def test_importance_of_a_well_linked_site_takes_few_rounds(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    links = {(int(a), int(b)) for a, b in random.integers(0, 300, (2000, 2)) if a % 10}
+    out = {a: sum(s == a for s, _ in links) for a, _ in links}
+    edges = spark.createDataFrame([(a, b, 1 / out[a]) for a, b in links], "src long, dst long, weight double")
+    stored, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda self, *args: stored.append(1) or checkpoint(self, *args))
+    assert importance(edges).count() == 300
+    assert ROUNDS * (len(stored) - 1) <= 36
+
+
 def test_importance_without_edges(spark):
     assert importance(spark.createDataFrame([], "src string, dst string, weight double")).count() == 0
 
