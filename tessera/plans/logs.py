Shuffle the log once to find page transitions

Symptom: log_page_transitions wrote 355 MB of shuffle data and read 371 MB for 1.8 million log lines (43 MB of Parquet).
Evidence: It parsed and shuffled the log twice, once for steps within half an hour and once for steps between half hours. Visitors with one request in half an hour made the second copy nearly as large as the first, and a third shuffle by host followed.
Fix: Requests are ordered within stretches of six hours, and those of a stretch's first half hour are also in the stretch before, so one shuffle finds all steps. The totals of each page are summed from the counts per host, which both sides of the join share.
Effect: at 1 GB of input CPU 991 -> 586 s, shuffle 3.78 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.45 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 3727 -> 1891 s, shuffle 23.09 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 2.68 GB, longest task 47 -> 35 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 922 -> 567 s, shuffle 3.78 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.45 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 268 -> 243 MB.

@@ -30,6 +30,9 @@ HEADER_PREFIX = "host\tlogname"
 FIELDS = ["host", "logname", "time", "method", "url", "response", "bytes"]
 SESSION_GAP_SECONDS = 1800
 
+#: Gaps in a stretch of time. Longer stretches hold fewer requests twice, shorter ones spread a busy host further.
+STRETCH_SLICES = 12
+
 
 def is_header(line: Column) -> Column:
     return line.startswith(HEADER_PREFIX)
@@ -370,22 +373,21 @@ def log_page_transitions(lines: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Da
     seconds later and for another URL. ``share`` is the step's part of all steps
     from ``from_url``.
 
-    Neighbours are found within slices of time, and then between the last
-    request of a slice and the first of the next, so that a proxy with a third
-    of all requests is spread over many tasks.
+    Neighbours are found within stretches of time, so that a proxy with a third of
+    all requests is spread over many tasks. A request that may end a step from the
+    stretch before its own is in both.
     """
     rec = parse_log(lines).filter((F.col("host") != "") & F.col("time").isNotNull() & (F.col("url") != ""))
-    rec = rec.select("host", F.floor(F.col("time") / gap).alias("slice"), F.struct("time", "line_no", "url").alias("at"))
-    following = F.lead("at").over(Window.partitionBy("host", "slice").orderBy("at"))
-    within = rec.select("host", F.col("at").alias("a"), following.alias("b"))
-    ends = rec.groupBy("host", "slice").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    following = F.lead("first").over(Window.partitionBy("host").orderBy("slice"))
-    across = ends.select("host", F.col("last").alias("a"), following.alias("b"))
-    steps = within.union(across).filter((F.try_subtract("b.time", "a.time") <= gap) & (F.col("a.url") != F.col("b.url")))
-    per_host = steps.groupBy(F.col("a.url").alias("from_url"), F.col("b.url").alias("to_url"), "host").agg(
-        F.count(F.lit(1)).alias("steps"))
+    # No slice is shorter than ``gap``, so a step leads into the same slice or the next.
+    slice_no = F.expr(f"time div {gap}")
+    own, before = F.floor(slice_no / STRETCH_SLICES), F.floor((slice_no - 1) / STRETCH_SLICES)
+    rec = rec.select("host", "time", "line_no", "url", F.explode(F.sequence(before, own)).alias("stretch"))
+    order = Window.partitionBy("host", "stretch").orderBy("time", "line_no", "url")
+    steps = rec.withColumns({"next_time": F.lead("time").over(order), "to_url": F.lead("url").over(order)}).filter(
+        (own == F.col("stretch")) & (F.try_subtract("next_time", "time") <= gap) & (F.col("url") != F.col("to_url")))
+    per_host = steps.groupBy(F.col("url").alias("from_url"), "to_url", "host").agg(F.count(F.lit(1)).alias("steps"))
     pairs = per_host.groupBy("from_url", "to_url").agg(F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("hosts"))
-    totals = pairs.groupBy("from_url").agg(F.sum("steps").alias("_total"))
+    totals = per_host.groupBy("from_url").agg(F.sum("steps").alias("_total"))
     return pairs.join(totals, "from_url").select(
         "from_url", "to_url", "steps", "hosts", ratio(F.col("steps"), F.col("_total")).alias("share"))
 

@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import pytest
 
 from tessera.plans import logs
@@ -40,3 +43,23 @@ def test_steps_between_pages(spark):
         [(i, f"{host}\t-\t{time}\tGET\t{url}\t200\t1") for i, (host, time, url) in enumerate(visits)], "line_no long, line string")
     assert sorted(map(tuple, logs.log_page_transitions(lines).collect())) == [
         ("/a", "/b", 2, 2, 2 / 3), ("/a", "/c", 1, 1, 1 / 3), ("/b", "/a", 1, 1, 0.5), ("/b", "/c", 1, 1, 0.5)]
+
+
+def test_steps_over_stretches_of_time(spark):
+    """Steps are found wherever a stretch of time ends, also before 1970 and between repeated or odd rows; all made up."""
+    draw = random.Random(5)
+    ends = [n * logs.STRETCH_SLICES * logs.SESSION_GAP_SECONDS for n in (-2, -1, 0, 1, 2)]
+    visits = [(draw.choice("gh"), draw.choice(ends) + draw.randint(-4000, 4000), draw.choice("abc")) for _ in range(400)]
+    rows = [(draw.randint(0, 50), f"{host}\t-\t{time}\tGET\t/{url}\t200\t1", (host, time, url)) for host, time, url in visits]
+    rows += rows[:40]
+    odd = [(1, None), (None, "h\t-\tsoon\tGET\t/a\t200\t1"), (2, ""), (3, "host\tlogname"), (4, "h\t-\t5")]
+    lines = spark.createDataFrame([row[:2] for row in rows] + odd, "line_no long, line string")
+    steps, hosts = Counter(), {}
+    for host in "gh":
+        at = sorted((time, no, url) for no, _, (h, time, url) in rows if h == host)
+        for (time, _, url), (next_time, _, next_url) in zip(at, at[1:]):
+            if next_time - time <= logs.SESSION_GAP_SECONDS and url != next_url:
+                steps["/" + url, "/" + next_url] += 1
+                hosts.setdefault(("/" + url, "/" + next_url), set()).add(host)
+    found = {(row.from_url, row.to_url): (row.steps, row.hosts) for row in logs.log_page_transitions(lines).collect()}
+    assert found == {pair: (n, len(hosts[pair])) for pair, n in steps.items()}

@@ -30,6 +30,13 @@ def test_log_scan_reads_only_lines(spark, sf001):
     assert "ReadSchema: struct<line:string>" in p
 
 
+def test_page_transitions_read_the_log_once(spark, sf001):
+    df = logs.run_page_transitions(spark, sf001)
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    assert final.count("Scan parquet") == 1 and final.count("Window") == 1, final
+
+
 def test_post_scan_prunes_nested_fields(spark, sf001):
     p = plan(posts.run_top_hashtags(spark, sf001))
     assert "ReadSchema: struct<entities:struct<hashtags:array<struct<text:string>>>>" in p
