@@ -18,7 +18,7 @@ SHINGLE_WORDS = 3
 BROADCAST_BYTES = 32 << 20
 
 
-def _folded(text: str) -> Column:
+def _folded(text: str | Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
@@ -33,10 +33,11 @@ def _shingles(rows: DataFrame, column: str, length: int, *keep: str) -> DataFram
     return placed.select(*keep, "position", F.xxhash64(*(F.lower(f"at.w{i}") for i in range(length))).alias("shingle"))
 
 
-def _sized(side: DataFrame, size: Column) -> DataFrame:
-    """``side``, checkpointed, with a broadcast hint if its measured size allows one."""
+def _sized(side: DataFrame, size: Column) -> tuple[DataFrame, bool]:
+    """``side``, checkpointed, with a broadcast hint if its measured size allows one, and whether it has the hint."""
     side = side.checkpoint()
-    return F.broadcast(side) if (side.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES else side
+    small = (side.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
+    return F.broadcast(side) if small else side, small
 
 
 def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -53,49 +54,59 @@ def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
         F.collect_set("item").alias("items"))
 
 
-def _candidates(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
-    """Places in ``docs`` where a window may occur, found by the window's rarest shingle.
+def _candidates(docs: DataFrame, windows: DataFrame, length: int) -> tuple[DataFrame, bool]:
+    """Places in ``docs`` where a window may occur, found by the window's rarest shingle, and whether it does in all of them.
 
     All shingles of a window must be in a document that contains it. In an order
     by rarity a prefix of one shingle is therefore enough to find every such
     document. A window whose rarest shingle is in no document is dropped.
+
+    If the windows are broadcast, places are verified where they are found. A
+    shuffle would have to send a document's words with each of its shingles.
     """
     parts = _shingles(windows, "window", length, "window", "items").checkpoint()
-    known = _sized(parts.select("shingle").distinct(), F.lit(16))
-    in_docs = _shingles(docs, "words", length, "doc_id", "text_key", "n_words")
+    known, _ = _sized(parts.select("shingle").distinct(), F.lit(16))
+    in_docs = _shingles(docs, "words", length, "doc_id", "text_key", "n_words", "words")
     counts = in_docs.join(known, "shingle").groupBy("shingle").agg(F.count("*").alias("found"))
     rarest = F.min_by(F.struct("shingle", "position", "items"), F.struct("found", "shingle", "position"))
     complete = F.count("found") == F.size("window") - length + 1
     prefixes = (parts.join(counts, "shingle", "left").groupBy("window").agg(rarest.alias("least"), complete.alias("complete"))
                 .filter("complete").select("window", "least.items", "least.shingle", F.col("least.position").alias("offset")))
-    prefixes = _sized(prefixes, F.length(F.array_join("window", " ")) + F.length(F.array_join("items", " ")) + 64)
+    prefixes, small = _sized(prefixes, F.length(F.array_join("window", " ")) + F.length(F.array_join("items", " ")) + 64)
     start = F.col("position") - F.col("offset")
     placed = in_docs.join(prefixes, "shingle").filter((start >= 0) & (start + F.size("window") <= F.col("n_words")))
-    return placed.select("doc_id", "text_key", start.alias("start"), "window", "items")
+    if small:
+        # Joined by spaces, which no word has: a lambda over the words would keep the join from being compiled with
+        # the shingles before it, and each shingle would get a copy of the words.
+        passage = F.array_join(F.slice("words", start + 1, F.size("window")), " ")
+        placed = placed.filter(_folded(passage) == F.array_join("window", " "))
+    return placed.select("doc_id", "text_key", start.alias("start"), F.size("window").alias("length"), "items", "window"), small
 
 
 def _matched(docs: DataFrame, items: DataFrame, keep: list[str], window_words: int, shingle_words: int) -> DataFrame:
     """Results for each row of ``docs``, beside the columns ``keep`` packed as ``row``."""
     shared_dir(docs.sparkSession)
-    keyed = docs.select(F.struct(*keep).alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
+    # Two hashes, since they alone tell the texts of rows with the same id apart.
+    text_key = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("text_key")
+    keyed = docs.select(F.struct(*keep).alias("row"), "doc_id", "text", text_key, word_count(F.col("text"), PUNCTUATION).alias("n_words"))
     windows = item_windows(items, window_words).checkpoint()
-    split = keyed.filter("text IS NOT NULL").select("doc_id", "text_key", words(F.col("text"), PUNCTUATION).alias("words"))
+    split = docs.filter("text IS NOT NULL").select("doc_id", text_key, words(F.col("text"), PUNCTUATION).alias("words"))
     split = split.withColumn("n_words", F.size("words"))
     long_enough = F.size("window") >= shingle_words
-    places = _candidates(split, windows.filter(long_enough), shingle_words)
+    places, verified = _candidates(split, windows.filter(long_enough), shingle_words)
     if not windows.filter(~long_enough).isEmpty():
-        places = places.union(_candidates(split, windows.filter(~long_enough), 1))
+        short, short_verified = _candidates(split, windows.filter(~long_enough), 1)
+        places, verified = places.union(short), verified and short_verified
     places = places.groupBy(F.col("doc_id").alias("place_id"), F.col("text_key").alias("place_key")).agg(
-        F.collect_set(F.struct("start", "window", "items")).alias("places"))
+        F.collect_set(F.struct("start", "length", "items", *([] if verified else ["window"]))).alias("hits"))
 
     same = F.col("doc_id").eqNullSafe(F.col("place_id")) & (F.col("text_key") == F.col("place_key"))
-    joined = keyed.join(places, same, "left").withColumn(
-        "words", F.when(F.col("places").isNotNull(), words(_folded("text"), PUNCTUATION)))
-    joined = joined.withColumns({
-        "n_words": F.when(F.col("words").isNull(), word_count(F.col("text"), PUNCTUATION)).otherwise(F.size("words")).cast("long"),
-        "hits": F.filter("places", lambda p: F.slice("words", p.start + 1, F.size(p.window)) == p.window)})
+    joined = keyed.join(places, same, "left")
+    if not verified:
+        joined = joined.withColumn("words", F.when(F.col("hits").isNotNull(), words(_folded("text"), PUNCTUATION))).withColumn(
+            "hits", F.filter("hits", lambda p: F.slice("words", p.start + 1, p.length) == p.window))
     covered = F.aggregate(
-        F.array_sort(F.transform("hits", lambda h: F.struct(h.start.alias("a"), (h.start + F.size(h.window)).alias("b")))),
+        F.array_sort(F.transform("hits", lambda h: F.struct(h.start.alias("a"), (h.start + h.length).alias("b")))),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda done, h: F.struct((done.n + F.greatest(h.b - F.greatest(h.a, done.end), F.lit(0))).alias("n"),
                                  F.greatest(h.b, done.end).alias("end")),

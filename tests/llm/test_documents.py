@@ -137,8 +137,11 @@ def test_targets_stop_at_three_times_the_size(spark):
     assert found == {"a": pytest.approx(97 * 1 / 5), "b": 3, "c": pytest.approx(97 * 3 / 5), None: pytest.approx(97 * 1 / 5)}
 
 
-def test_contamination_equals_a_plain_search(spark, documents, data_root):
+@pytest.mark.parametrize("broadcast_bytes", [decontaminate.BROADCAST_BYTES, 0])
+def test_contamination_equals_a_plain_search(spark, documents, data_root, monkeypatch, broadcast_bytes):
     """Every window of every item is looked for at every place."""
+    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", broadcast_bytes)
+
     def words_of(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
 
@@ -173,6 +176,26 @@ def test_contamination_counts_covered_words(spark):
         (14, 12, ["10"]), (12, 11, ["10"]), (9, 0, []), (4, 4, ["9"]), (0, 0, [])]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [decontaminate.BROADCAST_BYTES, 0])
+def test_contamination_of_rows_that_share_an_id(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [(None, "Two words"), (None, "other text"), (None, None), (1, "two words, more"), (1, "more"), (1, "two words, more"), (2, "")]
+    items = spark.createDataFrame([(9, "two words")], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.contamination(docs, items).select("doc_id", "n_words", "n_hit").collect()
+    assert Counter(map(tuple, found)) == Counter([(None, 2, 2), (None, 2, 0), (None, 0, 0), (1, 3, 2), (1, 1, 0), (1, 3, 2), (2, 0, 0)])
+    assert Counter(map(tuple, decontaminate.drop_contaminated(docs, items).collect())) == Counter([rows[i] for i in (1, 2, 4, 6)])
+
+
+def test_contamination_joins_documents_without_their_texts(spark, documents):
+    items = spark.createDataFrame([(9, "a passage of more than three words")], "item_id long, text string")
+    node = decontaminate.contamination(documents, items)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    sent = node.left().output().toString()
+    assert "n_words#" in sent and "text#" not in sent
+
+
 def test_certain_secrets_equal_a_plain_search(spark, documents):
     """The credentials in the added rows are made up for the test."""
     added = [(10_001, "😀 API-KEY='ab' apikey: 'abcdefgh12' token==x passwd=12345678"), (10_002, "AKIA" + "Z" * 12 + " AKIAB " + "f0" * 20 + "\n" + "e" * 31),
