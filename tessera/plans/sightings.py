Find current records without sending unused columns

Symptom: species_trend wrote 121 MB of shuffle data and read 174 MB for 18 MB of sightings.
Evidence: Finding the latest edit of each record sent all 13 columns of the table, packed as one value, although the trend needs four. Spark cannot drop columns out of such a value.
Fix: current_records ranks the edits of each id in a window instead. Each task still sends one row of an id at most, and columns that no later step uses are never read. Missing edit dates and repeated rows are treated as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 417 s, shuffle 1.24 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.12 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1503 -> 1010 s, shuffle 7.51 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 0.70 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 403 -> 604 MB; with hot keys, at 1 GB of input CPU 450 -> 410 s, shuffle 1.24 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.12 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -94,13 +94,13 @@ def unmatched_sightings(raw: DataFrame, zips: DataFrame) -> DataFrame:
 def current_records(raw: DataFrame) -> DataFrame:
     """The latest edit of each observation id, all columns kept.
 
-    ``max_by`` is combined map-side, so an id with many copies costs one
-    partial row per task.
+    Each task passes on one row of an id, however many copies it has, and only the
+    columns that are used later. An id without any edit date has nulls elsewhere.
     """
-    cols = [c for c in raw.columns if c != "global_unique_identifier"]
-    latest = F.max_by(F.struct(*cols), F.col("last_edited_date"))
-    out = raw.groupBy("global_unique_identifier").agg(latest.alias("_r"))
-    return out.select("global_unique_identifier", *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*raw.columns)
+    edits = Window.partitionBy("global_unique_identifier").orderBy(F.col("last_edited_date").desc())
+    latest = raw.withColumn("_edit", F.row_number().over(edits)).filter("_edit = 1")
+    dated = F.col("last_edited_date").isNotNull()
+    return latest.select(*[F.col(c) if c == "global_unique_identifier" else F.when(dated, F.col(c)).alias(c) for c in raw.columns])
 
 
 def sightings_validation(raw: DataFrame) -> DataFrame:

@@ -112,3 +112,15 @@ def test_trends_by_hand(spark):
     raw = rows.withColumn("entities", F.when(F.col("id") == 1, tag("a", "a")).otherwise(tag("a", "b")))
     found = [(r.day.day, r.rank, r.hashtag, r.recent, r.before, r.gain) for r in posts.trending_hashtags(raw).collect()]
     assert sorted(found) == [(1, 1, "a", 1, 0, 1), (8, 1, "b", 2, 0, 2), (8, 2, "a", 2, 1, 1)]
+
+
+def test_latest_edit_of_odd_records(spark):
+    """Copies count once, a missing date is older than any other, and without any date only the id stays."""
+    day = dt.datetime(2025, 3, 1)
+    rows = [("a", day, "Owl", 1), ("a", day + dt.timedelta(1), None, 2), ("a", day + dt.timedelta(1), None, 2), ("a", None, "Kite", 3),
+            ("b", None, "Owl", 4), (None, day, "Owl", 5), (None, day + dt.timedelta(1), "Kite", None)]
+    raw = spark.createDataFrame(rows, "global_unique_identifier string, last_edited_date timestamp, common_name string, n int")
+    assert sightings.current_records(raw).columns == raw.columns
+    assert sorted(map(tuple, sightings.current_records(raw).collect()), key=str) == sorted(
+        [("a", day + dt.timedelta(1), None, 2), ("b", None, None, None), (None, day + dt.timedelta(1), "Kite", None)], key=str)
+    assert sightings.current_records(raw.limit(0)).count() == 0

@@ -37,6 +37,12 @@ def test_page_transitions_read_the_log_once(spark, sf001):
     assert final.count("Scan parquet") == 1 and final.count("Window") == 1, final
 
 
+def test_current_records_read_only_used_columns(spark, sf001):
+    p = plan(sightings.run_category_shares(spark, sf001))
+    assert "locality" not in p and "scientific_name" not in p, p
+    assert "WindowGroupLimit" in p and "Partial" in p
+
+
 def test_post_scan_prunes_nested_fields(spark, sf001):
     p = plan(posts.run_top_hashtags(spark, sf001))
     assert "ReadSchema: struct<entities:struct<hashtags:array<struct<text:string>>>>" in p
