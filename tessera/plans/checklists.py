Count the checklists of each year once in species_trend

Symptom: species_trend wrote and read 53 MB of shuffle data for 18 MB of sightings, in three scans of the table.
Evidence: The checklists of each year were counted for the mean year and then again for the join with the species.
Fix: The counts are stored once, one row for each year, and broadcast to the join. They stay few at any number of records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 417 s, shuffle 1.24 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.12 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1503 -> 1010 s, shuffle 7.51 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 0.70 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 403 -> 604 MB; with hot keys, at 1 GB of input CPU 450 -> 410 s, shuffle 1.24 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.12 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import parse_date
 from tessera.plans.sightings import _CURRENT_SQL, _DATE_SQL, current_records
-from tessera.session import fresh_path
+from tessera.session import fresh_path, shared_dir
 from tessera.sources.files import load_table, write_parquet
 
 MAX_ZOOM = 12
@@ -51,8 +51,10 @@ def species_trend(current: DataFrame) -> DataFrame:
     """
     year = F.year(parse_date("observation_date"))
     rows = current.select("common_name", "sampling_event_identifier", year.alias("year")).filter("year IS NOT NULL")
-    years = rows.groupBy("year").agg(F.count_distinct("sampling_event_identifier").alias("all"))
-    seen = rows.groupBy("common_name", "year").agg(F.count_distinct("sampling_event_identifier").alias("seen")).join(years, "year")
+    shared_dir(current.sparkSession)
+    # One row for each year of the calendar at most, so storing and broadcasting them stays cheap.
+    years = rows.groupBy("year").agg(F.count_distinct("sampling_event_identifier").alias("all")).checkpoint()
+    seen = rows.groupBy("common_name", "year").agg(F.count_distinct("sampling_event_identifier").alias("seen")).join(F.broadcast(years), "year")
     # Years without the species have a share of 0, so they only count in the sums over all years.
     sums = years.agg(F.avg("year").alias("middle"), F.sum(F.col("year") * F.col("year")).alias("squares"), F.count("*").alias("n"))
     spread = F.col("squares") - F.col("n") * F.col("middle") * F.col("middle")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import geoposts, logs, posts, sightings
+from tessera.plans import checklists, geoposts, logs, posts, sightings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -43,6 +43,11 @@ def test_current_records_read_only_used_columns(spark, sf001):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
+def test_species_trend_joins_stored_years(spark, sf001):
+    p = plan(checklists.run_species_trend(spark, sf001))
+    assert p.count("Scan parquet") == 1 and "BroadcastHashJoin" in p and "SortMergeJoin" not in p, p
+
+
 def test_post_scan_prunes_nested_fields(spark, sf001):
     p = plan(posts.run_top_hashtags(spark, sf001))
     assert "ReadSchema: struct<entities:struct<hashtags:array<struct<text:string>>>>" in p
